@@ -273,18 +273,15 @@ def summer_vs_winter(t: FleetTables, as_of=DEFAULT_AS_OF) -> DataFrame:
     month = F.month("rental_start_date")
     r = completed_rentals(t).withColumn("_summer", month.isin(6, 7, 8)).withColumn("_winter", month.isin(12, 1))
     r = r.where(F.col("_summer") | F.col("_winter"))
-    months = r.agg(
-        F.count_distinct(F.when(F.col("_summer"), F.date_trunc("month", "rental_start_date"))).alias("summer_months"),
-        F.count_distinct(F.when(F.col("_winter"), F.date_trunc("month", "rental_start_date"))).alias("winter_months"),
-    )
+    summer_months = r.agg(F.count_distinct(F.when(F.col("_summer"), month_start("rental_start_date")))).scalar()
+    winter_months = r.agg(F.count_distinct(F.when(F.col("_winter"), month_start("rental_start_date")))).scalar()
     g = _with_type(r, t).groupBy("vehicle_type").agg(
         F.count_if("_summer").alias("summer_rentals"),
         F.count_if("_winter").alias("winter_rentals"),
         F.sum(F.when(F.col("_summer"), F.col("total"))).cast(SUM_TYPE).alias("summer_revenue"),
         F.sum(F.when(F.col("_winter"), F.col("total"))).cast(SUM_TYPE).alias("winter_revenue"),
     )
-    # ``months`` is a single global row, so broadcasting it is bounded.
-    out = g.crossJoin(F.broadcast(months))
+    out = g.withColumn("summer_months", summer_months).withColumn("winter_months", winter_months)
     return out.select(
         "vehicle_type", "summer_rentals", "winter_rentals", "summer_revenue", "winter_revenue",
         "summer_months", "winter_months",
@@ -300,10 +297,8 @@ def peak_demand_months(t: FleetTables, as_of=DEFAULT_AS_OF) -> DataFrame:
     r = completed_rentals(t).where(F.col("rental_start_date") < ts_lit(this_month))
     ym = r.groupBy(F.year("rental_start_date").alias("y"), F.month("rental_start_date").alias("month")).agg(_count().alias("n"))
     by_month = ym.groupBy("month").agg(_count().alias("observed_months"), F.avg("n").alias("avg_rentals"))
-    overall = ym.agg(F.avg("n").alias("_overall"))
-    out = by_month.crossJoin(F.broadcast(overall)).withColumn(
-        "demand_index", F.try_divide(F.col("avg_rentals"), F.col("_overall"))
-    )
+    overall = ym.agg(F.avg("n")).scalar()
+    out = by_month.withColumn("demand_index", F.try_divide(F.col("avg_rentals"), overall))
     order = Window.orderBy(F.col("demand_index").desc(), F.col("month").asc())
     return out.select(
         "month",
@@ -414,8 +409,8 @@ def top_maintenance_costs(t: FleetTables, as_of=DEFAULT_AS_OF, k: int = 10) -> D
 def costly_vehicle_utilization(t: FleetTables, as_of=DEFAULT_AS_OF, k: int = 10) -> DataFrame:
     """Utilization of the k costliest-to-maintain vehicles beside the fleet mean."""
     util = _utilization(t, as_of).select("vehicle_id", "utilization_rate_percent")
-    fleet = util.agg(R.mean_of("utilization_rate_percent").alias("fleet_avg_utilization"))
-    top = _costliest(t, as_of, k).join(util, "vehicle_id", "left").crossJoin(F.broadcast(fleet))
+    fleet = util.agg(R.mean_of("utilization_rate_percent")).scalar()
+    top = _costliest(t, as_of, k).join(util, "vehicle_id", "left").withColumn("fleet_avg_utilization", fleet)
     return top.select("rank", "vehicle_id", "cost_12mo", "utilization_rate_percent", "fleet_avg_utilization")
 
 
