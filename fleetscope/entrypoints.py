@@ -9,12 +9,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetscope.plans import checks as K
 from fleetscope.plans import customers as C
+from fleetscope.plans import generate as GN
+from fleetscope.plans import listings as LI
+from fleetscope.plans import models as MD
+from fleetscope.plans import network as NW
+from fleetscope.plans import publish as PB
 from fleetscope.plans import questions as Q
 from fleetscope.plans import rentals as R
 from fleetscope.plans import semantic as S
+from fleetscope.plans import telemetry as TM
 from fleetscope.plans import vehicles as V
+from fleetscope.session import work_dir
+from fleetscope.sources import loads as LD
 from fleetscope.sources.tables import FleetTables
+from fleetscope.streaming import telemetry as ST
 
 
 def _t(spark: SparkSession, root: str) -> FleetTables:
@@ -221,3 +231,170 @@ def approx_monthly_unique_customers(spark: SparkSession, root: str) -> DataFrame
 
 def approx_revenue_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return Q.approx_revenue_quantiles(_t(spark, root))
+
+
+# Listings, checks and audits
+def hash_sample_rentals(spark: SparkSession, root: str) -> DataFrame:
+    return LI.hash_sample_rentals(_t(spark, root))
+
+
+def sequential_rental_numbers(spark: SparkSession, root: str) -> DataFrame:
+    return LI.sequential_rental_numbers(_t(spark, root))
+
+
+def rental_page(spark: SparkSession, root: str) -> DataFrame:
+    return LI.rental_page(_t(spark, root))
+
+
+def rental_status_as_of(spark: SparkSession, root: str) -> DataFrame:
+    return LI.rental_status_as_of(_t(spark, root))
+
+
+def equipment_stock_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return LI.equipment_stock_gaps(_t(spark, root))
+
+
+def check_required_columns(spark: SparkSession, root: str) -> DataFrame:
+    return K.check_required_columns(_t(spark, root))
+
+
+def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
+    return K.check_unique_keys(_t(spark, root))
+
+
+def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    return K.check_foreign_keys(_t(spark, root))
+
+
+def check_domains(spark: SparkSession, root: str) -> DataFrame:
+    return K.check_domains(_t(spark, root))
+
+
+def row_count_audit(spark: SparkSession, root: str) -> DataFrame:
+    return K.row_count_audit(_t(spark, root))
+
+
+# Telemetry (batch)
+def rental_trip_telemetry_summary(spark: SparkSession, root: str) -> DataFrame:
+    return TM.rental_trip_telemetry_summary(_t(spark, root))
+
+
+def telemetry_fault_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Write the quarantine list of suspect readings and return it."""
+    target = _job_dir(spark, "quarantine/telemetry_faults")
+    TM.telemetry_fault_readings(_t(spark, root)).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def telemetry_interval_ticks(spark: SparkSession, root: str) -> DataFrame:
+    return TM.telemetry_interval_ticks(_t(spark, root))
+
+
+def generate_trip_telemetry(spark: SparkSession, root: str) -> DataFrame:
+    """Generate readings for the stored rentals, write them as a table and return it."""
+    target = _job_dir(spark, "generated/vehicle_telemetry")
+    TM.generate_trip_telemetry(_t(spark, root)).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+# Telemetry (streaming): each runs until the available input is consumed.
+def load_vehicle_telemetry(spark: SparkSession, root: str) -> DataFrame:
+    target, progress = _job_dir(spark, "loaded/vehicle_telemetry"), _job_dir(spark, "progress/vehicle_telemetry")
+    ST.ingest_readings(spark, ST.source_glob(root), target, progress)
+    return ST.stored_readings(spark, target)
+
+
+def driving_alerts_stream(spark: SparkSession, root: str) -> DataFrame:
+    target, progress = _job_dir(spark, "streams/driving_alerts"), _job_dir(spark, "progress/driving_alerts")
+    ST.stream_alerts(spark, ST.source_glob(root), target, progress)
+    return spark.read.parquet(target)
+
+
+def live_vehicle_positions(spark: SparkSession, root: str) -> DataFrame:
+    target, progress = _job_dir(spark, "streams/live_positions"), _job_dir(spark, "progress/live_positions")
+    ST.stream_positions(spark, ST.source_glob(root), target, progress)
+    return ST.positions_table(spark, target)
+
+
+def telemetry_hourly_driving_stream(spark: SparkSession, root: str) -> DataFrame:
+    target, progress = _job_dir(spark, "streams/hourly_driving"), _job_dir(spark, "progress/hourly_driving")
+    ST.stream_hourly_driving(spark, ST.source_glob(root), target, progress)
+    return ST.hourly_driving_table(spark, target)
+
+
+# Loads: each writes its table under the session's work folder and returns it.
+def _load_reference(spark: SparkSession, root: str, name: str) -> DataFrame:
+    t = _t(spark, root)
+    parents = {p: t.table(p) for p in ("locations", "vehicles", "customers", "equipment_inventory") if p != name}
+    return LD.load_reference_table(spark, t.table(name), name, _job_dir(spark, f"loaded/{name}"), parents=parents).table
+
+
+def load_locations(spark: SparkSession, root: str) -> DataFrame:
+    return _load_reference(spark, root, "locations")
+
+
+def load_vehicles(spark: SparkSession, root: str) -> DataFrame:
+    return _load_reference(spark, root, "vehicles")
+
+
+def load_customers(spark: SparkSession, root: str) -> DataFrame:
+    return _load_reference(spark, root, "customers")
+
+
+def load_equipment_inventory(spark: SparkSession, root: str) -> DataFrame:
+    return _load_reference(spark, root, "equipment_inventory")
+
+
+def load_rentals(spark: SparkSession, root: str) -> DataFrame:
+    return LD.load_rentals(spark, _t(spark, root).rentals, _job_dir(spark, "loaded/rentals"),
+                           _job_dir(spark, "quarantine/rentals")).table
+
+
+def load_rental_equipment(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    parents = {"rentals": t.rentals, "equipment_inventory": t.equipment_inventory}
+    return LD.load_rental_equipment(spark, t.rental_equipment, _job_dir(spark, "loaded/rental_equipment"), parents=parents).table
+
+
+def load_maintenance_events(spark: SparkSession, root: str) -> DataFrame:
+    return LD.load_maintenance_events(spark, _t(spark, root).maintenance_events, _job_dir(spark, "loaded/maintenance_events"),
+                                      _job_dir(spark, "quarantine/maintenance_events")).table
+
+
+def publish_semantic_layer(spark: SparkSession, root: str) -> DataFrame:
+    return PB.publish_semantic_layer(spark, root, _job_dir(spark, "warehouse"))
+
+
+def vehicle_status_snapshot_history(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshots at the snapshot time and the starts of the three months before it."""
+    from fleetscope.functions.expressions import DEFAULT_AS_OF
+
+    return PB.vehicle_status_snapshot_history(_t(spark, root), _job_dir(spark, "snapshots/vehicle_status"),
+                                              PB.month_ends(DEFAULT_AS_OF, 3))
+
+
+# Flow, approximations, forecasts, models, generators
+def location_flow_steady_state(spark: SparkSession, root: str) -> DataFrame:
+    return NW.location_flow_steady_state(_t(spark, root))
+
+
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return MD.demand_forecast(_t(spark, root))
+
+
+def low_rating_model(spark: SparkSession, root: str) -> DataFrame:
+    return MD.low_rating_model(_t(spark, root))
+
+
+def maintenance_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    return MD.maintenance_risk_model(_t(spark, root))
+
+
+def generate_fleet_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Generate customers, equipment, rentals and services for the stored sites and fleet."""
+    t = _t(spark, root)
+    return GN.generate_fleet_tables(spark, 1.0, _job_dir(spark, "generated/fleet"), sites=t.locations, fleet=t.vehicles)
+
+
+def _job_dir(spark: SparkSession, name: str) -> str:
+    return f"{work_dir(spark).rstrip('/')}/{name}"

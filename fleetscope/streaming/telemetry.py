@@ -72,17 +72,19 @@ def stored_readings(spark: SparkSession, target: str) -> DataFrame:
 
 # --- alerts ------------------------------------------------------------------
 
-ALERTS = {
-    "harsh_braking": F.col("harsh_braking_event"),
-    "harsh_acceleration": F.col("harsh_acceleration_event"),
-    "speeding": F.col("speeding_event"),
-    "speed_sensor_fault": F.col("speed_mph") >= 200,
-}
+def alert_conditions() -> dict:
+    """Alert types and the reading condition that raises each."""
+    return {
+        "harsh_braking": F.col("harsh_braking_event"),
+        "harsh_acceleration": F.col("harsh_acceleration_event"),
+        "speeding": F.col("speeding_event"),
+        "speed_sensor_fault": F.col("speed_mph") >= 200,
+    }
 
 
 def alert_rows(readings: DataFrame) -> DataFrame:
     """One row per (reading, alert type) that holds."""
-    flags = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in ALERTS.items()])
+    flags = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in alert_conditions().items()])
     return readings.select(
         "telemetry_id", F.explode(F.filter(flags, lambda x: x.isNotNull())).alias("alert_type"),
         "vehicle_id", "rental_id", "timestamp", "speed_mph",
