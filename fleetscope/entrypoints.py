@@ -398,3 +398,11 @@ def generate_fleet_tables(spark: SparkSession, root: str) -> DataFrame:
 
 def _job_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark).rstrip('/')}/{name}"
+
+
+def location_net_flow(spark: SparkSession, root: str) -> DataFrame:
+    return Q.location_net_flow(_t(spark, root))
+
+
+def equipment_demand_vs_stock(spark: SparkSession, root: str) -> DataFrame:
+    return Q.equipment_demand_vs_stock(_t(spark, root))

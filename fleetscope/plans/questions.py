@@ -599,3 +599,58 @@ def approx_revenue_quantiles(t: FleetTables, as_of=DEFAULT_AS_OF, accuracy: int
         F.percentile_approx(F.col("total").cast("double"), [0.5, 0.9, 0.99], accuracy).alias("_q"),
     )
     return g.select("vehicle_type", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
+
+
+# --- operations ----------------------------------------------------------------
+
+def location_net_flow(t: FleetTables, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """One-way arrivals minus departures per site and month of completed rentals (rebalancing need).
+
+    Departures and arrivals are counted by separate aggregations keyed by
+    (site, month) and combined with a full outer join, so each side is
+    combined map-side before any shuffle.
+    """
+    r = completed_rentals(t).where(
+        F.col("dropoff_location_id").isNotNull() & (F.col("dropoff_location_id") != F.col("pickup_location_id"))
+    )
+    month = month_start("rental_start_date").alias("month")
+    out = r.groupBy(F.col("pickup_location_id").alias("location_id"), month).agg(_count().alias("departures"))
+    inn = r.groupBy(F.col("dropoff_location_id").alias("location_id"), month).agg(_count().alias("arrivals"))
+    both = out.join(inn, ["location_id", "month"], "full")
+    dep = F.coalesce("departures", F.lit(0)).cast(T.LongType())
+    arr = F.coalesce("arrivals", F.lit(0)).cast(T.LongType())
+    return both.select("location_id", "month", dep.alias("departures"), arr.alias("arrivals"), (arr - dep).alias("net_flow"))
+
+
+def equipment_demand_vs_stock(t: FleetTables, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per catalogue item: trailing-year hires (lines, units, charges) against active units in stock."""
+    recent = current_rentals(t.rentals).where(F.col("rental_start_date") >= ts_lit(trailing_year_start(as_of)))
+    lines = distinct_records(t.rental_equipment, ["rental_id", "equipment_id", "quantity", "total_charge"])
+    lines = lines.join(recent.select("rental_id"), "rental_id", "left_semi")
+    # The inventory is a fixed-size table (sites x catalogue), so it is broadcast.
+    items = t.equipment_inventory.select("equipment_id", "equipment_type", "equipment_name")
+    hires = lines.join(F.broadcast(items), "equipment_id", "left").groupBy("equipment_type", "equipment_name").agg(
+        _count().alias("hire_lines"),
+        F.sum("quantity").cast(T.LongType()).alias("hired_quantity"),
+        F.sum("total_charge").cast(SUM_TYPE).alias("hire_revenue"),
+    )
+    stock = t.equipment_inventory.where(F.col("is_active") & (F.col("quantity_available") > 0)).groupBy(
+        "equipment_type", "equipment_name"
+    ).agg(F.sum("quantity_available").cast(T.LongType()).alias("units_in_stock"))
+    stock = stock.select(
+        F.col("equipment_type").alias("_type"), F.col("equipment_name").alias("_name"), "units_in_stock"
+    )
+    # Items with a missing type or name still pair with their own stock: the keys compare NULL-safely.
+    same_item = hires["equipment_type"].eqNullSafe(stock["_type"]) & hires["equipment_name"].eqNullSafe(stock["_name"])
+    both = hires.join(stock, same_item, "full")
+    units = F.coalesce("units_in_stock", F.lit(0)).cast(T.LongType())
+    hired = F.coalesce("hired_quantity", F.lit(0)).cast(T.LongType())
+    return both.select(
+        F.coalesce("equipment_type", "_type").alias("equipment_type"),
+        F.coalesce("equipment_name", "_name").alias("equipment_name"),
+        F.coalesce("hire_lines", F.lit(0)).cast(T.LongType()).alias("hire_lines"),
+        hired.alias("hired_quantity"),
+        "hire_revenue",
+        units.alias("units_in_stock"),
+        count_ratio(hired, units, 2).alias("hires_per_unit"),
+    )

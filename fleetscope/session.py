@@ -8,12 +8,15 @@ from pyspark.sql import SparkSession
 
 # Settings every job expects: zoneless times are handled in UTC, adaptive
 # execution re-plans joins and partition counts from measured sizes and
-# splits skewed join partitions.
+# splits skewed join partitions, even where that costs one more shuffle
+# before a following aggregation (a hot vehicle or corporate account must
+# not end up in a single task).
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 
