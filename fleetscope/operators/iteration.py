@@ -5,17 +5,10 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
-def _materialize(frame: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write ``frame`` under ``folder`` and read it back, cutting its lineage with one job."""
-    path = f"{folder.rstrip('/')}/{name}"
-    frame.write.mode("overwrite").parquet(path)
-    return frame.sparkSession.read.parquet(path)
-
-
 def _combine(coefs, columns: list[str]) -> Column:
     return sum((F.lit(float(c)) * F.col(name) for c, name in zip(coefs, columns)), F.lit(0.0))
 
@@ -23,11 +16,11 @@ def _combine(coefs, columns: list[str]) -> Column:
 def stationary_distribution(
     nodes: DataFrame,
     edges: DataFrame,
+    work: str,
     damping: float = 0.85,
     tol: float = 1e-9,
     cycle: int = 40,
     max_cycles: int = 10,
-    work: str | None = None,
 ) -> DataFrame:
     """Damped stationary distribution of a weighted directed graph.
 
@@ -41,53 +34,72 @@ def stationary_distribution(
     to the solution ``y`` of ``(I - d P0^T) y = 1`` where ``P0`` keeps only
     real edges.  The system is solved by restarted GMRES, which needs far
     fewer steps than power iteration when the flow has a second eigenvalue
-    close to 1.  A step multiplies the newest basis vector by ``P0^T`` (the
-    vector, one row per node of a fixed-size node set, is broadcast to the
-    edges, which are aggregated by destination) and takes all inner
-    products with the earlier basis vectors in the same aggregation.  Basis
-    vectors are columns of one frame keyed by node, checkpointed each step
-    so the plan stays flat; only the small Hessenberg matrix of inner
-    products is held on the driver.  Basis frames are written under
-    ``work`` (a folder the cluster shares) or checkpointed.  Each cycle ends with a residual
-    computed from scratch, and restarts from the current solution if the
-    target is not met.
-    """
-    def cut(frame: DataFrame, name: str) -> DataFrame:
-        return _materialize(frame, work, name) if work else frame.checkpoint(eager=True)
+    close to 1.
 
+    Each step is one Spark job: the newest basis vector (one row per node of
+    a fixed-size node set) is broadcast to the edges, which are aggregated
+    by destination; the product is written with the basis (columns of one
+    frame keyed by node) under ``work``, a folder the cluster shares, which
+    also cuts the lineage; and the inner products with every basis vector
+    are collected as observed metrics of that same write.  Only the small
+    Hessenberg matrix of inner products lives on the driver.  Each cycle
+    ends with a residual computed from scratch, and restarts from the
+    current solution if the target is not met.
+    """
+    spark = nodes.sparkSession
     n = nodes.count()
     out = edges.groupBy("src").agg(F.sum("w").alias("_out"))
     probs = edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("_out")).alias("p")).cache()
 
     def apply(frame: DataFrame, column: str) -> DataFrame:
-        """``frame[column] - d * P0^T frame[column]`` as column ``_w`` next to the frame's columns."""
+        """Add ``_w = frame[column] - d * P0^T frame[column]``.
+
+        The node rows and the edge contributions ``-d * x[src] * p`` are
+        unioned and summed by node in a single aggregation, so a step costs
+        one broadcast of the vector and one shuffle.
+        """
+        keep = [c for c in frame.columns if c != "node"]
         x = frame.select(F.col("node").alias("src"), F.col(column).alias("_x"))
-        px = probs.join(F.broadcast(x), "src").groupBy(F.col("dst").alias("node")).agg(
-            F.sum(F.col("_x") * F.col("p")).alias("_px")
+        flow = probs.join(F.broadcast(x), "src").select(
+            F.col("dst").alias("node"),
+            *[F.lit(None).cast("double").alias(c) for c in keep],
+            (F.lit(-damping) * F.col("_x") * F.col("p")).alias("_part"),
+        )
+        own = frame.select("node", *keep, F.col(column).alias("_part"))
+        merged = own.unionByName(flow).groupBy("node").agg(
+            *[F.max(c).alias(c) for c in keep], F.sum("_part").alias("_w"), F.count_if(F.col(keep[0]).isNotNull()).alias("_own")
         )
-        return frame.join(px, "node", "left").withColumn(
-            "_w", F.col(column) - F.lit(damping) * F.coalesce("_px", F.lit(0.0))
-        ).drop("_px")
+        return merged.where(F.col("_own") > 0).drop("_own")
+
+    def write(frame: DataFrame, name: str, metrics: dict[str, Column]) -> tuple[DataFrame, dict]:
+        """Write ``frame`` under ``work`` while observing ``metrics``; return the stored frame and the values."""
+        path = f"{work.rstrip('/')}/{name}"
+        obs = Observation(name)
+        frame.observe(obs, *[c.alias(k) for k, c in metrics.items()]).write.mode("overwrite").parquet(path)
+        values = obs.get
+        return spark.read.schema(frame.schema).parquet(path), values
+
+    def squares(column: str) -> Column:
+        return F.coalesce(F.sum(F.col(column) * F.col(column)), F.lit(0.0))
 
-    # Current solution and residual r = 1 - A y, starting from y = 0.
-    state = cut(nodes.select("node", F.lit(0.0).alias("y"), F.lit(1.0).alias("r")), "state0")
+    # Current solution y and residual r = 1 - A y, starting from y = 0.
+    state, seen = write(nodes.select("node", F.lit(0.0).alias("y"), F.lit(1.0).alias("r")), "state0", {"rr": squares("r")})
     target = tol * math.sqrt(n)
     for cycle_no in range(max_cycles):
-        beta = math.sqrt(state.agg(F.sum(F.col("r") * F.col("r"))).first()[0])
+        beta = math.sqrt(float(seen["rr"]))
         if beta <= target:
             break
-        basis = cut(state.select("node", "y", (F.col("r") / F.lit(beta)).alias("v0")), f"c{cycle_no}_v0")
+        frame = state.select("node", "y", (F.col("r") / F.lit(beta)).alias("v0"))
         hess = np.zeros((cycle + 1, cycle))
         coef = np.zeros(1)
         steps = 0
         for k in range(cycle):
             cols = [f"v{i}" for i in range(k + 1)]
-            w = apply(basis, f"v{k}")
-            sums = w.agg(
-                *[F.sum(F.col(c) * F.col("_w")).alias(c) for c in cols], F.sum(F.col("_w") * F.col("_w")).alias("_ww")
-            ).first()
-            h = np.array([float(sums[c] or 0.0) for c in cols])
-            norm = math.sqrt(max(float(sums["_ww"]) - float(h @ h), 0.0))
+            metrics = {c: F.coalesce(F.sum(F.col(c) * F.col("_w")), F.lit(0.0)) for c in cols}
+            metrics["_ww"] = squares("_w")
+            frame, seen = write(apply(frame, f"v{k}"), f"c{cycle_no}_s{k}", metrics)
+            h = np.array([float(seen[c]) for c in cols])
+            norm = math.sqrt(max(float(seen["_ww"]) - float(h @ h), 0.0))
             hess[: k + 1, k] = h
             hess[k + 1, k] = norm
             rhs = np.zeros(k + 2)
@@ -97,12 +109,10 @@ def stationary_distribution(
             estimate = np.linalg.norm(rhs - hess[: k + 2, : k + 1] @ coef)
             if estimate <= target or norm <= 1e-300:
                 break
-            basis = cut(
-                w.withColumn(f"v{k + 1}", (F.col("_w") - _combine(h, cols)) / F.lit(norm)).drop("_w"), f"c{cycle_no}_v{k + 1}"
-            )
-        cols = [f"v{i}" for i in range(steps)]
-        solution = basis.select("node", (F.col("y") + _combine(coef, cols)).alias("y"))
-        state = cut(apply(solution, "y").select("node", "y", (F.lit(1.0) - F.col("_w")).alias("r")), f"state{cycle_no + 1}")
+            frame = frame.withColumn(f"v{k + 1}", (F.col("_w") - _combine(h, cols)) / F.lit(norm)).drop("_w")
+        solution = frame.select("node", (F.col("y") + _combine(coef, [f"v{i}" for i in range(steps)])).alias("y"))
+        residual = apply(solution, "y").select("node", "y", (F.lit(1.0) - F.col("_w")).alias("r"))
+        state, seen = write(residual, f"state{cycle_no + 1}", {"rr": squares("r")})
     probs.unpersist()
     total = state.agg(F.sum("y")).scalar()
     return state.select("node", (F.col("y") / total).alias("score"))

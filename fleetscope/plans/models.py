@@ -22,9 +22,7 @@ from fleetscope.functions.expressions import (
     as_datetime,
     date_lit,
     hash_bucket,
-    hour_boundaries,
     shift_months,
-    strictly_after,
     ts_lit,
 )
 from fleetscope.operators.joins import lookup, site_lookup

@@ -32,7 +32,7 @@ def location_flow_steady_state(t: FleetTables, as_of=DEFAULT_AS_OF, damping: flo
     """Long-run share of rental traffic ending at each site, with damping; ranked."""
     work = f"{work_dir(t.spark)}/location_flow/{uuid.uuid4().hex}"
     nodes = t.locations.select(F.col("location_id").alias("node")).distinct()
-    scores = stationary_distribution(nodes, location_flow_edges(t), damping=damping, work=work)
+    scores = stationary_distribution(nodes, location_flow_edges(t), work, damping)
     order = Window.orderBy(F.col("score").desc(), F.col("node").asc())
     return scores.select(
         F.col("node").alias("location_id"), "score", F.row_number().over(order).cast(T.IntegerType()).alias("rank")

@@ -12,9 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from fleetscope.functions import labels as L
 from fleetscope.functions.expressions import DEFAULT_AS_OF, SUM_TYPE, joined_name
 from fleetscope.operators.joins import lookup, site_lookup
 from fleetscope.plans import customers as C

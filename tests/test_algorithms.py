@@ -21,7 +21,7 @@ def test_stationary_distribution_matches_dense_solve(spark, tmp_path):
     n = 5
     nodes_df = spark.createDataFrame([(f"n{i}",) for i in range(n)], "node string")
     edges_df = spark.createDataFrame([(f"n{a}", f"n{b}", w) for a, b, w in edges], "src string, dst string, w double")
-    got = {r.node: r.score for r in stationary_distribution(nodes_df, edges_df, work=str(tmp_path)).collect()}
+    got = {r.node: r.score for r in stationary_distribution(nodes_df, edges_df, str(tmp_path)).collect()}
     p = np.zeros((n, n))
     for a, b, w in edges:
         p[a, b] += w
