@@ -157,7 +157,9 @@ def hourly_partials(readings: DataFrame) -> DataFrame:
     speed_ok = on_time & F.col("speed_mph").isNotNull() & (F.col("speed_mph") < 200)
     return readings.groupBy(
         "vehicle_id",
-        F.date_trunc("hour", F.col("timestamp")).cast(T.TimestampNTZType()).alias("window_start"),
+        F.make_timestamp_ntz(
+            F.year("timestamp"), F.month("timestamp"), F.dayofmonth("timestamp"), F.hour("timestamp"), F.lit(0), F.lit(0)
+        ).alias("window_start"),
     ).agg(
         F.count_if(on_time).alias("readings"),
         F.count_if(on_time & F.col("harsh_braking_event")).alias("harsh_braking"),
