@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -36,13 +36,14 @@ def stationary_distribution(
     fewer steps than power iteration when the flow has a second eigenvalue
     close to 1.
 
-    Each step is one Spark job: the newest basis vector (one row per node of
-    a fixed-size node set) is broadcast to the edges, which are aggregated
-    by destination; the product is written with the basis (columns of one
-    frame keyed by node) under ``work``, a folder the cluster shares, which
-    also cuts the lineage; and the inner products with every basis vector
-    are collected as observed metrics of that same write.  Only the small
-    Hessenberg matrix of inner products lives on the driver.  Each cycle
+    In each step the newest basis vector (one row per node of a fixed-size
+    node set) is broadcast to the edges, and node rows and edge
+    contributions are summed by node in one aggregation; the product is
+    written with the basis (columns of one frame keyed by node) under
+    ``work``, a folder the cluster shares, which also cuts the lineage; the
+    inner products with every basis vector are then one aggregation over
+    the stored rows.  Only the small Hessenberg matrix of inner products
+    lives on the driver.  Each cycle
     ends with a residual computed from scratch, and restarts from the
     current solution if the target is not met.
     """
@@ -72,12 +73,12 @@ def stationary_distribution(
         return merged.where(F.col("_own") > 0).drop("_own")
 
     def write(frame: DataFrame, name: str, metrics: dict[str, Column]) -> tuple[DataFrame, dict]:
-        """Write ``frame`` under ``work`` while observing ``metrics``; return the stored frame and the values."""
+        """Write ``frame`` under ``work``, then aggregate ``metrics`` over the stored rows (one row per node)."""
         path = f"{work.rstrip('/')}/{name}"
-        obs = Observation(name)
-        frame.observe(obs, *[c.alias(k) for k, c in metrics.items()]).write.mode("overwrite").parquet(path)
-        values = obs.get
-        return spark.read.schema(frame.schema).parquet(path), values
+        frame.write.mode("overwrite").parquet(path)
+        stored = spark.read.schema(frame.schema).parquet(path)
+        values = stored.agg(*[c.alias(k) for k, c in metrics.items()]).first().asDict()
+        return stored, values
 
     def squares(column: str) -> Column:
         return F.coalesce(F.sum(F.col(column) * F.col(column)), F.lit(0.0))
