@@ -94,6 +94,7 @@ def stationary_distribution(
         hess = np.zeros((cycle + 1, cycle))
         coef = np.zeros(1)
         steps = 0
+        history: list[float] = []
         for k in range(cycle):
             cols = [f"v{i}" for i in range(k + 1)]
             metrics = {c: F.coalesce(F.sum(F.col(c) * F.col("_w")), F.lit(0.0)) for c in cols}
@@ -107,8 +108,12 @@ def stationary_distribution(
             rhs[0] = beta
             coef, *_ = np.linalg.lstsq(hess[: k + 2, : k + 1], rhs, rcond=None)
             steps = k + 1
-            estimate = np.linalg.norm(rhs - hess[: k + 2, : k + 1] @ coef)
-            if estimate <= target or norm <= 1e-300:
+            estimate = float(np.linalg.norm(rhs - hess[: k + 2, : k + 1] @ coef))
+            history.append(estimate)
+            # Rounding in the one-pass orthogonalisation makes the estimate stall near
+            # sqrt(machine epsilon); restarting from the true residual gets past it.
+            stalled = len(history) >= 3 and history[-1] > 0.5 * history[-3]
+            if estimate <= target or norm <= 1e-300 or stalled:
                 break
             frame = frame.withColumn(f"v{k + 1}", (F.col("_w") - _combine(h, cols)) / F.lit(norm)).drop("_w")
         solution = frame.select("node", (F.col("y") + _combine(coef, [f"v{i}" for i in range(steps)])).alias("y"))
