@@ -43,9 +43,9 @@ def stationary_distribution(
     ``work``, a folder the cluster shares, which also cuts the lineage; the
     inner products with every basis vector are then one aggregation over
     the stored rows.  Only the small Hessenberg matrix of inner products
-    lives on the driver.  Each cycle
-    ends with a residual computed from scratch, and restarts from the
-    current solution if the target is not met.
+    lives on the driver.  A cycle ends when the residual estimate meets the
+    target or stops falling; the residual is then computed from scratch and
+    a new cycle starts from the current solution if needed.
     """
     spark = nodes.sparkSession
     n = nodes.count()
