@@ -59,7 +59,7 @@ def publish_semantic_layer(spark: SparkSession, raw_root: str, warehouse: str, a
     """
     loaded = load_all(spark, raw_root, f"{warehouse}/loaded", as_of)
     for layer in LAYERS:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{warehouse}/{layer}'")
     published: list[tuple[str, str, DataFrame]] = [("raw", name, loaded.table(name)) for name in TABLES]
     published += [
         ("analytics", "rental_analytics", R.rental_analytics(loaded)),
