@@ -85,6 +85,13 @@ def day_boundaries(start: Column | str, end: Column | str) -> Column:
     return F.datediff(_c(end).cast(T.DateType()), _c(start).cast(T.DateType()))
 
 
+def hour_index(value: Column | str) -> Column:
+    """Hours since 1970-01-01 00:00 on the calendar of a zoneless timestamp (monotone, zone-free)."""
+    v = _c(value)
+    days = F.datediff(v.cast(T.DateType()), F.lit("1970-01-01").cast(T.DateType())).cast(T.LongType())
+    return days * 24 + F.hour(v).cast(T.LongType())
+
+
 def strictly_after(a: Column | str, b: Column | str) -> Column:
     """``a > b``, false when either side is NULL."""
     return F.coalesce(_c(a) > _c(b), F.lit(False))

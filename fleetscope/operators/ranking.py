@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetscope.functions.expressions import hour_index
+
 
 def top_k(df: DataFrame, k: int, order: list[Column], rank_name: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` (which must be total), numbered 1..k.
@@ -27,8 +29,7 @@ def dense_numbering(df: DataFrame, order_col: str, tie_col: str, number_name: st
     tasks.  The offsets table is bounded by the number of distinct hours,
     not by the number of rows, and is broadcast.
     """
-    bucket = F.date_trunc("hour", F.col(order_col).cast(T.TimestampType()))
-    keyed = df.withColumn("_bucket", F.coalesce(bucket.cast(T.LongType()), F.lit(-(2**62))))
+    keyed = df.withColumn("_bucket", F.coalesce(hour_index(order_col), F.lit(-(2**62))))
     sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_bucket",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetscope.functions.expressions import DEFAULT_AS_OF, as_datetime, hash_bucket, ts_lit
+from fleetscope.functions.expressions import DEFAULT_AS_OF, as_datetime, hash_bucket, hour_index, ts_lit
 from fleetscope.operators.joins import lookup
 from fleetscope.operators.versions import current_rentals, distinct_records
 from fleetscope.schemas import VEHICLE_TELEMETRY
@@ -54,8 +54,7 @@ def previous_max(df: DataFrame, key: str, value: str, order: list[str]) -> DataF
     maximum of all earlier buckets, and a window partitioned by (key, hour)
     gives the running maximum inside the bucket.
     """
-    bucket = F.date_trunc("hour", F.col(order[0]).cast(T.TimestampType())).cast(T.LongType())
-    keyed = df.withColumn("_bucket", bucket)
+    keyed = df.withColumn("_bucket", hour_index(order[0]))
     per_bucket = keyed.groupBy(key, "_bucket").agg(F.max(value).alias("_bucket_max"))
     earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     before = per_bucket.select(key, "_bucket", F.max("_bucket_max").over(earlier).alias("_before"))
