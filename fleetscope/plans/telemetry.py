@@ -120,7 +120,7 @@ def generate_trip_telemetry(t: FleetTables, as_of=DEFAULT_AS_OF) -> DataFrame:
         .otherwise(25 + d(10203, 25))
     )
     out = ticks.select(
-        F.concat(F.lit("TEL"), F.lpad(F.abs(F.xxhash64(key)).cast("string"), 19, "0")).alias("telemetry_id"),
+        F.concat(F.lit("TEL"), F.upper(F.substring(F.md5(key), 1, 16))).alias("telemetry_id"),
         "vehicle_id",
         "rental_id",
         "seq",

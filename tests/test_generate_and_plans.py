@@ -67,3 +67,19 @@ def test_numbering_has_no_single_partition_window_over_rentals(spark, tiny):
     plan = _plan(E.sequential_rental_numbers(spark, tiny))
     # The only unpartitioned window runs over the per-hour bucket counts.
     assert plan.count("SinglePartition") <= 1
+
+
+def test_generated_readings_follow_the_tick_grid(spark, tiny):
+    from fleetscope.plans import telemetry as TM
+
+    t = FleetTables(spark, tiny)
+    rows = TM.generate_trip_telemetry(t).collect()
+    assert len(rows) == TM.telemetry_interval_ticks(t).count()
+    assert len({r.telemetry_id for r in rows}) == len(rows)
+    assert all(0 <= r.speed_mph < 200 and r.vehicle_id is not None for r in rows)
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        again = TM.generate_trip_telemetry(t).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert sorted(map(tuple, again)) == sorted(map(tuple, rows))
