@@ -154,7 +154,7 @@ def location_revenue_per_vehicle(t: FleetTables, as_of=DEFAULT_AS_OF, k: int = 1
     revenue = completed_rentals(t).groupBy(F.col("pickup_location_id").alias("location_id")).agg(_revenue().alias("revenue"))
     fleet = t.vehicles.groupBy(F.col("current_location_id").alias("location_id")).agg(_count().alias("vehicles"))
     sites = t.locations.select("location_id")
-    joined = lookup(lookup(sites, revenue, "location_id", fixed_size=False), fleet, "location_id")
+    joined = lookup(lookup(sites, revenue, "location_id"), fleet, "location_id")
     joined = joined.select(
         "location_id",
         "revenue",
