@@ -17,11 +17,11 @@ def test_generated_tables_pass_checks_and_repeat(spark, tmp_path):
     assert counts["locations"] == 100 and counts["vehicles"] == 100
     assert counts["equipment_inventory"] == 1200 and counts["rentals"] > 0
     t = LoadedTables(spark, out)
-    dup = {(r.table_name, r.key_columns): r.duplicate_values for r in _checks_of(spark, out, K.check_unique_keys)}
+    dup = {(r.table_name, r.key_columns): r.duplicate_values for r in _run_check(spark, out, K.check_unique_keys)}
     assert all(v == 0 for v in dup.values())
-    dom = [r.violations for r in _checks_of(spark, out, K.check_domains)]
+    dom = [r.violations for r in _run_check(spark, out, K.check_domains)]
     assert all(v == 0 for v in dom)
-    fk = {(r.child_table, r.child_column): r.orphan_rows for r in _checks_of(spark, out, K.check_foreign_keys)}
+    fk = {(r.child_table, r.child_column): r.orphan_rows for r in _run_check(spark, out, K.check_foreign_keys)}
     assert fk[("rentals", "vehicle_id")] == 0 and fk[("rentals", "customer_id")] == 0
     assert fk[("rentals", "pickup_location_id")] == 0 and fk[("maintenance_events", "vehicle_id")] == 0
     # the same scale and snapshot give the same rows under a different partition count
@@ -34,7 +34,7 @@ def test_generated_tables_pass_checks_and_repeat(spark, tmp_path):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
 
 
-def _checks_of(spark, out, check):
+def _run_check(spark, out, check):
     """Run a check over generated tables, with empty tables for the two the generator does not make."""
     from fleetscope.schemas import TABLES
 
