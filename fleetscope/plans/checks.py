@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetscope.operators.joins import bounded_broadcast
 from fleetscope.schemas import FOREIGN_KEYS, RATING_RANGE, TABLES
 from fleetscope.sources.tables import FleetTables
 
@@ -92,7 +93,7 @@ def check_foreign_keys(t: FleetTables) -> DataFrame:
         )
         parents = t.table(parent).select(F.col(parent_col).alias("_ref")).where(F.col("_ref").isNotNull())
         if TABLES[parent].fixed_size:
-            parents = F.broadcast(parents)
+            parents = bounded_broadcast(parents)
         orphans = refs.join(parents, "_ref", "left_anti")
         frames.append(
             orphans.agg(

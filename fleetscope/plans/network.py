@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from fleetscope.functions.expressions import DEFAULT_AS_OF
 from fleetscope.operators.iteration import stationary_distribution
+from fleetscope.operators.joins import bounded_broadcast
 from fleetscope.plans.questions import completed_rentals
 from fleetscope.session import work_dir
 from fleetscope.sources.tables import FleetTables
@@ -21,7 +22,7 @@ def location_flow_edges(t: FleetTables) -> DataFrame:
     The count is a hash aggregation with map-side combining; the result has
     at most one row per pair of sites, a number fixed by the site table.
     """
-    sites = F.broadcast(t.locations.select(F.col("location_id").alias("_site")).distinct())
+    sites = bounded_broadcast(t.locations.select(F.col("location_id").alias("_site")).distinct())
     r = completed_rentals(t).select(F.col("pickup_location_id").alias("src"), F.col("dropoff_location_id").alias("dst"))
     r = r.join(sites, r["src"] == sites["_site"], "left_semi")
     r = r.join(sites, r["dst"] == sites["_site"], "left_semi")

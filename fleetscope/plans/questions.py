@@ -33,7 +33,7 @@ from fleetscope.functions.expressions import (
     trailing_year_start,
     ts_lit,
 )
-from fleetscope.operators.joins import lookup, site_lookup
+from fleetscope.operators.joins import bounded_broadcast, lookup, site_lookup
 from fleetscope.operators.ranking import top_k
 from fleetscope.operators.versions import current_rentals, distinct_records
 from fleetscope.plans import customers as C
@@ -627,9 +627,9 @@ def equipment_demand_vs_stock(t: FleetTables, as_of=DEFAULT_AS_OF) -> DataFrame:
     recent = current_rentals(t.rentals).where(F.col("rental_start_date") >= ts_lit(trailing_year_start(as_of)))
     lines = distinct_records(t.rental_equipment, ["rental_id", "equipment_id", "quantity", "total_charge"])
     lines = lines.join(recent.select("rental_id"), "rental_id", "left_semi")
-    # The inventory is a fixed-size table (sites x catalogue), so it is broadcast.
+    # The inventory is a fixed-size table (sites x catalogue): broadcast after a size check.
     items = t.equipment_inventory.select("equipment_id", "equipment_type", "equipment_name")
-    hires = lines.join(F.broadcast(items), "equipment_id", "left").groupBy("equipment_type", "equipment_name").agg(
+    hires = lines.join(bounded_broadcast(items), "equipment_id", "left").groupBy("equipment_type", "equipment_name").agg(
         _count().alias("hire_lines"),
         F.sum("quantity").cast(T.LongType()).alias("hired_quantity"),
         F.sum("total_charge").cast(SUM_TYPE).alias("hire_revenue"),
