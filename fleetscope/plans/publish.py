@@ -1,9 +1,9 @@
 """Publishing: loaded tables, analytic views and the labelled view in three catalog layers.
 
 ``raw`` holds the loaded tables, ``analytics`` the five analytic views and
-``semantics`` the labelled rental view.  Views are materialised as tables
-computed from the loaded tables, so readers never pay for the joins and
-a republish replaces every name in place.  Dated snapshots of the vehicle
+``semantics`` the labelled rental view.  Views are materialised as tables,
+so readers never pay for the joins, and a republish replaces every name in
+place.  Dated snapshots of the vehicle
 views keep their history for trend questions.
 """
 
@@ -58,16 +58,20 @@ def publish_semantic_layer(spark: SparkSession, raw_root: str, warehouse: str, a
     replaces rather than duplicates.
     """
     loaded = load_all(spark, raw_root, f"{warehouse}/loaded", as_of)
+    # The views are defined over the raw tables (they pick current versions and
+    # keep statuses as delivered), so they are computed from the same input as
+    # the view jobs and agree with them row for row.
+    raw = FleetTables(spark, raw_root)
     for layer in LAYERS:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{warehouse}/{layer}'")
     published: list[tuple[str, str, DataFrame]] = [("raw", name, loaded.table(name)) for name in TABLES]
     published += [
-        ("analytics", "rental_analytics", R.rental_analytics(loaded)),
-        ("analytics", "vehicle_performance", V.vehicle_performance(loaded, as_of)),
-        ("analytics", "customer_insights", C.customer_insights(loaded, as_of)),
-        ("analytics", "fleet_health", V.fleet_health(loaded, as_of)),
-        ("analytics", "revenue_analysis", R.revenue_analysis(loaded)),
-        ("semantics", "rental_semantic", S.rental_semantic(loaded, as_of)),
+        ("analytics", "rental_analytics", R.rental_analytics(raw)),
+        ("analytics", "vehicle_performance", V.vehicle_performance(raw, as_of)),
+        ("analytics", "customer_insights", C.customer_insights(raw, as_of)),
+        ("analytics", "fleet_health", V.fleet_health(raw, as_of)),
+        ("analytics", "revenue_analysis", R.revenue_analysis(raw)),
+        ("semantics", "rental_semantic", S.rental_semantic(raw, as_of)),
     ]
     for layer, name, df in published:
         path = f"{warehouse}/{layer}/{name}"
