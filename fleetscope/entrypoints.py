@@ -7,6 +7,8 @@ in ``fleetscope.plans`` take them explicitly.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetscope.functions.expressions import DEFAULT_AS_OF
@@ -283,7 +285,7 @@ def rental_trip_telemetry_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def telemetry_fault_readings(spark: SparkSession, root: str) -> DataFrame:
     """Write the quarantine list of suspect readings and return it."""
-    target = _job_dir(spark, "quarantine/telemetry_faults")
+    target = _job_dir(spark, root, "quarantine/telemetry_faults")
     TM.telemetry_fault_readings(_t(spark, root)).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
@@ -294,32 +296,32 @@ def telemetry_interval_ticks(spark: SparkSession, root: str) -> DataFrame:
 
 def generate_trip_telemetry(spark: SparkSession, root: str) -> DataFrame:
     """Generate readings for the stored rentals, write them as a table and return it."""
-    target = _job_dir(spark, "generated/vehicle_telemetry")
+    target = _job_dir(spark, root, "generated/vehicle_telemetry")
     TM.generate_trip_telemetry(_t(spark, root)).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 
 # Telemetry (streaming): each runs until the available input is consumed.
 def load_vehicle_telemetry(spark: SparkSession, root: str) -> DataFrame:
-    target, progress = _job_dir(spark, "loaded/vehicle_telemetry"), _job_dir(spark, "progress/vehicle_telemetry")
+    target, progress = _job_dir(spark, root, "loaded/vehicle_telemetry"), _job_dir(spark, root, "progress/vehicle_telemetry")
     ST.ingest_readings(spark, ST.source_glob(root), target, progress)
     return ST.stored_readings(spark, target)
 
 
 def driving_alerts_stream(spark: SparkSession, root: str) -> DataFrame:
-    target, progress = _job_dir(spark, "streams/driving_alerts"), _job_dir(spark, "progress/driving_alerts")
+    target, progress = _job_dir(spark, root, "streams/driving_alerts"), _job_dir(spark, root, "progress/driving_alerts")
     ST.stream_alerts(spark, ST.source_glob(root), target, progress)
     return spark.read.parquet(target)
 
 
 def live_vehicle_positions(spark: SparkSession, root: str) -> DataFrame:
-    target, progress = _job_dir(spark, "streams/live_positions"), _job_dir(spark, "progress/live_positions")
+    target, progress = _job_dir(spark, root, "streams/live_positions"), _job_dir(spark, root, "progress/live_positions")
     ST.stream_positions(spark, ST.source_glob(root), target, progress)
     return ST.positions_table(spark, target)
 
 
 def telemetry_hourly_driving_stream(spark: SparkSession, root: str) -> DataFrame:
-    target, progress = _job_dir(spark, "streams/hourly_driving"), _job_dir(spark, "progress/hourly_driving")
+    target, progress = _job_dir(spark, root, "streams/hourly_driving"), _job_dir(spark, root, "progress/hourly_driving")
     ST.stream_hourly_driving(spark, ST.source_glob(root), target, progress)
     return ST.hourly_driving_table(spark, target)
 
@@ -328,7 +330,7 @@ def telemetry_hourly_driving_stream(spark: SparkSession, root: str) -> DataFrame
 def _load_reference(spark: SparkSession, root: str, name: str) -> DataFrame:
     t = _t(spark, root)
     parents = {p: t.table(p) for p in ("locations", "vehicles", "customers", "equipment_inventory") if p != name}
-    return LD.load_reference_table(spark, t.table(name), name, _job_dir(spark, f"loaded/{name}"), parents=parents).table
+    return LD.load_reference_table(spark, t.table(name), name, _job_dir(spark, root, f"loaded/{name}"), parents=parents).table
 
 
 def load_locations(spark: SparkSession, root: str) -> DataFrame:
@@ -348,28 +350,28 @@ def load_equipment_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_rentals(spark: SparkSession, root: str) -> DataFrame:
-    return LD.load_rentals(spark, _t(spark, root).rentals, _job_dir(spark, "loaded/rentals"),
-                           _job_dir(spark, "quarantine/rentals")).table
+    return LD.load_rentals(spark, _t(spark, root).rentals, _job_dir(spark, root, "loaded/rentals"),
+                           _job_dir(spark, root, "quarantine/rentals")).table
 
 
 def load_rental_equipment(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     parents = {"rentals": t.rentals, "equipment_inventory": t.equipment_inventory}
-    return LD.load_rental_equipment(spark, t.rental_equipment, _job_dir(spark, "loaded/rental_equipment"), parents=parents).table
+    return LD.load_rental_equipment(spark, t.rental_equipment, _job_dir(spark, root, "loaded/rental_equipment"), parents=parents).table
 
 
 def load_maintenance_events(spark: SparkSession, root: str) -> DataFrame:
-    return LD.load_maintenance_events(spark, _t(spark, root).maintenance_events, _job_dir(spark, "loaded/maintenance_events"),
-                                      _job_dir(spark, "quarantine/maintenance_events")).table
+    return LD.load_maintenance_events(spark, _t(spark, root).maintenance_events, _job_dir(spark, root, "loaded/maintenance_events"),
+                                      _job_dir(spark, root, "quarantine/maintenance_events")).table
 
 
 def publish_semantic_layer(spark: SparkSession, root: str) -> DataFrame:
-    return PB.publish_semantic_layer(spark, root, _job_dir(spark, "warehouse"))
+    return PB.publish_semantic_layer(spark, root, _job_dir(spark, root, "warehouse"))
 
 
 def vehicle_status_snapshot_history(spark: SparkSession, root: str) -> DataFrame:
     """Snapshots at the snapshot time and the starts of the three months before it."""
-    return PB.vehicle_status_snapshot_history(_t(spark, root), _job_dir(spark, "snapshots/vehicle_status"),
+    return PB.vehicle_status_snapshot_history(_t(spark, root), _job_dir(spark, root, "snapshots/vehicle_status"),
                                               PB.month_ends(DEFAULT_AS_OF, 3))
 
 
@@ -393,11 +395,17 @@ def maintenance_risk_model(spark: SparkSession, root: str) -> DataFrame:
 def generate_fleet_tables(spark: SparkSession, root: str) -> DataFrame:
     """Generate customers, equipment, rentals and services for the stored sites and fleet."""
     t = _t(spark, root)
-    return GN.generate_fleet_tables(spark, 1.0, _job_dir(spark, "generated/fleet"), sites=t.locations, fleet=t.vehicles)
+    return GN.generate_fleet_tables(spark, 1.0, _job_dir(spark, root, "generated/fleet"), sites=t.locations, fleet=t.vehicles)
+
 
+def _job_dir(spark: SparkSession, root: str, name: str) -> str:
+    """A job's folder under the session's work folder, separate for each input folder.
 
-def _job_dir(spark: SparkSession, name: str) -> str:
-    return f"{work_dir(spark).rstrip('/')}/{name}"
+    Loads merge with what they stored before and streams resume from their
+    progress, so state kept for one data folder must never meet another's.
+    """
+    key = hashlib.md5(root.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{work_dir(spark).rstrip('/')}/{key}/{name}"
 
 
 def location_net_flow(spark: SparkSession, root: str) -> DataFrame:
