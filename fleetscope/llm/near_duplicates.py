@@ -11,9 +11,10 @@ and pairs that may reach the threshold are compared on their full sets.
 
 Texts with equal sets count as one.  In each bucket, candidates are first
 compared with one text only, the one that most others share buckets with, so
-that a large group costs as many comparisons as it has members.  What lies in
-one bucket but not in one component after that is compared pair by pair,
-except where shingles that no other text has rule a link out.
+that a large group costs as many comparisons as it has members.  Texts that
+were compared with the same one but are not in one component after that are
+compared pair by pair, except where the shingles that they share with it, and
+those that no other text has, rule a link out.
 """
 
 from __future__ import annotations
@@ -122,8 +123,11 @@ def sketch_documents(docs: DataFrame, words: int, bands: int) -> DataFrame:
     return map_batches(docs, sketched, schema)
 
 
-def _confirmed(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int, count: int) -> DataFrame:
-    """Of candidate pairs (a, b) those whose sets reach ``percent``: estimated from registers, then compared in full."""
+def _compared(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int, count: int) -> DataFrame:
+    """Of candidate pairs (a, b) those that may reach ``percent`` by their registers, compared on their full sets.
+
+    Returns a, b, common (size of the intersection) and linked.
+    """
     threshold = percent / 100
     doubt = 5 * math.sqrt(threshold * (1 - threshold) / count)  # five standard errors of the estimate
 
@@ -138,21 +142,23 @@ def _confirmed(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent:
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
+            commons, keep = [], []
             for x, y in zip(batch.column("sa"), batch.column("sb")):
                 x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
                 common = len(x) + len(y) - len(np.unique(np.concatenate([x, y])))
+                commons.append(common)
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            columns = [batch.column("a"), batch.column("b"), pa.array(commons, pa.int64()), pa.array(keep, pa.bool_())]
+            yield pa.RecordBatch.from_arrays(columns, ["a", "b", "common", "linked"])
 
     side = lambda s: sketches.select(F.col("doc_id").alias(s), F.col("registers").alias(f"r{s}"), F.col("n_shingles").alias(f"n{s}"))
     in_reach = F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent
     probable = map_batches(pairs.join(side("a"), "a").join(side("b"), "b").where(in_reach).select("a", "b", "ra", "rb", "na", "nb"), likely, "a long, b long")
     full = lambda s: sets.select(F.col("doc_id").alias(s), F.col("shingles").alias(f"s{s}"))
-    return map_batches(probable.join(full("a"), "a").join(full("b"), "b").select("a", "b", "sa", "sb"), linked, "a long, b long")
+    return map_batches(probable.join(full("a"), "a").join(full("b"), "b").select("a", "b", "sa", "sb"), linked, "a long, b long, common long, linked boolean")
 
 
-def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, small_bucket: int = 64) -> DataFrame:
+def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, small_group: int = 64) -> DataFrame:
     """Group texts that are linked by near-duplicates.
 
     A text's set holds its distinct shingles of ``words`` words (ASCII blanks
@@ -182,7 +188,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, small_bu
     ranked = members.join(central, "doc_id").groupBy("band").agg(
         F.max(F.struct("company", (-F.col("doc_id")).alias("id"))).alias("top")
     )
-    stars = members.join(ranked, "band").select(F.col("doc_id").alias("a"), (-F.col("top.id")).alias("b")).where("a <> b").distinct()
+    stars = members.join(ranked, "band").select(F.col("doc_id").alias("a"), (-F.col("top.id")).alias("b")).distinct().checkpoint()
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -192,34 +198,45 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, small_bu
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
 
     candidates = texts.join(central.select("doc_id"), "doc_id", "left_semi")
-    sets = stored(map_batches(candidates, packed, "doc_id long, shingles binary").dropDuplicates(["doc_id"]), "shingle-sets")
-    links = _confirmed(stars, sketches, sets, percent, bands * ROWS).checkpoint()
-    first_groups = connected_components(links)
-
-    # buckets that still hold more than one component
-    own = F.coalesce(F.col("component"), F.col("doc_id"))
-    grouped = members.join(first_groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select("band", "size", "doc_id", own.alias("component"))
-    divided = grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    open_members = grouped.join(divided.select("band"), "band").checkpoint()
-    # In large buckets, shingles that no other open text has bound what a text can share with any other.
-    large = open_members.where(F.col("size") > small_bucket).select("doc_id").distinct()
+    sets = stored(map_batches(candidates, packed, "doc_id long, shingles binary"), "shingle-sets")
+    compared = _compared(stars.where("a <> b"), sketches, sets, percent, bands * ROWS).checkpoint()
+    first_groups = connected_components(compared.where("linked"))
+
+    # Texts compared with the same one, where they are not yet in one component. Two texts of a bucket always meet here.
+    together = (
+        stars.select(F.col("a").alias("doc_id"), F.col("b").alias("centre"))
+        .join(first_groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+        .withColumn("component", F.coalesce("component", "doc_id"))
+    )
+    divided = lambda rows: rows.groupBy("centre").agg(
+        F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high")
+    ).where("low <> high").select("centre", "size")
+    unsettled = together.join(divided(together), "centre").checkpoint()
+    # In large groups, shingles that no other of these texts has bound what a text can share with any other.
+    large = unsettled.where(F.col("size") > small_group).select("doc_id").distinct()
     hashes = sets.join(large, "doc_id", "left_semi").select("doc_id", F.explode(_words_of_eight("shingles")).alias("shingle"))
-    common = hashes.groupBy("shingle").agg(F.count("*").alias("texts"), F.min("doc_id").alias("doc_id")).where("texts = 1")
-    alone = common.groupBy("doc_id").agg(F.count("*").alias("alone"))
-    sizes = firsts.select("doc_id", "n_shingles")
+    single = hashes.groupBy("shingle").agg(F.count("*").alias("texts"), F.min("doc_id").alias("doc_id")).where("texts = 1")
+    alone = single.groupBy("doc_id").agg(F.count("*").alias("alone"))
+    with_centre = compared.select(F.col("a").alias("doc_id"), F.col("b").alias("centre"), "common")
     bounded = (
-        open_members.join(sizes, "doc_id").join(alone, "doc_id", "left")
-        .select("band", "doc_id", "component", "n_shingles", (F.col("n_shingles") - F.coalesce("alone", F.lit(0))).alias("sharable"))
+        unsettled.join(firsts.select("doc_id", "n_shingles"), "doc_id").join(alone, "doc_id", "left")
+        .join(with_centre, ["doc_id", "centre"], "left")
+        .withColumn("sharable", F.col("n_shingles") - F.when(F.col("size") > small_group, F.coalesce("alone", F.lit(0))).otherwise(0))
+        .withColumn("common", F.when(F.col("doc_id") == F.col("centre"), F.col("n_shingles")).otherwise(F.col("common")))
         .where(F.col("sharable") * 100 >= F.col("n_shingles") * percent)
     )
-    still = bounded.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    bounded = bounded.join(still.select("band"), "band").checkpoint()
+    bounded = bounded.drop("size").join(divided(bounded).select("centre"), "centre").checkpoint()
     x, y = bounded.alias("x"), bounded.alias("y")
-    most = F.least("x.sharable", "y.sharable")
+    # what two texts share lies either in the centre's set or outside it
+    inside = F.least("x.common", "y.common") + F.least(
+        F.greatest(F.col("x.sharable") - F.col("x.common"), F.lit(0)), F.greatest(F.col("y.sharable") - F.col("y.common"), F.lit(0))
+    )
+    known = F.col("x.common").isNotNull() & F.col("y.common").isNotNull()
+    most = F.least("x.sharable", "y.sharable", F.when(known, inside))
     possible = most * 100 >= (F.col("x.n_shingles") + F.col("y.n_shingles") - most) * percent
-    rest = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.component") != F.col("y.component")) & possible)
-    rest = rest.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
-    more = _confirmed(rest, sketches, sets, percent, bands * ROWS).checkpoint()
+    apart = (F.col("x.centre") == F.col("y.centre")) & (F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.component") != F.col("y.component"))
+    rest = x.join(y, apart & possible).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
+    more = _compared(rest, sketches, sets, percent, bands * ROWS).where("linked").select("a", "b").checkpoint()
     groups = first_groups if more.isEmpty() else connected_components(
         more.unionByName(first_groups.select(F.col("id").alias("a"), F.col("component").alias("b")))
     )
