@@ -281,12 +281,10 @@ def score_likelihood(docs: DataFrame, model_path: str, training: Column, group:
                 out = []
                 for doc_id, text in zip(batch.column("doc_id")[i : i + 500].to_pylist(), batch.column("text")[i : i + 500]):
                     words, row = words_of(text.as_py()), row + 1
-                    found = [places[w] for w in words if w in places]
-                    sums = np.bincount(np.array([0, *found]), minlength=1)
-                    at = np.flatnonzero(sums)
+                    found = [*filter(None, map(places.get, words)), 0]  # place 0 is the end
                     # a blank is in no word, so this row meets no other in the join
-                    out.append((row, doc_id, f" {row}", 0, len(words) + 1, sums[at] @ table[at]))
-                    if len(found) < len(words):
+                    out.append((row, doc_id, f" {row}", 0, len(words) + 1, table[found].sum(0)))
+                    if len(found) <= len(words):
                         out += [(row, doc_id, w, n, 0, None) for w, n in Counter(w for w in words if w not in places).items()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), schema)], schema=schema)
 
