@@ -26,6 +26,7 @@ from fleetscope.plans import semantic as S
 from fleetscope.plans import telemetry as TM
 from fleetscope.plans import vehicles as V
 from fleetscope.session import work_dir
+from fleetscope.sources.tables import read_delivered
 from fleetscope.sources import loads as LD
 from fleetscope.sources.tables import FleetTables
 from fleetscope.streaming import telemetry as ST
@@ -326,11 +327,22 @@ def telemetry_hourly_driving_stream(spark: SparkSession, root: str) -> DataFrame
     return ST.hourly_driving_table(spark, target)
 
 
-# Loads: each writes its table under the session's work folder and returns it.
+# Loads: each writes its table and its validation report under the session's work folder, and returns the table.
+def _reported(spark: SparkSession, root: str, name: str, result: LD.LoadResult) -> DataFrame:
+    LD.write_table(result.report, _job_dir(spark, root, f"reports/{name}"))
+    return result.table
+
+
+def load_report(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """What the latest load of a table found: check, column, violations."""
+    return spark.read.parquet(_job_dir(spark, root, f"reports/{name}"))
+
+
 def _load_reference(spark: SparkSession, root: str, name: str) -> DataFrame:
     t = _t(spark, root)
     parents = {p: t.table(p) for p in ("locations", "vehicles", "customers", "equipment_inventory") if p != name}
-    return LD.load_reference_table(spark, t.table(name), name, _job_dir(spark, root, f"loaded/{name}"), parents=parents).table
+    raw = read_delivered(spark, root, name)
+    return _reported(spark, root, name, LD.load_reference_table(spark, raw, name, _job_dir(spark, root, f"loaded/{name}"), parents=parents))
 
 
 def load_locations(spark: SparkSession, root: str) -> DataFrame:
@@ -350,14 +362,17 @@ def load_equipment_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_rentals(spark: SparkSession, root: str) -> DataFrame:
-    return LD.load_rentals(spark, _t(spark, root).rentals, _job_dir(spark, root, "loaded/rentals"),
-                           _job_dir(spark, root, "quarantine/rentals")).table
+    return _reported(spark, root, "rentals", LD.load_rentals(
+        spark, _t(spark, root).rentals, _job_dir(spark, root, "loaded/rentals"), _job_dir(spark, root, "quarantine/rentals")
+    ))
 
 
 def load_rental_equipment(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     parents = {"rentals": t.rentals, "equipment_inventory": t.equipment_inventory}
-    return LD.load_rental_equipment(spark, t.rental_equipment, _job_dir(spark, root, "loaded/rental_equipment"), parents=parents).table
+    return _reported(spark, root, "rental_equipment", LD.load_rental_equipment(
+        spark, t.rental_equipment, _job_dir(spark, root, "loaded/rental_equipment"), parents=parents
+    ))
 
 
 def load_maintenance_events(spark: SparkSession, root: str) -> DataFrame:

@@ -50,9 +50,9 @@ def monthly_demand(t: FleetTables, as_of=DEFAULT_AS_OF) -> DataFrame:
         "pickup_state", "vehicle_type",
         F.explode(F.sequence("_first", last, F.expr("INTERVAL 1 MONTH"))).alias("month"),
     )
-    return grid.join(counts, ["pickup_state", "vehicle_type", "month"], "left").select(
-        "pickup_state", "vehicle_type", "month", F.coalesce("rentals", F.lit(0)).cast(T.LongType()).alias("rentals")
-    )
+    # a sum keeps series without state or type, whose keys would match nothing in a join
+    months = counts.unionByName(grid.withColumn("rentals", F.lit(0).cast(T.LongType())))
+    return months.groupBy("pickup_state", "vehicle_type", "month").agg(F.sum("rentals").alias("rentals"))
 
 
 def forecast_from_history(history: DataFrame, last_month: dt.date, horizon: int = 3) -> DataFrame:
@@ -74,7 +74,9 @@ def forecast_from_history(history: DataFrame, last_month: dt.date, horizon: int
     seasonal = history.groupBy(*keys, F.month("month").alias("_moy")).agg(F.avg("rentals").alias("_moy_mean"))
     steps = series.select(*keys, "_level", "_before", "_mean", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
     steps = steps.withColumn("month", F.add_months(last, F.col("h"))).withColumn("_moy", F.month("month"))
-    steps = steps.join(seasonal, [*keys, "_moy"], "left")
+    season_of = seasonal.select(*[F.col(k).alias(f"_{k}") for k in keys], F.col("_moy").alias("_month"), "_moy_mean")
+    same = (F.col("_moy") == F.col("_month")) & F.col(keys[0]).eqNullSafe(F.col(f"_{keys[0]}")) & F.col(keys[1]).eqNullSafe(F.col(f"_{keys[1]}"))
+    steps = steps.join(season_of, same, "left")
     season = F.coalesce(F.try_divide(F.col("_moy_mean"), F.col("_mean")), F.lit(1.0))
     trend = F.coalesce((F.col("_level") - F.col("_before")) / F.lit(12.0), F.lit(0.0))
     value = F.greatest(F.lit(0.0), (F.col("_level") + trend * (F.lit(5.5) + F.col("h"))) * season)

@@ -507,7 +507,7 @@ CORRELATION_MEASURES = ("miles_driven", "actual_rental_hours", "late_hours", "to
 
 
 def rating_correlations(t: FleetTables, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Sample Pearson correlation of the rating with trip and charge measures."""
+    """Sample Pearson correlation of the rating with trip and charge measures; one row per measure, also without pairs."""
     r = completed_rentals(t).select(
         F.col("customer_rating").cast("double").alias("y"),
         F.col("miles_driven").cast("double").alias("miles_driven"),
@@ -517,18 +517,16 @@ def rating_correlations(t: FleetTables, as_of=DEFAULT_AS_OF) -> DataFrame:
         F.col("late_fees").cast("double").alias("late_fees"),
         F.col("damage_fees").cast("double").alias("damage_fees"),
     )
-    long = r.select(
-        "y",
-        F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("x")) for m in CORRELATION_MEASURES])).alias("p"),
-    ).select("y", "p.measure", "p.x").where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    g = long.groupBy("measure").agg(
-        _count().alias("pairs"),
-        F.covar_samp("x", "y").alias("_cov"),
-        F.stddev_samp("x").alias("_sx"),
-        F.stddev_samp("y").alias("_sy"),
-    )
-    corr = F.when(F.col("pairs") >= 2, F.try_divide(F.col("_cov"), F.col("_sx") * F.col("_sy")))
-    return g.select("measure", "pairs", corr.alias("correlation"))
+    both = lambda m: F.col(m).isNotNull() & F.col("y").isNotNull()
+    rows = r.agg(*[
+        F.struct(
+            F.lit(m).alias("measure"), F.count_if(both(m)).alias("pairs"), F.covar_samp(m, "y").alias("cov"),
+            F.stddev_samp(F.when(both(m), F.col(m))).alias("sx"), F.stddev_samp(F.when(both(m), F.col("y"))).alias("sy"),
+        ).alias(m)
+        for m in CORRELATION_MEASURES
+    ]).select(F.explode(F.array(*CORRELATION_MEASURES)).alias("p")).select("p.*")
+    corr = F.when(F.col("pairs") >= 2, F.try_divide(F.col("cov"), F.col("sx") * F.col("sy")))
+    return rows.select("measure", "pairs", corr.alias("correlation"))
 
 
 def rating_drivers(t: FleetTables, as_of=DEFAULT_AS_OF) -> DataFrame:

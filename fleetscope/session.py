@@ -17,6 +17,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # stream state that grows with the data belongs on disk
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -47,16 +49,17 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "fleet
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, stream progress and intermediate tables.
 
-    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    This is the path in ``spark.checkpoint.dir`` itself, so that a later session
+    finds what an earlier one stored, or else the context's checkpoint folder.
     Only a local-mode session without one gets a fresh temporary folder; a
     cluster session must name a shared folder.
     """
     sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if configured:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured and not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
+    if configured or sc.getCheckpointDir():
+        return configured or sc.getCheckpointDir()
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="fleetscope-"))

@@ -19,6 +19,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name].schema).parquet(table_path(root, name))
 
 
+def read_delivered(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read one raw table with the declared types, but only the columns that its files hold."""
+    held = set(spark.read.parquet(table_path(root, name)).columns)
+    return read_table(spark, root, name).select(*[c for c in TABLES[name].names if c in held])
+
+
 class FleetTables:
     """The eight raw tables of one data folder, read lazily on first use.
 

@@ -1,10 +1,11 @@
 """Structured Streaming jobs over device readings.
 
 Readings arrive as Parquet files in arrival (``created_date``) order.  Every
-job reads them as a stream with the declared schema and removes repeated
-deliveries of a ``telemetry_id`` with ``dropDuplicatesWithinWatermark`` on
-the arrival time: repeats are identical rows, so they share their arrival
-time and the de-duplication state only has to live for the watermark delay.
+job reads them as a stream with the declared schema.  Jobs that count or keep
+readings take each ``telemetry_id`` once.  The ids taken so far are state of the
+stream, without an end date: a reading counts however late and in whatever
+order its file arrives.  ``session.RECOMMENDED_CONF`` keeps that state in
+RocksDB, on the executors' disks instead of in their memory.
 
 Progress lives in a checkpoint folder, so a stopped job resumes where it
 left off.  Exactly-once output comes from two mechanisms:
@@ -25,27 +26,22 @@ from pyspark.sql import types as T
 
 from fleetscope.schemas import VEHICLE_TELEMETRY
 
-# How long repeats of a reading are remembered, in arrival time.
-DEDUP_DELAY = "3 days"
-
-
 def source_glob(root: str, name: str = "vehicle_telemetry") -> str:
     """A path the file stream source accepts for a table stored as one file or as a folder."""
     return f"{root.rstrip('/')}/{name}.parquet*"
 
 
 def reading_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Readings as a stream, each telemetry_id once."""
+    """Readings as a stream, as delivered; at most so many files make up one batch."""
     reader = spark.readStream.schema(VEHICLE_TELEMETRY.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(source)
-    return (
-        stream.withColumn("_arrival", F.col("created_date").cast(T.TimestampType()))
-        .withWatermark("_arrival", DEDUP_DELAY)
-        .dropDuplicatesWithinWatermark(["telemetry_id"])
-        .drop("_arrival")
-    )
+    return reader.parquet(source)
+
+
+def once_each(readings: DataFrame) -> DataFrame:
+    """The stream without repeated deliveries of a reading."""
+    return readings.dropDuplicates(["telemetry_id"])
 
 
 def _run(writer, checkpoint: str, available_now: bool):
@@ -60,9 +56,9 @@ def _run(writer, checkpoint: str, available_now: bool):
 
 # --- ingest ------------------------------------------------------------------
 
-def ingest_readings(spark: SparkSession, source: str, target: str, checkpoint: str, available_now: bool = True):
+def ingest_readings(spark: SparkSession, source: str, target: str, checkpoint: str, available_now: bool = True, max_files: int | None = None):
     """Append readings not stored yet to the telemetry table (Parquet at ``target``)."""
-    stream = reading_stream(spark, source).select(*VEHICLE_TELEMETRY.names)
+    stream = once_each(reading_stream(spark, source, max_files)).select(*VEHICLE_TELEMETRY.names)
     return _run(stream.writeStream.format("parquet").option("path", target).outputMode("append"), checkpoint, available_now)
 
 
@@ -91,9 +87,9 @@ def alert_rows(readings: DataFrame) -> DataFrame:
     )
 
 
-def stream_alerts(spark: SparkSession, source: str, target: str, checkpoint: str, available_now: bool = True):
+def stream_alerts(spark: SparkSession, source: str, target: str, checkpoint: str, available_now: bool = True, max_files: int | None = None):
     """Emit each driving alert once, also across restarts (file sink with commit log)."""
-    alerts = alert_rows(reading_stream(spark, source))
+    alerts = alert_rows(once_each(reading_stream(spark, source, max_files)))
     return _run(alerts.writeStream.format("parquet").option("path", target).outputMode("append"), checkpoint, available_now)
 
 
@@ -117,9 +113,9 @@ def latest_positions(df: DataFrame) -> DataFrame:
     return df.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r").select(*POSITION_COLUMNS)
 
 
-def stream_positions(spark: SparkSession, source: str, target: str, checkpoint: str, available_now: bool = True):
-    """Keep each vehicle's latest known position; a late reading with an older time never wins."""
-    positioned = reading_stream(spark, source).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+def stream_positions(spark: SparkSession, source: str, target: str, checkpoint: str, available_now: bool = True, max_files: int | None = None):
+    """Keep each vehicle's latest known position; a late reading with an older time never wins, and a repeat changes nothing."""
+    positioned = reading_stream(spark, source, max_files).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         _write_partial(latest_positions(batch.select(*POSITION_COLUMNS)), target, batch_id)
@@ -193,12 +189,12 @@ def merge_hourly(partials: DataFrame) -> DataFrame:
     )
 
 
-def stream_hourly_driving(spark: SparkSession, source: str, target: str, checkpoint: str, available_now: bool = True):
+def stream_hourly_driving(spark: SparkSession, source: str, target: str, checkpoint: str, available_now: bool = True, max_files: int | None = None):
     """Per vehicle and event hour: on-time driving measures and the count of late readings."""
     def merge(batch: DataFrame, batch_id: int) -> None:
         _write_partial(hourly_partials(batch), target, batch_id)
 
-    return _run(reading_stream(spark, source).writeStream.foreachBatch(merge), checkpoint, available_now)
+    return _run(once_each(reading_stream(spark, source, max_files)).writeStream.foreachBatch(merge), checkpoint, available_now)
 
 
 def hourly_driving_table(spark: SparkSession, target: str) -> DataFrame:

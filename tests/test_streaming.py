@@ -108,3 +108,15 @@ def test_entry_points_on_real_folder(spark, tiny):
     loaded = E.load_vehicle_telemetry(spark, tiny)
     raw = spark.read.parquet(f"{tiny}/vehicle_telemetry.parquet")
     assert loaded.count() == raw.select("telemetry_id").distinct().count()
+
+
+def test_readings_weeks_out_of_order_are_kept(spark, tmp_path):
+    src, target, progress = str(tmp_path / "incoming"), str(tmp_path / "table"), str(tmp_path / "progress")
+    os.makedirs(src)
+    day = lambda n: dt.datetime(2024, 1, n, 12, 0)
+    _write_batch(spark, src, [reading("T1", "V1", "2024-01-30 10:00", created_date=day(30))], "part1.parquet")
+    ST.ingest_readings(spark, src + "/*", target, progress)
+    late = [reading("T2", "V1", "2024-01-02 10:00", created_date=day(2)), reading("T1", "V1", "2024-01-30 10:00", created_date=day(30))]
+    _write_batch(spark, src, late, "part2.parquet")
+    ST.ingest_readings(spark, src + "/*", target, progress)
+    assert sorted(r.telemetry_id for r in ST.stored_readings(spark, target).collect()) == ["T1", "T2"]
