@@ -408,9 +408,9 @@ def maintenance_risk_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def generate_fleet_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Generate customers, equipment, rentals and services for the stored sites and fleet."""
+    """A synthetic fleet as large as the stored one and shaped like it."""
     t = _t(spark, root)
-    return GN.generate_fleet_tables(spark, 1.0, _job_dir(spark, root, "generated/fleet"), sites=t.locations, fleet=t.vehicles)
+    return GN.generate_fleet_tables(spark, t.locations, t.vehicles, 1.0, _job_dir(spark, root, "generated/fleet"))
 
 
 def _job_dir(spark: SparkSession, root: str, name: str) -> str:

@@ -1,374 +1,218 @@
-"""Synthetic fleet tables at a chosen scale, built as distributed Spark jobs.
-
-Each row is numbered by ``spark.range`` and every attribute is a draw from
-a salted 64-bit hash of (row number, salt), so the output depends only on
-the scale, the snapshot time and the inputs, never on partitioning, and no
-row is produced by a driver-side loop.  Children are derived from parents
-with bounded fan-outs (sites x catalogue items, vehicles x service slots).
-
-A real fleet (existing sites and vehicles) can be passed in; rentals and
-services are then generated against it.
+"""A synthetic fleet of any size that is shaped like a given one.
+
+Sites and vehicles are drawn from the stored tables: each stored row stands
+for ``scale`` synthetic ones, so that types, models, rates and places keep
+their frequencies.  Every vehicle then lives through its own timeline.  It
+rests and travels in turn, its odometer runs on from trip to trip, one-way
+trips leave it at the partner site where the next one starts, and a service
+follows whenever it has driven another service interval.  Rentals and services
+are read off that timeline.
+
+All chance comes from hashes of ids, so the same input gives the same tables,
+however the work is divided.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from fleetscope.functions.expressions import DEFAULT_AS_OF, as_datetime, date_lit, rental_total, ts_lit
+from fleetscope.functions.expressions import DEFAULT_AS_OF, ts_lit
 from fleetscope.schemas import CUSTOMERS, EQUIPMENT_INVENTORY, LOCATIONS, MAINTENANCE_EVENTS, RENTALS, VEHICLES, Table
 
-# Cities of the generated sites: (city, state, latitude, longitude).  Several
-# share a state and one city name occurs in two states.
-CITIES = [
-    ("Riverton", "WY", 43.02, -108.38), ("Cheyenne", "WY", 41.14, -104.82), ("Casper", "WY", 42.87, -106.31),
-    ("Boise", "ID", 43.62, -116.20), ("Nampa", "ID", 43.54, -116.56), ("Salem", "OR", 44.94, -123.04),
-    ("Salem", "MA", 42.52, -70.90), ("Eugene", "OR", 44.05, -123.09), ("Tacoma", "WA", 47.25, -122.44),
-    ("Spokane", "WA", 47.66, -117.43), ("Fresno", "CA", 36.74, -119.79), ("Modesto", "CA", 37.64, -120.99),
-    ("Reno", "NV", 39.53, -119.81), ("Provo", "UT", 40.23, -111.66), ("Ogden", "UT", 41.22, -111.97),
-    ("Tucson", "AZ", 32.22, -110.97), ("Mesa", "AZ", 33.42, -111.83), ("Pueblo", "CO", 38.25, -104.61),
-    ("Greeley", "CO", 40.42, -104.71), ("Lubbock", "TX", 33.58, -101.86),
-]
-# Given names and family names of generated customers.
-FIRST_NAMES = [
-    "Avery", "Blake", "Casey", "Dana", "Elliot", "Finley", "Gray", "Harper", "Indigo", "Jordan",
-    "Kai", "Logan", "Morgan", "Noel", "Oakley", "Parker", "Quinn", "Reese", "Sage", "Taylor",
-]
-LAST_NAMES = [
-    "Alder", "Birch", "Cedar", "Dunmore", "Ellery", "Fairfax", "Garland", "Hollis", "Ives", "Jessup",
-    "Kendall", "Larkin", "Merritt", "Norwood", "Oakes", "Prescott", "Quill", "Radley", "Sutton", "Thorne",
-]
-# Street names of generated addresses.
-STREETS = ["Main St", "Oak Ave", "Pine Rd", "Maple Dr", "Cedar Ln", "Elm St", "Park Blvd", "Lake Rd", "Hill St", "Mill Rd"]
-# Vehicle makes.
-MAKES = ["Ardent", "Boulder", "Cascade", "Drummond", "Everline", "Foxhall"]
-# Email domains.
-DOMAINS = ["example.com", "example.net", "example.org", "mail.example", "post.example"]
-# Equipment catalogue: (type, name, daily rate, replacement cost).
-EQUIPMENT_ITEMS = [
-    ("Dolly", "Utility Dolly", 7.00, 89.00), ("Dolly", "Appliance Dolly", 10.00, 89.95),
-    ("Dolly", "Furniture Dolly", 7.00, 49.00), ("Furniture Pad", "Furniture Pad", 10.00, 12.00),
-    ("Furniture Pad", "Pad Bundle", 14.00, 60.00), ("Tie Down", "Rope", 2.95, 9.95),
-    ("Tie Down", "Ratchet Strap", 4.95, 19.95), ("Box", "Small Box", 2.95, 2.95),
-    ("Box", "Medium Box", 3.95, 3.95), ("Box", "Wardrobe Box", 9.95, 19.95),
-    ("Tape", "Packing Tape", 2.95, 4.95), ("Tape", "Tape Gun", 5.95, 14.95),
-]
-# Service jobs: (type, category, base hours, parts cost, labour cost).
-SERVICE_JOBS = [
-    ("Preventive", "Engine", 1.0, 25.0, 75.0), ("Preventive", "Tires", 0.5, 0.0, 40.0),
-    ("Preventive", "Brakes", 1.0, 0.0, 80.0), ("Repair", "Engine", 4.0, 350.0, 320.0),
-    ("Repair", "Transmission", 3.0, 200.0, 240.0), ("Repair", "Brakes", 2.0, 120.0, 160.0),
-    ("Repair", "Tires", 1.0, 400.0, 80.0), ("Repair", "Body", 6.0, 800.0, 480.0),
-    ("Repair", "Electrical", 2.5, 150.0, 200.0), ("Inspection", "Engine", 0.5, 0.0, 40.0),
+HISTORY_DAYS = 730
+AHEAD_DAYS = 45
+TRIPS = 110  # enough for the busiest timeline over history and reservations
+SERVICE_MILES = 4_000
+CUSTOMERS_PER_VEHICLE = 3
+GIVEN_NAMES = ["Ada", "Bruno", "Chidi", "Dalia", "Emre", "Freya", "Goran", "Hana", "Imani", "Jonas", "Keiko", "Luz"]
+FAMILY_NAMES = ["Abara", "Brandt", "Castro", "Demir", "Eriksen", "Fontaine", "Greco", "Horvat", "Ibarra", "Jansen", "Kovac", "Lind"]
+# What a site stocks: type, item, price to replace it. A day's hire costs a twelfth of that.
+STOCK = [
+    ("Dolly", "Stair Climber", 132), ("Dolly", "Piano Board", 96), ("Furniture Pad", "Quilted Blanket", 18),
+    ("Furniture Pad", "Mattress Cover", 24), ("Tie Down", "Cargo Net", 36), ("Tie Down", "Cam Buckle Strap", 15),
+    ("Box", "Book Box", 3), ("Box", "Picture Box", 6), ("Tape", "Paper Tape", 5),
 ]
-# Per unit of scale: vehicles, customers, rentals.
-PER_SCALE = {"vehicles": 25_000, "customers": 60_000, "rentals": 160_000}
-
-
-def draw(key: Column, salt: int, n: int) -> Column:
-    """Integer in 0..n-1 from a salted hash of ``key``."""
-    return F.pmod(F.xxhash64(key, F.lit(salt)), F.lit(n)).cast(T.IntegerType())
-
-
-def pick(values: list, index: Column) -> Column:
-    """The ``index``-th entry (0-based) of a literal list."""
-    return F.element_at(F.array(*[F.lit(v) for v in values]), index + 1)
-
-
-def weighted(key: Column, salt: int, weights: list[tuple[str, int]]) -> Column:
-    """A label chosen by hash bucket, with integer weights filling buckets in order."""
-    total = sum(w for _, w in weights)
-    b = draw(key, salt, total)
-    expr, upper = None, 0
-    for label, w in weights:
-        upper += w
-        expr = F.when(b < upper, label) if expr is None else expr.when(b < upper, label)
-    return expr
-
-
-def padded(prefix: str, n: Column, width: int) -> Column:
-    return F.concat(F.lit(prefix), F.lpad(n.cast("string"), width, "0"))
-
-
-def _conform(df: DataFrame, table: Table, as_of) -> DataFrame:
-    cols = []
-    for c in table.columns:
-        if c.name in df.columns:
-            cols.append(F.col(c.name).cast(c.dtype))
-        elif c.name in ("created_date", "updated_date"):
-            cols.append(ts_lit(as_of).alias(c.name))
-        else:
-            cols.append(F.lit(c.default if c.has_default else None).cast(c.dtype).alias(c.name))
-    return df.select(*cols)
-
-
-def gen_locations(spark: SparkSession, as_of=DEFAULT_AS_OF, per_city: int = 5) -> DataFrame:
-    """Five sites per city with jittered coordinates and a weighted site type."""
-    cities = spark.createDataFrame([(i, *c) for i, c in enumerate(CITIES)], "ci int, city string, state string, lat double, lon double")
-    rows = cities.select("*", F.explode(F.sequence(F.lit(0), F.lit(per_city - 1))).alias("seq"))
-    k = (F.col("ci") * per_city + F.col("seq") + 1).cast("long")
-    df = rows.select(
-        padded("LOC", k, 6).alias("location_id"),
-        F.concat(F.col("city"), F.lit(" Depot #"), (F.col("seq") + 1).cast("string")).alias("location_name"),
-        F.concat((1000 + draw(k, 42, 9000)).cast("string"), F.lit(" "), pick(STREETS, draw(k, 123, 10))).alias("address"),
-        "city", "state",
-        F.lpad(draw(k, 77, 99999).cast("string"), 5, "0").alias("zip_code"),
-        (F.col("lat") + (draw(k, 456, 200) - 100) / 10000.0).alias("latitude"),
-        (F.col("lon") + (draw(k, 789, 200) - 100) / 10000.0).alias("longitude"),
-        weighted(k, 321, [("Company Store", 6), ("Dealer", 3), ("Container Site", 1)]).alias("location_type"),
-        F.format_string("%03d-%03d-%04d", 200 + draw(k, 111, 800), 200 + draw(k, 222, 800), draw(k, 333, 10000)).alias("phone"),
-        F.lit("Mon-Sat 7am-7pm, Sun 9am-5pm").alias("hours_of_operation"),
-    )
-    return _conform(df, LOCATIONS, as_of)
-
-
-def gen_vehicles(spark: SparkSession, scale: float, sites: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """A fleet whose subtype, capacity, load and rate depend on the vehicle type."""
-    n = max(1, int(PER_SCALE["vehicles"] * scale))
-    # The site list is a fixed-size table, gathered once by a scalar subquery.
-    site_ids = sites.select("location_id").distinct().agg(F.sort_array(F.collect_list("location_id"))).scalar()
-    k = F.col("id") + 1
-    vtype = weighted(k, 100, [("Pickup Truck", 20), ("Cargo Van", 16), ("Moving Truck", 20), ("Trailer", 44)])
-    df = spark.range(n).select(F.col("id"), vtype.alias("vehicle_type"))
-    sub = {
-        "Pickup Truck": ["8ft Bed", "6ft Bed", "5ft Bed"],
-        "Cargo Van": ["Regular", "Large"],
-        "Moving Truck": ["10ft", "15ft", "20ft", "26ft"],
-        "Trailer": ["4x8 Cargo", "5x8 Cargo", "6x12 Cargo", "Auto Transport"],
+
+
+def share(salt: str, *keys: str) -> Column:
+    """A number from 0 to below 1, fixed by the keys."""
+    return F.pmod(F.xxhash64(F.lit(salt), *keys), F.lit(1_000_003)) / 1_000_003.0
+
+
+def one_of(salt: str, values: list, *keys: str) -> Column:
+    """One of a few values, fixed by the keys; values that are listed twice come twice as often."""
+    return F.get(F.array(*map(F.lit, values)), F.floor(share(salt, *keys) * len(values)).cast("int"))
+
+
+def _copies(key: str, scale: float, least: int = 0) -> Column:
+    """How many synthetic rows a stored one stands for; on average ``scale``."""
+    whole = int(scale)
+    return F.greatest(F.lit(least), F.lit(whole) + (share("copies", key) < scale - whole).cast("int"))
+
+
+def _filled(df: DataFrame, table: Table, as_of) -> DataFrame:
+    """The table's columns; those that ``df`` lacks take their default, and load times are ``as_of``."""
+    missing = {
+        c.name: ts_lit(as_of) if c.name in ("created_date", "updated_date") else F.lit(c.default if c.has_default else None)
+        for c in table.columns if c.name not in df.columns
     }
-    subtype = F.when(F.col("vehicle_type") == "Pickup Truck", pick(sub["Pickup Truck"], draw(k, 200, 3)))
-    subtype = subtype.when(F.col("vehicle_type") == "Cargo Van", pick(sub["Cargo Van"], draw(k, 200, 2)))
-    subtype = subtype.when(F.col("vehicle_type") == "Moving Truck", pick(sub["Moving Truck"], draw(k, 200, 4)))
-    subtype = subtype.otherwise(pick(sub["Trailer"], draw(k, 200, 4)))
-    miles = 5000 + draw(k, 1000, 95000)
-    df = df.select(
-        "id", "vehicle_type", subtype.alias("vehicle_subtype"), miles.alias("mileage"),
-    )
-    truck = F.col("vehicle_subtype")
-    capacity = (
-        F.when(F.col("vehicle_type") == "Pickup Truck", 50 + draw(k, 1100, 30))
-        .when(F.col("vehicle_type") == "Cargo Van", 200 + draw(k, 1100, 100))
-        .when(truck == "10ft", 400).when(truck == "15ft", 764).when(truck == "20ft", 1016).when(truck == "26ft", 1611)
-        .otherwise(100 + draw(k, 1100, 200))
-    )
-    load = (
-        F.when(F.col("vehicle_type") == "Pickup Truck", 1500 + draw(k, 1200, 500))
-        .when(F.col("vehicle_type") == "Cargo Van", 3000 + draw(k, 1200, 1000))
-        .when(truck == "10ft", 2850).when(truck == "15ft", 3500).when(truck == "20ft", 5790).when(truck == "26ft", 7400)
-        .otherwise(2000 + draw(k, 1200, 2000))
-    )
-    rate = (
-        F.when(F.col("vehicle_type") == "Pickup Truck", 19.95 + draw(k, 1300, 10))
-        .when(F.col("vehicle_type") == "Cargo Van", 29.95 + draw(k, 1300, 15))
-        .when(truck == "10ft", 29.95).when(truck == "15ft", 39.95).when(truck == "20ft", 49.95).when(truck == "26ft", 59.95)
-        .otherwise(14.95 + draw(k, 1300, 10))
+    return df.withColumns(missing).select(*[F.col(c.name).cast(c.dtype) for c in table.columns])
+
+
+def synthetic_sites(sites: DataFrame, scale: float, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """At least one site for each stored one of a known type, in the same town."""
+    kept = sites.where(F.col("location_type").isin(*LOCATIONS.domains["location_type"]))
+    rows = kept.withColumn("copy", F.explode(F.sequence(F.lit(1), _copies("location_id", scale, 1))))
+    near = lambda c, salt: F.col(c) + (share(salt, "location_id", "copy") - 0.5) / 10
+    return _filled(rows.select(
+        F.concat_ws("-", "location_id", "copy").alias("location_id"), F.initcap(F.trim("city")).alias("city"), "state", "zip_code",
+        F.concat(F.initcap(F.trim(F.coalesce("city", F.lit("Rural")))), F.lit(" Yard "), F.col("copy")).alias("location_name"),
+        F.concat((1 + F.floor(share("house", "location_id", "copy") * 900)).cast("string"), F.lit(" Depot Way")).alias("address"),
+        near("latitude", "north").alias("latitude"), near("longitude", "east").alias("longitude"), "location_type",
+        F.lit("08:00-18:00").alias("hours_of_operation"),
+    ), LOCATIONS, as_of)
+
+
+def synthetic_vehicles(vehicles: DataFrame, sites: DataFrame, scale: float, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """On average ``scale`` vehicles for each stored one of a known type, based at a synthetic site of its place."""
+    kept = vehicles.where(F.col("vehicle_type").isin(*VEHICLES.domains["vehicle_type"]))
+    places = sites.select(F.regexp_extract("location_id", "^(.*)-", 1).alias("current_location_id")).groupBy("current_location_id").agg(
+        F.count("*").alias("places")
     )
-    as_of_d = as_datetime(as_of)
-    out = df.select(
-        padded("VEH", k, 10).alias("vehicle_id"),
-        F.concat(pick(["1FTFW1E5", "1GCUYDED", "3C6UR5DL"], draw(k, 301, 3)), F.char(65 + draw(k, 302, 26)),
-                 F.lpad(k.cast("string"), 8, "0")).alias("vin"),
-        "vehicle_type", "vehicle_subtype",
-        pick(MAKES, draw(k, 400, 6)).alias("make"),
-        F.concat(F.lit("Model "), (draw(k, 500, 9) + 1).cast("string")).alias("model"),
-        (2018 + draw(k, 600, 7)).alias("year"),
-        F.concat(F.char(65 + draw(k, 700, 26)), F.char(65 + draw(k, 701, 26)), F.char(65 + draw(k, 702, 26)),
-                 F.lpad(draw(k, 703, 1000).cast("string"), 3, "0")).alias("license_plate"),
-        F.element_at(site_ids, draw(k, 800, 1_000_000_007) % F.size(site_ids) + 1).alias("current_location_id"),
-        weighted(k, 900, [("Rented", 5), ("Maintenance", 2), ("Out of Service", 1), ("Available", 92)]).alias("vehicle_status"),
-        "mileage",
-        capacity.alias("cargo_capacity_cubic_feet"),
-        load.alias("max_load_weight_lbs"),
-        rate.alias("daily_rate"),
-        (0.99 + draw(k, 1400, 50) / 100.0).alias("mileage_rate"),
-        F.date_sub(date_lit(as_of_d), draw(k, 1500, 2000)).alias("acquisition_date"),
-        F.date_sub(date_lit(as_of_d), draw(k, 1600, 90)).alias("last_maintenance_date"),
-        (F.col("mileage") + 3000 + draw(k, 1700, 2000)).alias("next_maintenance_due_mileage"),
+    rows = kept.join(places, "current_location_id").withColumn(
+        "copy", F.explode(F.when(_copies("vehicle_id", scale) > 0, F.sequence(F.lit(1), _copies("vehicle_id", scale))))
     )
-    return _conform(out, VEHICLES, as_of)
-
-
-def gen_customers(spark: SparkSession, scale: float, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Customers with identity, tier, tenure and stored lifetime counters."""
-    n = max(1, int(PER_SCALE["customers"] * scale))
-    k = F.col("id") + 1
-    first, last = pick(FIRST_NAMES, draw(k, 2000, len(FIRST_NAMES))), pick(LAST_NAMES, draw(k, 2001, len(LAST_NAMES)))
-    as_of_d = as_datetime(as_of)
-    df = spark.range(n).select(
-        padded("CUST", k, 10).alias("customer_id"),
-        first.alias("first_name"),
-        last.alias("last_name"),
-        F.concat(F.lower(first), F.lit("."), F.lower(last), draw(k, 2002, 1000).cast("string"), F.lit("@"),
-                 pick(DOMAINS, draw(k, 2003, 5))).alias("email"),
-        F.format_string("%03d-%03d-%04d", 200 + draw(k, 2100, 800), 200 + draw(k, 2101, 800), draw(k, 2102, 10000)).alias("phone"),
-        F.add_months(date_lit(as_of_d), -12 * (18 + draw(k, 2200, 50))).alias("date_of_birth"),
-        F.concat(F.char(65 + draw(k, 2300, 26)), F.lpad(draw(k, 2301, 100_000_000).cast("string"), 8, "0")).alias("drivers_license_number"),
-        pick([c[1] for c in CITIES], draw(k, 2400, 20)).alias("drivers_license_state"),
-        F.concat((100 + draw(k, 2500, 9900)).cast("string"), F.lit(" "), pick(STREETS, draw(k, 2501, 10))).alias("address"),
-        pick([c[0] for c in CITIES], draw(k, 2600, 20)).alias("city"),
-        pick([c[1] for c in CITIES], draw(k, 2700, 20)).alias("state"),
-        F.lpad(draw(k, 2800, 100000).cast("string"), 5, "0").alias("zip_code"),
-        F.date_sub(date_lit(as_of_d), draw(k, 2900, 3650)).alias("customer_since"),
-        weighted(k, 3000, [("Pro", 5), ("Business", 3), ("Standard", 92)]).alias("customer_tier"),
-        draw(k, 3100, 25).alias("total_rentals"),
-        (100 + draw(k, 3200, 5000)).alias("total_spent"),
-        pick(["300-579", "580-669", "670-739", "740-799", "800-850"], draw(k, 3300, 5)).alias("credit_score_range"),
+    yard = 1 + F.floor(share("yard", "vehicle_id", "copy") * F.col("places"))
+    number = F.concat_ws("-", "vehicle_id", "copy")
+    miles = F.floor(share("miles", "vehicle_id", "copy") * 40_000).cast("int")
+    return _filled(rows.select(
+        number.alias("vehicle_id"), F.upper(F.substring(F.md5(number), 1, 17)).alias("vin"), "vehicle_type", "vehicle_subtype", "make",
+        "model", "year", F.concat_ws("-", "current_location_id", yard).alias("current_location_id"), miles.alias("mileage"), "fuel_type",
+        "cargo_capacity_cubic_feet", "max_load_weight_lbs", "daily_rate", "mileage_rate",
+        F.date_sub(ts_lit(as_of).cast("date"), HISTORY_DAYS).alias("acquisition_date"),
+        (miles + SERVICE_MILES).alias("next_maintenance_due_mileage"),
+    ), VEHICLES, as_of)
+
+
+def synthetic_customers(spark: SparkSession, count: int, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """So many customers, numbered from 0."""
+    rows = spark.range(count)
+    given, family = one_of("given", GIVEN_NAMES, "id"), one_of("family", FAMILY_NAMES, "id")
+    return _filled(rows.select(
+        customer_id(F.col("id")).alias("customer_id"), given.alias("first_name"), family.alias("last_name"),
+        F.concat(F.lower(given), F.lit("."), F.col("id"), F.lit("@example.org")).alias("email"),
+        F.date_sub(ts_lit(as_of).cast("date"), (7_000 + share("age", "id") * 18_000).cast("int")).alias("date_of_birth"),
+        F.date_sub(ts_lit(as_of).cast("date"), (HISTORY_DAYS + share("since", "id") * 1_500).cast("int")).alias("customer_since"),
+        one_of("tier", [*CUSTOMERS.domains["customer_tier"], "Standard", "Standard"], "id").alias("customer_tier"),
+        one_of("credit", list(CUSTOMERS.domains["credit_score_range"]), "id").alias("credit_score_range"),
+    ), CUSTOMERS, as_of)
+
+
+def customer_id(number: Column) -> Column:
+    return F.concat(F.lit("CUST-"), number.cast("long").cast("string"))
+
+
+def synthetic_equipment(sites: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Every item of STOCK at every site, more of the cheap ones."""
+    items = F.array(*[
+        F.struct(F.lit(i).alias("item"), F.lit(kind).alias("equipment_type"), F.lit(name).alias("equipment_name"), F.lit(price).alias("replacement_cost"))
+        for i, (kind, name, price) in enumerate(STOCK)
+    ])
+    rows = sites.select("location_id", F.explode(items).alias("e")).select("location_id", "e.*")
+    return _filled(rows.select(
+        F.concat_ws("/", F.regexp_replace("location_id", "^LOC", "E"), "item").alias("equipment_id"), "equipment_type", "equipment_name",
+        "location_id", F.ceil((0.3 + share("stock", "location_id", "item")) * 400 / F.col("replacement_cost")).alias("quantity_available"),
+        (F.col("replacement_cost") / 12).alias("daily_rate"), "replacement_cost",
+    ), EQUIPMENT_INVENTORY, as_of)
+
+
+def timelines(vehicles: DataFrame, sites: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Trips of every vehicle in order, with hours since the start of the history, odometer and site at both ends."""
+    ring = Window.partitionBy("state").orderBy(F.xxhash64("location_id"))
+    partners = sites.select(
+        F.col("location_id").alias("current_location_id"), F.coalesce(F.lead("location_id").over(ring), "location_id").alias("partner")
     )
-    return _conform(df, CUSTOMERS, as_of)
-
-
-def gen_equipment_inventory(sites: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Every site times the catalogue items (a fixed list), with a stock level."""
-    items = F.array(*[F.struct(F.lit(t).alias("t"), F.lit(nm).alias("nm"), F.lit(r).alias("r"), F.lit(c).alias("c"), F.lit(i).alias("i"))
-                      for i, (t, nm, r, c) in enumerate(EQUIPMENT_ITEMS)])
-    rows = sites.select("location_id", F.explode(items).alias("it"))
-    k = F.concat_ws(":", "location_id", F.col("it.i").cast("string"))
-    df = rows.select(
-        F.concat(F.lit("EQP"), F.upper(F.substring(F.md5(k), 1, 12))).alias("equipment_id"),
-        F.col("it.t").alias("equipment_type"), F.col("it.nm").alias("equipment_name"), "location_id",
-        (5 + draw(k, 4000, 20)).alias("quantity_available"),
-        F.col("it.r").alias("daily_rate"), F.col("it.c").alias("replacement_cost"),
+    trips = vehicles.join(partners, "current_location_id").withColumn("trip", F.explode(F.sequence(F.lit(1), F.lit(TRIPS))))
+    of = ("vehicle_id", "trip")
+    rest = 6 + 220 * F.pow(share("rest", *of), 2)  # mostly short rests, a few long ones
+    hours = F.floor(4 + 92 * F.pow(share("hours", *of), 3))
+    trips = trips.withColumns({
+        "rest": F.floor(rest), "hours": hours, "late": F.when(share("late", *of) < 0.12, 1 + F.floor(share("delay", *of) * 20)).otherwise(0),
+        "miles": F.floor(8 + hours * (2 + 9 * share("pace", *of))), "one_way": (share("way", *of) < 0.3).cast("int"),
+    })
+    so_far = Window.partitionBy("vehicle_id").orderBy("trip").rowsBetween(Window.unboundedPreceding, 0)
+    ended, driven, moved = (F.sum(c).over(so_far) for c in (F.col("rest") + F.col("hours") + F.col("late"), F.col("miles"), F.col("one_way")))
+    place = lambda moves: F.when(moves % 2 == 0, F.col("current_location_id")).otherwise(F.col("partner"))
+    return trips.withColumns({"end": ended, "odometer": F.col("mileage") + driven, "moves": moved}).withColumns({
+        "start": F.col("end") - F.col("hours") - F.col("late"), "from": place(F.col("moves") - F.col("one_way")), "to": place(F.col("moves")),
+    }).where(F.col("start") < 24 * (HISTORY_DAYS + AHEAD_DAYS))
+
+
+def synthetic_rentals(trips: DataFrame, customers: int, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """One rental for each trip; open ones have no return yet, and only late returns pay for being late."""
+    at = lambda hours: F.expr(f"timestampadd(HOUR, CAST({hours} AS INT), _first)")
+    now, of = ts_lit(as_of), ("vehicle_id", "trip")
+    rows = trips.withColumn("_first", ts_lit(as_of) - F.expr(f"INTERVAL {HISTORY_DAYS} DAYS")).withColumns({
+        "rental_start_date": at("start"), "planned_return_date": at("start + hours"), "back": at("end"),
+    })
+    over, begun = F.col("back") <= now, F.col("rental_start_date") <= now
+    closed = lambda value: F.when(over, value)
+    rows = rows.withColumns({
+        "base_rate": F.round(F.col("daily_rate") * F.ceil(F.col("hours") / 24), 2),
+        "mileage_charges": F.coalesce(closed(F.round(F.col("miles") * F.coalesce("mileage_rate", F.lit(0.5)), 2)), F.lit(0)),
+        "late_fees": F.coalesce(closed(F.round(F.col("late") * F.col("daily_rate") / 12, 2)), F.lit(0)),
+    })
+    return _filled(rows.select(
+        F.concat_ws("/", F.regexp_replace("vehicle_id", "^VEH", "R"), "trip").alias("rental_id"),
+        customer_id(F.floor(F.pow(share("customer", *of), 1.5) * customers)).alias("customer_id"), "vehicle_id",
+        F.col("from").alias("pickup_location_id"), F.col("to").alias("dropoff_location_id"), "rental_start_date",
+        F.col("planned_return_date").alias("rental_end_date"), "planned_return_date", closed(F.col("back")).alias("actual_return_date"),
+        (F.col("odometer") - F.col("miles")).alias("start_mileage"), closed(F.col("odometer")).alias("end_mileage"),
+        closed(F.col("miles")).alias("miles_driven"), F.col("hours").alias("rental_duration_hours"), "base_rate", "mileage_charges", "late_fees",
+        (F.col("base_rate") + F.col("mileage_charges") + F.col("late_fees")).alias("total_amount"),
+        one_of("pay", list(RENTALS.domains["payment_method"]), *of).alias("payment_method"),
+        F.when(over, "Completed").when(begun, "Active").otherwise("Reserved").alias("rental_status"),
+        one_of("channel", list(RENTALS.domains["reservation_channel"]), *of).alias("reservation_channel"),
+        closed(F.greatest(F.lit(1), 5 - F.floor(share("mood", *of) * 3) - (F.col("late") > 0).cast("int"))).alias("customer_rating"),
+    ), RENTALS, as_of)
+
+
+def synthetic_services(trips: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """A service after each trip on which a vehicle completed another SERVICE_MILES; every third one is a repair."""
+    number = F.floor(F.col("odometer") / SERVICE_MILES)
+    due = trips.withColumn("number", number).where(
+        (F.col("number") > F.floor((F.col("odometer") - F.col("miles")) / SERVICE_MILES)) & (F.col("end") <= 24 * HISTORY_DAYS)
     )
-    return _conform(df, EQUIPMENT_INVENTORY, as_of)
-
-
-def gen_rentals(vehicles: DataFrame, customers: int, sites: DataFrame, per_vehicle: float, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Rentals with keys, dates, six charges, status, channel and rating.
-
-    Each vehicle gets a hash-drawn number of rentals around ``per_vehicle``
-    (a bounded fan-out), so no parent needs to be numbered or joined:
-    customers are addressed by their generated sequential ids and sites are
-    drawn from the site list, a fixed-size table gathered once.
-    """
-    site_ids = sites.select("location_id").distinct().agg(F.sort_array(F.collect_list("location_id"))).scalar()
-    n_sites = F.size(site_ids)
-    top = max(1, int(round(2 * per_vehicle)))
-    v = vehicles.select("vehicle_id", F.explode(F.sequence(F.lit(0), F.lit(top - 1))).alias("slot"))
-    k = F.concat_ws(":", "vehicle_id", F.col("slot").cast("string"))
-    v = v.where(F.col("slot") < draw(F.col("vehicle_id"), 4900, top + 1))
-    as_of_d = as_datetime(as_of)
-    d5200 = draw(k, 5200, 100)
-    days = (
-        F.when(d5200 < 20, 1).when(d5200 < 40, 2).when(d5200 < 56, 3).when(d5200 < 72, 4)
-        .when(d5200 < 84, 5).when(d5200 < 92, 6).when(d5200 < 96, 7).otherwise(8 + draw(k, 5201, 7))
-    )
-    shift = F.when(draw(k, 5101, 12).between(5, 8), -30).when(draw(k, 5101, 12).isin(11, 0, 1), 30).otherwise(0)
-    start = F.timestamp_add("DAY", shift - draw(k, 5100, 730), ts_lit(as_of_d))
-    pickup = F.element_at(site_ids, draw(k, 5002, 1_000_000_007) % n_sites + 1)
-    dropoff = F.when(draw(k, 5500, 10) < 2, pickup).otherwise(F.element_at(site_ids, draw(k, 5003, 1_000_000_007) % n_sites + 1))
-    base = v.select(
-        "vehicle_id", "slot",
-        padded("CUST", draw(k, 5000, customers) + 1, 10).alias("customer_id"),
-        pickup.alias("pickup_location_id"),
-        dropoff.alias("dropoff_location_id"),
-        start.alias("rental_start_date"),
-        days.alias("_days"),
-    )
-    end = F.timestamp_add("DAY", F.col("_days"), F.col("rental_start_date"))
-    late_extra = F.when(draw(k, 5600, 20) < 3, draw(k, 5601, 48)).otherwise(0)
-    miles = 50 + draw(k, 5400, 500)
-    start_odo = 50000 + draw(k, 5300, 50000)
-    status = (
-        F.when(F.col("rental_start_date") > ts_lit(as_of_d), "Reserved")
-        .when(end > ts_lit(as_of_d), "Active")
-        .when(draw(k, 6400, 100) < 2, "Cancelled")
-        .otherwise("Completed")
-    )
-    d5900 = draw(k, 5900, 3)
-    df = base.select(
-        F.concat(F.lit("RENT"), F.upper(F.substring(F.md5(k), 1, 16))).alias("rental_id"),
-        "customer_id", "vehicle_id", "pickup_location_id", "dropoff_location_id",
-        "rental_start_date",
-        end.alias("rental_end_date"),
-        end.alias("planned_return_date"),
-        F.timestamp_add("HOUR", late_extra, end).alias("actual_return_date"),
-        start_odo.alias("start_mileage"),
-        (start_odo + miles).alias("end_mileage"),
-        miles.alias("miles_driven"),
-        (F.col("_days") * 24).alias("rental_duration_hours"),
-        (29.95 + draw(k, 5700, 30)).alias("base_rate"),
-        (miles * (0.99 + draw(k, 5800, 50) / 100.0)).alias("mileage_charges"),
-        F.when(d5900 == 0, 0.0).when(d5900 == 1, 15.95 + draw(k, 5901, 20)).otherwise(35.95 + draw(k, 5902, 40)).alias("equipment_charges"),
-        F.when(draw(k, 6000, 10) < 3, 25 + draw(k, 6001, 50)).otherwise(0).alias("fuel_charges"),
-        F.when(draw(k, 6100, 20) == 0, 40 + draw(k, 6101, 100)).otherwise(0).alias("late_fees"),
-        F.when(draw(k, 6200, 50) == 0, 150 + draw(k, 6201, 500)).otherwise(0).alias("damage_fees"),
-        weighted(k, 6300, [("Credit Card", 7), ("Debit Card", 2), ("Corporate Account", 1)]).alias("payment_method"),
-        status.alias("rental_status"),
-        weighted(k, 6500, [("Website", 5), ("Mobile App", 3), ("Phone", 1), ("In-Store", 1)]).alias("reservation_channel"),
-        weighted(k, 6600, [("1", 1), ("2", 2), ("3", 3), ("4", 7), ("5", 7)]).cast("int").alias("customer_rating"),
-    )
-    typed = _conform(df, RENTALS, as_of)
-    return typed.withColumn("total_amount", rental_total())
-
-
-def gen_maintenance_events(vehicles: DataFrame, as_of=DEFAULT_AS_OF, slots: int = 3, keep_pct: int = 60) -> DataFrame:
-    """Up to ``slots`` services per vehicle (each kept with ``keep_pct`` percent), each one of the service jobs."""
-    jobs = F.array(*[F.struct(F.lit(t).alias("t"), F.lit(c).alias("c"), F.lit(h).alias("h"), F.lit(p).alias("p"), F.lit(lb).alias("l"))
-                     for t, c, h, p, lb in SERVICE_JOBS])
-    rows = vehicles.select("vehicle_id", "mileage", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))).alias("seq"))
-    k = F.concat_ws(":", "vehicle_id", F.col("seq").cast("string"))
-    rows = rows.where(draw(k, 7000, 100) < keep_pct)
-    job = F.element_at(jobs, draw(k, 9000, len(SERVICE_JOBS)) + 1)
-    as_of_d = as_datetime(as_of)
-    parts = (job["p"] * (0.8 + draw(k, 8300, 40) / 100.0)).cast(T.DecimalType(8, 2))
-    labour = (job["l"] * (0.9 + draw(k, 8400, 20) / 100.0)).cast(T.DecimalType(8, 2))
-    downtime = F.when(job["t"] == "Preventive", draw(k, 8600, 4)).when(job["t"] == "Inspection", draw(k, 8600, 2)) \
-        .otherwise(4 + draw(k, 8600, 20))
-    df = rows.select(
-        F.concat(F.lit("MAINT"), F.substring(F.md5(k), 1, 15)).alias("maintenance_id"),
-        "vehicle_id",
-        job["t"].alias("maintenance_type"),
-        job["c"].alias("maintenance_category"),
-        F.concat(job["t"], F.lit(" - "), job["c"]).alias("description"),
-        F.date_sub(date_lit(as_of_d), draw(k, 8000, 365)).alias("service_date"),
-        (F.col("mileage") - draw(k, 8100, 5000)).alias("mileage_at_service"),
-        (job["h"] + draw(k, 8200, 100) / 100.0).alias("labor_hours"),
-        parts.alias("parts_cost"),
-        labour.alias("labor_cost"),
-        (parts + labour).alias("total_cost"),
-        weighted(k, 8500, [("In-House Service", 7), ("Third Party Shop", 3)]).alias("service_provider"),
-        F.concat(F.lit("TECH"), F.lpad(draw(k, 8550, 500).cast("string"), 4, "0")).alias("technician_id"),
-        downtime.alias("vehicle_out_of_service_hours"),
-        (F.col("mileage") + 3000 + draw(k, 8700, 2000)).alias("next_service_due_mileage"),
-        F.date_add(date_lit(as_of_d), 90 + draw(k, 8800, 90)).alias("next_service_due_date"),
-        (draw(k, 8900, 20) == 0).alias("warranty_claim"),
-    )
-    return _conform(df, MAINTENANCE_EVENTS, as_of)
-
-
-def generate_fleet_tables(
-    spark: SparkSession,
-    scale: float,
-    out: str,
-    as_of=DEFAULT_AS_OF,
-    sites: DataFrame | None = None,
-    fleet: DataFrame | None = None,
-) -> DataFrame:
-    """Generate and write the six fleet tables under ``out``; returns (table_name, row_count).
-
-    Without ``sites`` and ``fleet`` everything is synthetic; with them,
-    customers, rentals, equipment and services are generated for that
-    fleet, and the rental count follows the fleet's size.
-    """
-    sites = gen_locations(spark, as_of) if sites is None else sites
-    vehicles = gen_vehicles(spark, scale, sites, as_of) if fleet is None else fleet
-    if fleet is not None:
-        scale = vehicles.count() / PER_SCALE["vehicles"]
-    tables = {
-        "locations": sites,
-        "vehicles": vehicles,
-        "customers": gen_customers(spark, scale, as_of),
-        "equipment_inventory": gen_equipment_inventory(sites, as_of),
-    }
-    for name, df in tables.items():
+    of = ("vehicle_id", "number")
+    repair = F.col("number") % 3 == 0
+    due = due.withColumn("labor_hours", F.round(F.when(repair, 2.0).otherwise(0.75) * (1 + share("effort", *of)), 2))
+    due = due.withColumns({"labor_cost": F.round(F.col("labor_hours") * 95, 2), "parts_cost": F.round(F.when(repair, 260).otherwise(30) * share("parts", *of), 2)})
+    day = F.date_sub(ts_lit(as_of).cast("date"), (HISTORY_DAYS - F.floor(F.col("end") / 24)).cast("int"))
+    categories = list(MAINTENANCE_EVENTS.domains["maintenance_category"]) if "maintenance_category" in MAINTENANCE_EVENTS.domains else ["Engine", "Brakes", "Tires"]
+    return _filled(due.select(
+        F.concat_ws("/", F.regexp_replace("vehicle_id", "^VEH", "M"), "number").alias("maintenance_id"), "vehicle_id",
+        F.when(repair, "Repair").when(F.col("number") % 3 == 1, "Preventive").otherwise("Inspection").alias("maintenance_type"),
+        one_of("part", categories, *of).alias("maintenance_category"), F.concat(F.lit("Service at "), F.col("odometer"), F.lit(" miles")).alias("description"),
+        day.alias("service_date"), F.col("odometer").alias("mileage_at_service"), "labor_hours", "parts_cost", "labor_cost",
+        (F.col("parts_cost") + F.col("labor_cost")).alias("total_cost"), F.ceil(F.col("labor_hours") * 4).alias("vehicle_out_of_service_hours"),
+        ((F.col("number") + 1) * SERVICE_MILES).alias("next_service_due_mileage"), F.date_add(day, 120).alias("next_service_due_date"),
+    ), MAINTENANCE_EVENTS, as_of)
+
+
+def generate_fleet_tables(spark: SparkSession, sites: DataFrame, vehicles: DataFrame, scale: float, out: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Write six synthetic tables under ``out``, ``scale`` times as large as the given fleet; returns table_name, row_count."""
+
+    def write(name: str, df: DataFrame) -> DataFrame:
         df.write.mode("overwrite").parquet(f"{out}/{name}")
-    stored = {name: spark.read.parquet(f"{out}/{name}") for name in tables}
-    n_customers = max(1, int(PER_SCALE["customers"] * scale))
-    per_vehicle = PER_SCALE["rentals"] / PER_SCALE["vehicles"]
-    rentals = gen_rentals(stored["vehicles"], n_customers, stored["locations"], per_vehicle, as_of)
-    rentals.write.mode("overwrite").parquet(f"{out}/rentals")
-    gen_maintenance_events(stored["vehicles"], as_of).write.mode("overwrite").parquet(f"{out}/maintenance_events")
-    names = [*tables, "rentals", "maintenance_events"]
-    counts = [(n, spark.read.parquet(f"{out}/{n}").count()) for n in names]
-    return spark.createDataFrame(counts, "table_name string, row_count long")
+        return spark.read.parquet(f"{out}/{name}")
+
+    tables = {"locations": write("locations", synthetic_sites(sites, scale, as_of))}
+    tables["vehicles"] = write("vehicles", synthetic_vehicles(vehicles, tables["locations"], scale, as_of))
+    customers = max(1, CUSTOMERS_PER_VEHICLE * tables["vehicles"].count())
+    trips = timelines(tables["vehicles"], tables["locations"], as_of)
+    tables["customers"] = write("customers", synthetic_customers(spark, customers, as_of))
+    tables["equipment_inventory"] = write("equipment_inventory", synthetic_equipment(tables["locations"], as_of))
+    tables["rentals"] = write("rentals", synthetic_rentals(trips, customers, as_of))
+    tables["maintenance_events"] = write("maintenance_events", synthetic_services(trips, as_of))
+    return spark.createDataFrame([(n, t.count()) for n, t in tables.items()], "table_name string, row_count long")

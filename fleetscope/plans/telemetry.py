@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetscope.functions.expressions import DEFAULT_AS_OF, as_datetime, hash_bucket, hour_index, ts_lit
+from fleetscope.functions.expressions import DEFAULT_AS_OF, as_datetime, hour_index, ts_lit
 from fleetscope.operators.joins import lookup
 from fleetscope.operators.versions import current_rentals, distinct_records
+from fleetscope.operators.versions import latest_version
 from fleetscope.schemas import VEHICLE_TELEMETRY
 from fleetscope.sources.tables import FleetTables
 
@@ -101,49 +102,32 @@ def telemetry_interval_ticks(t: FleetTables, as_of=DEFAULT_AS_OF, minutes: int =
 
 
 def generate_trip_telemetry(t: FleetTables, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Synthetic readings on the tick grid: one reading per tick, values drawn by salted hashes.
+    """Synthetic readings, one for each tick of a rental.
 
-    Each draw is a pure function of (rental, tick), so the output does not
-    depend on partitioning and a rerun gives the same rows.
+    A trip alternates between driving and standing.  Its miles are spread over
+    its ticks, so that the odometer runs on from the rental's start mileage,
+    and speed, engine and fuel follow from what the vehicle is doing.  All
+    chance comes from a hash of rental and tick, so a rerun gives the same rows.
     """
-    ticks = telemetry_interval_ticks(t, as_of)
-    key = F.concat_ws("-", "rental_id", F.col("seq").cast("string"))
-
-    def d(salt: int, n: int) -> F.Column:
-        return hash_bucket(key, str(salt), n)
-
-    speed_band = d(10200, 100)
-    speed = (
-        F.when(speed_band < 10, F.lit(0))
-        .when(speed_band < 25, 15 + d(10201, 20))
-        .when(speed_band < 50, 35 + d(10202, 30))
-        .otherwise(25 + d(10203, 25))
-    )
-    out = ticks.select(
-        F.concat(F.lit("TEL"), F.upper(F.substring(F.md5(key), 1, 16))).alias("telemetry_id"),
-        "vehicle_id",
-        "rental_id",
-        "seq",
-        speed.alias("speed_mph"),
-        (F.col("tick") + F.make_dt_interval(mins=d(10000, 60))).alias("timestamp"),
-    )
-    base_lat, base_lon = 40.0, -100.0
-    return out.select(
-        "telemetry_id",
-        "vehicle_id",
-        "rental_id",
-        "timestamp",
-        (F.lit(base_lat) + (d(10100, 1000) - 500) / 10000.0).cast(T.DecimalType(10, 8)).alias("latitude"),
-        (F.lit(base_lon) + (d(10101, 1000) - 500) / 10000.0).cast(T.DecimalType(11, 8)).alias("longitude"),
-        F.col("speed_mph").cast(T.IntegerType()).alias("speed_mph"),
-        (1000 + d(10300, 2500)).alias("engine_rpm"),
-        (20 + d(10400, 80)).alias("fuel_level_percent"),
-        (180 + d(10500, 40)).alias("engine_temperature_f"),
-        (F.lit(50000) + 2 * F.col("seq") + d(10600, 5)).cast(T.IntegerType()).alias("odometer_reading"),
-        (d(10700, 200) == 0).alias("harsh_braking_event"),
-        (d(10800, 300) == 0).alias("harsh_acceleration_event"),
-        (d(10900, 100) == 0).alias("speeding_event"),
-        F.when(F.col("speed_mph") == 0, 5 + d(11000, 25)).otherwise(0).alias("idle_time_minutes"),
-        (15 + d(11100, 100) / 10.0).cast(T.DecimalType(5, 2)).alias("fuel_consumption_rate"),
-        F.col("timestamp").alias("created_date"),
-    ).select(*[F.col(c.name).cast(c.dtype) for c in VEHICLE_TELEMETRY.columns])
+    trips = latest_version(
+        t.rentals.select("rental_id", "updated_date", "start_mileage", "miles_driven", "rental_duration_hours"), "rental_id",
+        [F.col("updated_date").desc()],
+    ).drop("updated_date")
+    chance = lambda salt: F.pmod(F.xxhash64(F.lit(salt), "rental_id", "seq"), F.lit(10_007)) / 10_007.0
+    per_tick = F.coalesce("miles_driven", F.lit(60)) / F.greatest(F.col("rental_duration_hours") * 2, F.lit(1))
+    driving = chance("driving") < 0.6
+    rows = telemetry_interval_ticks(t, as_of).join(trips, "rental_id", "left").withColumns({
+        "speed": F.when(driving, F.floor(12 + 58 * chance("speed"))).otherwise(0),
+        "odometer": F.coalesce("start_mileage", F.lit(0)) + F.floor(F.col("seq") * per_tick),
+    })
+    away = F.col("seq") * 0.01  # the route leads north-west, a little further at each tick
+    values = {
+        "telemetry_id": F.concat_ws(".", F.lit("T"), "rental_id", "seq"), "timestamp": F.col("tick"), "created_date": F.col("tick"),
+        "latitude": F.least(F.lit(60.0), 30 + away), "longitude": F.greatest(F.lit(-120.0), -80 - away), "speed_mph": F.col("speed"),
+        "engine_rpm": 700 + F.col("speed") * 32, "fuel_level_percent": 100 - (F.col("seq") * 3) % 85,
+        "engine_temperature_f": 150 + F.least(F.col("seq"), F.lit(9)) * 5, "odometer_reading": F.col("odometer"),
+        "harsh_braking_event": (F.col("speed") > 30) & (chance("brake") < 0.01),
+        "harsh_acceleration_event": (F.col("speed") > 20) & (chance("push") < 0.01), "speeding_event": F.col("speed") > 68,
+        "idle_time_minutes": F.when(driving, 0).otherwise(F.floor(30 * chance("idle"))), "fuel_consumption_rate": 9 + F.col("speed") / 8,
+    }
+    return rows.select(*[values.get(c.name, F.col(c.name)).cast(c.dtype).alias(c.name) for c in VEHICLE_TELEMETRY.columns])

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
 from fleetscope import entrypoints as E
 from fleetscope.plans import checks as K
 from fleetscope.plans import generate as G
@@ -11,25 +14,28 @@ from fleetscope.plans.publish import LoadedTables
 from fleetscope.sources.tables import FleetTables
 
 
-def test_generated_tables_pass_checks_and_repeat(spark, tmp_path):
-    out = str(tmp_path / "gen")
-    counts = {r.table_name: r.row_count for r in G.generate_fleet_tables(spark, 0.004, out).collect()}
-    assert counts["locations"] == 100 and counts["vehicles"] == 100
-    assert counts["equipment_inventory"] == 1200 and counts["rentals"] > 0
+def test_generated_tables_pass_checks_and_repeat(spark, tiny, tmp_path):
+    given, sizes = FleetTables(spark, tiny), {}
+    for scale in (1.0, 2.5):
+        out = str(tmp_path / f"gen{scale}")
+        sizes[scale] = {r.table_name: r.row_count for r in G.generate_fleet_tables(spark, given.locations, given.vehicles, scale, out).collect()}
+        assert all(r.duplicate_values == 0 for r in _run_check(spark, out, K.check_unique_keys))
+        assert all(r.violations == 0 for r in _run_check(spark, out, K.check_domains))
+        assert all(r.orphan_rows == 0 for r in _run_check(spark, out, K.check_foreign_keys))
+        assert all(r.violations == 0 for r in _run_check(spark, out, K.check_required_columns))
+    assert sizes[2.5]["vehicles"] > 2 * sizes[1.0]["vehicles"] and sizes[2.5]["rentals"] > 2 * sizes[1.0]["rentals"]
     t = LoadedTables(spark, out)
-    dup = {(r.table_name, r.key_columns): r.duplicate_values for r in _run_check(spark, out, K.check_unique_keys)}
-    assert all(v == 0 for v in dup.values())
-    dom = [r.violations for r in _run_check(spark, out, K.check_domains)]
-    assert all(v == 0 for v in dom)
-    fk = {(r.child_table, r.child_column): r.orphan_rows for r in _run_check(spark, out, K.check_foreign_keys)}
-    assert fk[("rentals", "vehicle_id")] == 0 and fk[("rentals", "customer_id")] == 0
-    assert fk[("rentals", "pickup_location_id")] == 0 and fk[("maintenance_events", "vehicle_id")] == 0
-    # the same scale and snapshot give the same rows under a different partition count
+    assert t.rentals.where("(rental_status = 'Completed') <> (actual_return_date is not null)").count() == 0
+    assert t.rentals.where("(late_fees > 0) <> coalesce(actual_return_date > planned_return_date, false)").count() == 0
+    # the odometer and the site run on from trip to trip
+    order = Window.partitionBy("vehicle_id").orderBy("rental_start_date")
+    trips = t.rentals.withColumn("left_at", F.lag("end_mileage").over(order)).withColumn("left", F.lag("dropoff_location_id").over(order))
+    assert trips.where("left_at <> start_mileage or left <> pickup_location_id").count() == 0
+    # the same rows under a different partition count
     spark.conf.set("spark.sql.shuffle.partitions", "3")
     try:
-        again = G.gen_rentals(t.vehicles, 240, t.locations, 6.4).select("rental_id", "total_amount")
-        first = spark.read.parquet(f"{out}/rentals").select("rental_id", "total_amount")
-        assert sorted(map(tuple, again.collect())) == sorted(map(tuple, first.collect()))
+        again = G.synthetic_rentals(G.timelines(t.vehicles, t.locations), sizes[2.5]["customers"]).select("rental_id", "total_amount")
+        assert again.exceptAll(t.rentals.select("rental_id", "total_amount")).count() == 0
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
 
@@ -77,6 +83,8 @@ def test_generated_readings_follow_the_tick_grid(spark, tiny):
     assert len(rows) == TM.telemetry_interval_ticks(t).count()
     assert len({r.telemetry_id for r in rows}) == len(rows)
     assert all(0 <= r.speed_mph < 200 and r.vehicle_id is not None for r in rows)
+    for earlier, later in zip(rows := sorted(rows, key=lambda r: (r.rental_id, r.timestamp)), rows[1:]):
+        assert earlier.rental_id != later.rental_id or earlier.odometer_reading <= later.odometer_reading
     spark.conf.set("spark.sql.shuffle.partitions", "3")
     try:
         again = TM.generate_trip_telemetry(t).collect()
