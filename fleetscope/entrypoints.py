@@ -429,3 +429,7 @@ def location_net_flow(spark: SparkSession, root: str) -> DataFrame:
 
 def equipment_demand_vs_stock(spark: SparkSession, root: str) -> DataFrame:
     return Q.equipment_demand_vs_stock(_t(spark, root))
+
+
+def vehicle_idle_days(spark: SparkSession, root: str) -> DataFrame:
+    return V.vehicle_idle_days(_t(spark, root))

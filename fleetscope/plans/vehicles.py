@@ -246,3 +246,36 @@ def latest_service_per_vehicle(t: FleetTables) -> DataFrame:
         "next_service_due_mileage", "next_service_due_date",
     ).where(F.col("vehicle_id").isNotNull())
     return latest_version(s, "vehicle_id", [F.col("service_date").desc_nulls_last(), F.col("maintenance_id").desc()])
+
+
+# --- idle days ------------------------------------------------------------------
+
+def vehicle_idle_days(t: FleetTables, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Days of the trailing year on which a vehicle was in the fleet, out on a rental, and idle.
+
+    A day counts as rented if any rental was open at some moment of it, once
+    however many overlap; time in maintenance is idle.
+    """
+    as_of = as_datetime(as_of)
+    today = ts_lit(as_of).cast("date")
+    first = F.add_months(today, -12)
+    status = F.lower(F.trim("rental_status"))
+    rentals = latest_version(
+        t.rentals.select("rental_id", "vehicle_id", "rental_start_date", "rental_end_date", "actual_return_date", "rental_status", "updated_date"),
+        "rental_id", [F.col("updated_date").desc()],
+    ).where(status.isin("active", "completed"))
+    end = F.coalesce("actual_return_date", F.when(status == "completed", F.col("rental_end_date")).otherwise(ts_lit(as_of)))
+    fleet = t.vehicles.select("vehicle_id", F.greatest(first, F.col("acquisition_date")).alias("since"))
+    spans = rentals.select(
+        "vehicle_id", F.greatest(F.col("rental_start_date").cast("date"), first).alias("low"),
+        # a rental that ends at midnight does not open the day that begins then
+        F.least((end - F.expr("INTERVAL 0.000001 SECONDS")).cast("date"), F.date_sub(today, 1)).alias("high"),
+        (end > F.col("rental_start_date")).alias("opens"),
+    ).where("opens and low <= high")
+    days = spans.select("vehicle_id", F.explode(F.sequence("low", "high")).alias("day")).distinct()
+    rented = days.join(fleet, "vehicle_id").where("day >= since").groupBy("vehicle_id").agg(F.count("*").alias("rented"))
+    fleet_days = F.greatest(F.lit(0), F.date_diff(today, "since")).cast(T.IntegerType())
+    rented_days = F.coalesce("rented", F.lit(0)).cast(T.IntegerType())
+    return fleet.join(rented, "vehicle_id", "left").select(
+        "vehicle_id", fleet_days.alias("fleet_days"), rented_days.alias("rented_days"), (fleet_days - rented_days).alias("idle_days")
+    )
