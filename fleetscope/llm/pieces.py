@@ -14,10 +14,14 @@ own, stays as it is.
 
 from __future__ import annotations
 
+import operator
+import re
 import struct
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +31,12 @@ from pyspark.sql import functions as F
 from fleetscope.llm.common import map_batches, whole_texts
 
 SPACE = "▁"
+WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")  # blanks in a row open the next word together
 UNIGRAM = 1
 NORMAL, USER_DEFINED, BYTE = 1, 4, 6  # kinds of pieces in a model file
 CACHED_WORDS, CACHED_PAIRS = 400_000, 1_000_000
 LONGEST_CACHED = 64
+ENDING = 3  # characters by which the pieces that can end at a position are looked up
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -83,6 +89,13 @@ class Vocabulary:
             self.pieces[text] = (self.pieces[text][0], len(text.encode()) * max(scores) - 0.1)
         self.unknown_score = min(scores) - 10
         self.longest = max(map(len, self.pieces))
+        endings: dict[str, set[int]] = {}
+        for text in self.pieces:
+            if len(text) >= ENDING:
+                endings.setdefault(text[-ENDING:], {2, 1}).add(len(text))
+        # lengths of the pieces that may end in these characters, longest first
+        self.endings = {ending: sorted(lengths, reverse=True) for ending, lengths in endings.items()}
+        self.joined = {a + b for text in self.pieces for a, b in zip(text, text[1:])}  # neighbours within some piece
         # true if no piece reaches from a letter into the blank that opens the next word
         self.words_apart = not any(SPACE in p.lstrip(SPACE) for p in self.pieces)
 
@@ -116,39 +129,47 @@ class StreamingEncoder:
 
     def _stays(self, first: str, second: str) -> bool:
         """Whether merging the two pieces' characters gives the two pieces again."""
-        known = self._pairs.get((first, second))
-        if known is None:
-            if len(self._pairs) >= CACHED_PAIRS:
-                self._pairs.clear()
-            known = self._pairs[first, second] = self._merge(first + second) == [first, second]
-        return known
+        if len(self._pairs) >= CACHED_PAIRS:
+            self._pairs.clear()
+        apart = first[-1] + second[0] not in self.vocabulary.joined
+        stays = self._pairs[first, second] = apart or self._merge(first + second) == [first, second]
+        return stays
 
     def push(self, text: str) -> list[int]:
         """Take in more characters."""
-        v, out = self.vocabulary, []
-        for character in text:
-            self._window += character
-            window, end = self._window, len(self._window)
+        step, out = 4 * self.vocabulary.longest, []
+        for i in range(0, len(text), step):
+            self._extend(text[i : i + step])
+            if len(self._window) >= step:
+                out += self._settle()
+        return out
+
+    def _extend(self, text: str) -> None:
+        """Find the last piece of the best path to each new position."""
+        v, back, scores = self.vocabulary, self._back, self._score
+        pieces, endings, unigram, pairs = v.pieces, v.endings, v.unigram, self._pairs
+        window = self._window = self._window + text
+        for end in range(len(back), len(window) + 1):
             best, start_of_best = None, end - 1
-            for start in range(max(0, end - v.longest), end):
+            for length in endings.get(window[end - ENDING : end] if end > ENDING else window[:end], (2, 1)):
+                start = end - length
+                if start < 0 or scores[start] is None:
+                    continue
                 piece = window[start:end]
-                found = v.pieces.get(piece)
-                if found is None and start < end - 1 or self._score[start] is None:
+                if length > 1 and piece not in pieces:
                     continue
-                if v.unigram:
-                    score = self._score[start] + (found[1] if found else v.unknown_score)
+                if unigram:
+                    score = scores[start] + (pieces[piece][1] if piece in pieces else v.unknown_score)
                     if best is None or score > best:
                         best, start_of_best = score, start
                 else:
-                    before = window[self._back[start] : start] if start else self._last
-                    if not before or self._stays(before, piece):
+                    before = window[back[start] : start] if start else self._last
+                    stays = not before or pairs.get((before, piece))
+                    if self._stays(before, piece) if stays is None else stays:
                         best, start_of_best = 0.0, start
                         break
-            self._back.append(start_of_best)
-            self._score.append(best)
-            if end >= 4 * v.longest:
-                out += self._settle()
-        return out
+            back.append(start_of_best)
+            scores.append(best)
 
     def _emit(self, end: int) -> list[int]:
         """Ids of the path that ends at a position, which becomes the start of the window."""
@@ -180,6 +201,22 @@ class StreamingEncoder:
         return self._emit(len(self._window))
 
 
+class _Parts(dict):
+    """Ids of parts of texts, computed when first met; short ones are kept, and all are forgotten when there are too many."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self._encode = encode
+
+    def __missing__(self, part: str) -> bytes:
+        ids = self._encode(part)
+        if len(part) <= LONGEST_CACHED:
+            if len(self) >= CACHED_WORDS:
+                self.clear()
+            self[part] = ids
+        return ids
+
+
 class TextPieces:
     """Encodes and decodes whole texts with a model file; words met before are looked up where pieces never join words."""
 
@@ -188,12 +225,29 @@ class TextPieces:
 
         self.vocabulary = Vocabulary(model)
         self._processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self._words: dict[str, bytes] = {}
+        self._parts = _Parts(self._part)
         self._pairs: dict[tuple[str, str], bool] = {}
 
     def _stream(self, parts: Iterator[str]) -> bytes:
         encoder = StreamingEncoder(self.vocabulary, self._pairs)
-        return b"".join(np.array(ids, "<u4").tobytes() for ids in (*map(encoder.push, parts), encoder.finish()))
+        return b"".join(array("I", ids).tobytes() for ids in (*map(encoder.push, parts), encoder.finish()))
+
+    def _stretches(self, word: str) -> Iterator[str]:
+        """Parts of a word between neighbouring characters that no piece holds together: every path has a boundary there."""
+        joined, start = self.vocabulary.joined, 0
+        for end, pair in enumerate(map(operator.add, word, islice(word, 1, None)), 1):
+            if pair not in joined:
+                yield word[start:end]
+                start = end
+        yield word[start:]
+
+    def _part(self, part: str) -> bytes:
+        """Ids of a part of a text that no piece reaches into or out of."""
+        if len(part) <= LONGEST_CACHED:
+            return self._stream(iter((part,)))
+        return b"".join(
+            self._parts[s] if len(s) <= LONGEST_CACHED else self._stream(iter((s,))) for s in self._stretches(part)
+        )
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a text as packed 32-bit integers; none for a null or empty text."""
@@ -202,21 +256,7 @@ class TextPieces:
             return b""
         if not self.vocabulary.words_apart:
             return self._stream(normal[i : i + 65_536] for i in range(0, len(normal), 65_536))
-        out, known, blanks = [], self._words, ""
-        for word in normal.split(SPACE)[0 if normal[:1] != SPACE else 1 :]:
-            # blanks in a row open the next word together
-            word, blanks = (blanks + SPACE + word, "") if word else (word, blanks + SPACE)
-            if not word:
-                continue
-            ids = known.get(word)
-            if ids is None:
-                ids = self._stream(iter((word,)))
-                if len(word) <= LONGEST_CACHED:
-                    if len(known) >= CACHED_WORDS:
-                        known.clear()
-                    known[word] = ids
-            out.append(ids)
-        return b"".join([*out, self._stream(iter((blanks,)))] if blanks else out)
+        return b"".join(map(self._parts.__getitem__, WORD.findall(normal)))
 
     def decode(self, ids: bytes) -> str:
         """The text that packed ids stand for."""

@@ -40,7 +40,8 @@ def test_sentencepiece_ids_equal_the_librarys_and_are_given_out_early(odd_docume
 
     model = open(tokenizer_path("piece_bpe_32k.model"), "rb").read()
     library, own = sentencepiece.SentencePieceProcessor(model_proto=model), pieces.TextPieces(model)
-    for text in ODD + list(texts_of(odd_documents).values()):
+    long_words = ["日本語の文章です。" * 40, "unbroken9" * 30, "a" * 500, " " * 90 + "x"]
+    for text in ODD + long_words + list(texts_of(odd_documents).values()):
         assert np.frombuffer(own.encode(text), "<u4").tolist() == library.encode(text)
     stream, given, longest = pieces.StreamingEncoder(own.vocabulary), [], 0
     text = library.normalize(texts_of(odd_documents)[120][:20_000])
