@@ -433,3 +433,11 @@ def equipment_demand_vs_stock(spark: SparkSession, root: str) -> DataFrame:
 
 def vehicle_idle_days(spark: SparkSession, root: str) -> DataFrame:
     return V.vehicle_idle_days(_t(spark, root))
+
+
+def vehicle_model_profitability(spark: SparkSession, root: str) -> DataFrame:
+    return V.vehicle_model_profitability(_t(spark, root))
+
+
+def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return Q.customer_cohort_retention(_t(spark, root))

@@ -652,3 +652,26 @@ def equipment_demand_vs_stock(t: FleetTables, as_of=DEFAULT_AS_OF) -> DataFrame:
         units.alias("units_in_stock"),
         count_ratio(hired, units, 2).alias("hires_per_unit"),
     )
+
+
+def customer_cohort_retention(t: FleetTables, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Customers by the month of their first completed rental, and the share that rented in each later quarter.
+
+    Quarters without any rental are listed too, up to the one that holds ``as_of``.
+    """
+    as_of = as_datetime(as_of)
+    quarter = F.trunc(F.col("rental_start_date").cast("date"), "quarter")
+    rented = completed_rentals(t).where(F.col("customer_id").isNotNull() & (F.col("rental_start_date") < ts_lit(as_of)))
+    # one row per customer and quarter, so that busy accounts stay small in the join
+    active = rented.groupBy("customer_id", quarter.alias("quarter_start")).agg(F.min("rental_start_date").alias("first"))
+    cohorts = active.groupBy("customer_id").agg(month_start(F.min("first")).alias("cohort_month"))
+    later = active.join(cohorts, "customer_id").groupBy("cohort_month", "quarter_start").agg(_count().alias("active"))
+    next_quarter, last = F.add_months(F.trunc("cohort_month", "quarter"), 3), date_lit(_quarter_start(as_of))
+    grid = cohorts.groupBy("cohort_month").agg(_count().alias("cohort_customers")).where(next_quarter <= last).select(
+        "cohort_month", "cohort_customers", F.explode(F.sequence(next_quarter, last, F.expr("INTERVAL 3 MONTHS"))).alias("quarter_start")
+    )
+    customers = F.coalesce("active", F.lit(0)).cast(T.LongType())
+    return grid.join(later, ["cohort_month", "quarter_start"], "left").select(
+        "cohort_month", "quarter_start", "cohort_customers", customers.alias("active_customers"),
+        percent(customers, F.col("cohort_customers")).alias("retention_percent"),
+    )

@@ -279,3 +279,19 @@ def vehicle_idle_days(t: FleetTables, as_of=DEFAULT_AS_OF) -> DataFrame:
     return fleet.join(rented, "vehicle_id", "left").select(
         "vehicle_id", fleet_days.alias("fleet_days"), rented_days.alias("rented_days"), (fleet_days - rented_days).alias("idle_days")
     )
+
+
+# --- profit by model --------------------------------------------------------------
+
+def vehicle_model_profitability(t: FleetTables, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Trailing-year rental revenue less service cost per vehicle type, make and model, idle vehicles included."""
+    revenue = vehicle_rental_stats_12mo(t, as_of).select("vehicle_id", "total_revenue_12mo")
+    cost = vehicle_maintenance_stats_12mo(t, as_of).select("vehicle_id", "cost_12mo")
+    fleet = t.vehicles.select("vehicle_id", "vehicle_type", "make", "model").join(revenue, "vehicle_id").join(cost, "vehicle_id")
+    models = fleet.groupBy("vehicle_type", "make", "model").agg(
+        F.count(F.lit(1)).alias("vehicles"),
+        F.sum("total_revenue_12mo").cast(SUM_TYPE).alias("revenue_12mo"),
+        F.sum("cost_12mo").cast(SUM_TYPE).alias("maintenance_cost_12mo"),
+    ).withColumn("profit_12mo", (F.col("revenue_12mo") - F.col("maintenance_cost_12mo")).cast(SUM_TYPE))
+    per_vehicle = ratio(F.col("profit_12mo"), F.col("vehicles").cast(T.DecimalType(10, 0)), 2)
+    return models.withColumn("profit_per_vehicle", per_vehicle)
