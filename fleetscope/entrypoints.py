@@ -441,3 +441,7 @@ def vehicle_model_profitability(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     return Q.customer_cohort_retention(_t(spark, root))
+
+
+def site_equipment_reorder(spark: SparkSession, root: str) -> DataFrame:
+    return Q.site_equipment_reorder(_t(spark, root))

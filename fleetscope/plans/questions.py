@@ -675,3 +675,26 @@ def customer_cohort_retention(t: FleetTables, as_of=DEFAULT_AS_OF) -> DataFrame:
         "cohort_month", "quarter_start", "cohort_customers", customers.alias("active_customers"),
         percent(customers, F.col("cohort_customers")).alias("retention_percent"),
     )
+
+
+def site_equipment_reorder(t: FleetTables, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per site and catalogue item: units in stock, units hired there in the trailing year, and units to reorder."""
+    item = ["equipment_type", "equipment_name"]
+    catalogue = t.equipment_inventory.where(F.col("equipment_type").isNotNull() & F.col("equipment_name").isNotNull())
+    usable = F.col("is_active") & (F.col("quantity_available") > 0)
+    stock = catalogue.select(
+        "location_id", *item, F.when(usable, F.col("quantity_available")).otherwise(0).cast(T.LongType()).alias("stock"),
+        F.lit(0).cast(T.LongType()).alias("hired"),
+    )
+    rentals = completed_rentals(t).where(F.col("rental_start_date") >= ts_lit(trailing_year_start(as_of))).select(
+        "rental_id", F.col("pickup_location_id").alias("location_id")
+    )
+    lines = distinct_records(t.rental_equipment, ["rental_id", "equipment_id", "quantity"])
+    hires = lines.join(rentals, "rental_id").groupBy("location_id", "equipment_id").agg(
+        F.sum(F.coalesce("quantity", F.lit(1))).cast(T.LongType()).alias("hired")
+    ).join(catalogue.select("equipment_id", *item), "equipment_id")
+    both = stock.unionByName(hires.select("location_id", *item, F.lit(0).cast(T.LongType()).alias("stock"), "hired"))
+    units = both.groupBy("location_id", *item).agg(F.sum("stock").alias("stock_units"), F.sum("hired").alias("hired_units"))
+    return units.join(t.locations.select("location_id"), "location_id", "left_semi").withColumn(
+        "reorder_units", F.greatest(F.col("hired_units") - F.col("stock_units"), F.lit(0))
+    )
