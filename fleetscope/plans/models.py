@@ -159,7 +159,7 @@ def area_under_roc(scored: DataFrame, split: str = "test") -> float:
 
 RISK_NUMERIC = [
     "repairs_365d", "services_365d", "service_cost_365d", "days_since_service", "vehicle_age", "mileage",
-    "miles_to_service", "harsh_per_100", "speeding_per_100", "speed_faults", "mean_engine_temp", "mean_speed",
+    "harsh_per_100", "speeding_per_100", "speed_faults", "mean_engine_temp", "mean_speed",
 ]
 RISK_CATEGORIES = ["vehicle_type", "fuel_type"]
 
@@ -175,6 +175,7 @@ def _service_history(services: DataFrame, cutoffs: DataFrame, horizon_days: int)
         F.count_if(last_year).alias("services_365d"),
         F.sum(F.when(last_year, F.col("parts_cost") + F.col("labor_cost"))).cast("double").alias("service_cost_365d"),
         F.max(F.when(before, F.col("service_date"))).alias("_last_service"),
+        F.max(F.when(before, F.col("mileage_at_service"))).alias("mileage"),
         F.max((ahead & (F.col("maintenance_type") == "Repair")).cast("int")).cast("double").alias("label"),
     )
 
@@ -183,7 +184,8 @@ def repair_risk_features(t: FleetTables, as_of=DEFAULT_AS_OF, horizon_days: int
     """Vehicle snapshots at monthly cutoffs (labelled) and at ``as_of`` (to score).
 
     Training cutoffs are month starts whose horizon has fully passed by
-    ``as_of``; telemetry rates are per-vehicle aggregates of all readings.
+    ``as_of`` and on which the vehicle was owned.  Features use only services
+    and readings up to their cutoff.
     """
     as_of = as_datetime(as_of)
     first_cut = shift_months(dt.datetime(as_of.year, as_of.month, 1), -(history_months + 3))
@@ -193,27 +195,36 @@ def repair_risk_features(t: FleetTables, as_of=DEFAULT_AS_OF, horizon_days: int
         cut_dates.append(d.date())
         d = shift_months(d, 1)
     cut_dates.append(as_of.date())
-    vehicles = t.vehicles.select("vehicle_id", "vehicle_type", "fuel_type", "year", "mileage", "next_maintenance_due_mileage")
-    cutoffs = vehicles.select("vehicle_id", F.explode(F.array(*[F.lit(c) for c in cut_dates])).alias("cutoff"))
+    vehicles = t.vehicles.select("vehicle_id", "vehicle_type", "fuel_type", "year")
+    scoring = F.col("cutoff") == F.lit(as_of.date())
+    cutoffs = t.vehicles.select(
+        "vehicle_id", "acquisition_date", F.explode(F.array(*[F.lit(c) for c in cut_dates])).alias("cutoff")
+    ).where(scoring | (F.col("acquisition_date") <= F.col("cutoff"))).drop("acquisition_date")
     services = distinct_records(
         t.maintenance_events.where(F.col("vehicle_id").isNotNull()),
-        ["maintenance_id", "vehicle_id", "maintenance_type", "service_date", "parts_cost", "labor_cost"],
+        ["maintenance_id", "vehicle_id", "maintenance_type", "service_date", "mileage_at_service", "parts_cost", "labor_cost"],
     )
     hist = cutoffs.join(_service_history(services, cutoffs, horizon_days), ["vehicle_id", "cutoff"], "left")
     tele = distinct_records(
         t.vehicle_telemetry,
-        ["telemetry_id", "vehicle_id", "harsh_braking_event", "harsh_acceleration_event", "speeding_event",
+        ["telemetry_id", "vehicle_id", "timestamp", "harsh_braking_event", "harsh_acceleration_event", "speeding_event",
          "speed_mph", "engine_temperature_f"],
-    ).groupBy("vehicle_id").agg(
+    ).groupBy("vehicle_id", F.col("timestamp").cast("date").alias("day")).agg(
         F.count(F.lit(1)).alias("_n"),
         F.count_if(F.col("harsh_braking_event") | F.col("harsh_acceleration_event")).alias("_harsh"),
         F.count_if(F.col("speeding_event")).alias("_speeding"),
         F.count_if(F.col("speed_mph") >= 200).alias("speed_faults"),
-        F.avg("engine_temperature_f").alias("mean_engine_temp"),
-        F.avg(F.when(F.col("speed_mph") < 200, F.col("speed_mph"))).alias("mean_speed"),
+        F.sum("engine_temperature_f").alias("_temp"), F.count("engine_temperature_f").alias("_temps"),
+        F.sum(F.when(F.col("speed_mph") < 200, F.col("speed_mph"))).alias("_speed"),
+        F.count_if(F.col("speed_mph") < 200).alias("_speeds"),
     )
-    f = hist.join(vehicles, "vehicle_id").join(tele, "vehicle_id", "left")
-    scoring = F.col("cutoff") == F.lit(as_of.date())
+    # days are few per vehicle, so each cutoff adds up those before it
+    tele = tele.join(cutoffs, "vehicle_id").where("day < cutoff").groupBy("vehicle_id", "cutoff").agg(
+        *[F.sum(c).alias(c) for c in ("_n", "_harsh", "_speeding", "speed_faults")],
+        F.try_divide(F.sum("_temp"), F.sum("_temps")).alias("mean_engine_temp"),
+        F.try_divide(F.sum("_speed"), F.sum("_speeds")).alias("mean_speed"),
+    )
+    f = hist.join(vehicles, "vehicle_id").join(tele, ["vehicle_id", "cutoff"], "left")
     return f.select(
         "vehicle_id", "cutoff",
         F.when(scoring, "score").when(hash_bucket("vehicle_id", "split", 100) < 80, "train").otherwise("test").alias("split"),
@@ -222,9 +233,8 @@ def repair_risk_features(t: FleetTables, as_of=DEFAULT_AS_OF, horizon_days: int
         F.coalesce(F.col("services_365d").cast("double"), F.lit(0.0)).alias("services_365d"),
         F.coalesce("service_cost_365d", F.lit(0.0)).alias("service_cost_365d"),
         F.coalesce(F.datediff("cutoff", "_last_service").cast("double"), F.lit(3650.0)).alias("days_since_service"),
-        F.coalesce(F.lit(float(as_of.year)) - F.col("year").cast("double"), F.lit(0.0)).alias("vehicle_age"),
+        F.coalesce((F.year("cutoff") - F.col("year")).cast("double"), F.lit(0.0)).alias("vehicle_age"),
         F.coalesce(F.col("mileage").cast("double"), F.lit(0.0)).alias("mileage"),
-        F.coalesce((F.col("next_maintenance_due_mileage") - F.col("mileage")).cast("double"), F.lit(0.0)).alias("miles_to_service"),
         F.coalesce(F.try_divide(F.col("_harsh") * 100.0, F.col("_n").cast("double")), F.lit(0.0)).alias("harsh_per_100"),
         F.coalesce(F.try_divide(F.col("_speeding") * 100.0, F.col("_n").cast("double")), F.lit(0.0)).alias("speeding_per_100"),
         F.coalesce(F.col("speed_faults").cast("double"), F.lit(0.0)).alias("speed_faults"),
