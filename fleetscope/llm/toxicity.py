@@ -12,11 +12,13 @@ weights are calibrated on documents that neither dictionary has seen.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,11 +34,12 @@ WORD = re.compile(rb"[a-z\x80-\xff]+")
 # window of a few letters is stored as it is, and its length says nothing.
 OPENING, CLOSING = bytes(range(1, 9)), bytes(range(14, 31))
 LONGEST_WINDOW = 64
-GRAM = 5
+GRAM = 5  # bytes of the shortest part of a word that can tell
+REPEATED = 3
 GAINS = 9  # gains are counted as 0 (none) to 8 (8 bytes or more)
-# Settings for windows of a few dozen bytes: small tables, no header fields.
+# Settings for windows of a few dozen bytes: tables just large enough for every place in a dictionary, no header fields.
 SETTINGS = dict(
-    window_log=13, chain_log=8, hash_log=8, search_log=4, min_match=4, target_length=32, strategy=zstd.STRATEGY_GREEDY,
+    window_log=13, chain_log=12, hash_log=12, search_log=4, min_match=4, target_length=32, strategy=zstd.STRATEGY_GREEDY,
     write_checksum=False, write_content_size=False, write_dict_id=False, format=zstd.FORMAT_ZSTD1_MAGICLESS,
 )
 CACHED_WORDS = 400_000
@@ -106,44 +109,79 @@ def _features(texts: list[str | None], gains: _Gains) -> np.ndarray:
     return np.column_stack([rows[:, 1:], rows[:, 0]])
 
 
-def _grams(word: bytes) -> set[bytes]:
-    padded = b" " + word
-    return {padded[i : i + GRAM] for i in range(max(1, len(padded) - GRAM + 1))}
+def _holders(texts: list[dict[bytes, int]], length: int, wanted: Callable[[bytes], bool]) -> tuple[Counter, Counter]:
+    """How many texts hold each wanted part of that length at all, and how many REPEATED times; words without one are dropped."""
+    once, often = Counter(), Counter()
+    for k, words in enumerate(texts):
+        own, kept = Counter(), {}
+        for word, n in words.items():
+            if parts := [part for part in _parts(word, length) if wanted(part)]:
+                kept[word] = n
+                for part in parts:
+                    own[part] += n
+        texts[k] = kept
+        once.update(own.keys())
+        often.update(part for part, n in own.items() if n >= REPEATED)
+    return once, often
 
 
-def _telling_passages(toxic: list[str], ordinary: list[str]) -> list[bytes]:
-    """The parts of words that occur often, and after many different words, in toxic texts, and hardly in ordinary ones."""
+def _parts(word: bytes, length: int) -> set[bytes]:
+    return {word[i : i + length] for i in range(len(word) - length + 1)}
+
+
+def _telling_parts(toxic: list[str], ordinary: list[str]) -> dict[bytes, float]:
+    """Parts of words, up to whole ones, that set toxic texts apart, with the strength of the evidence for each.
+
+    A part that ordinary texts hold now and then still tells when toxic ones
+    repeat it, so texts are counted that hold it once and that hold it
+    REPEATED times.  Copies of one text repeat the words before a part too:
+    it counts no more often than different words precede it.
+    """
     after: dict[bytes, set[bytes]] = defaultdict(set)
-    seen, usual = Counter(), Counter()
-    for text in toxic:
-        words = _words(text)
-        grams = [_grams(w) for w in words]
-        seen.update(set().union(*grams))
-        for before, own in zip([b"", *words], grams):
-            for gram in own:
-                after[gram].add(before)
-    for text in ordinary:
-        usual.update(set().union(*map(_grams, set(_words(text)))))
-    least = max(4, 0.01 * len(toxic))
-    telling = {
-        g for g, n in seen.items()
-        if min(n, len(after[g])) >= least and n / len(toxic) > 10 * (usual[g] + 0.3) / max(len(ordinary), 1)
-    }
-    passages = []
+    held = []
     for text in toxic:
-        for word in set(_words(text)):
-            padded, covered = b" " + word, set()
-            for i in range(max(1, len(padded) - GRAM + 1)):
-                if padded[i : i + GRAM] in telling:
-                    covered.update(range(i, min(i + GRAM, len(padded))))
-            start = None
-            for i in range(len(padded) + 1):
-                if i in covered and start is None:
-                    start = i
-                elif i not in covered and start is not None:
-                    passages.append(padded[start:i])
-                    start = None
-    return passages
+        words = [b" " + w for w in _words(text)]
+        for before, word in zip([b"", *words], words):
+            after[word].add(before)
+        held.append(Counter(words))
+    usual = [Counter(b" " + w for w in _words(text)) for text in ordinary]
+    least, share = max(4, 0.01 * len(toxic)), len(toxic) / max(len(toxic) + len(ordinary), 1)
+    telling: dict[bytes, float] = {}
+    length, common, chance = GRAM, None, None
+    while common is None or common:
+        # a longer part can only be common if the shorter ones in it are
+        shorter = common
+        seen = _holders(held, length, lambda part: shorter is None or (part[:-1] in shorter and part[1:] in shorter))
+        common = {part for part, n in seen[0].items() if n >= least}
+        preceding: dict[bytes, set[bytes]] = defaultdict(set)
+        for word in set().union(*held):
+            for part in _parts(word, length) & common:
+                preceding[part] |= after[word]
+        common = {part for part in common if len(preceding[part]) >= least}
+        # evidence that one of so many parts reaches by chance does not count
+        chance = chance or math.log(max(2, len(common)))
+        for times, toxic_holders, usual_holders in zip((1, REPEATED), seen, _holders(usual, length, common.__contains__)):
+            for part in common:
+                n, k = min(toxic_holders[part], len(preceding[part]) / times), usual_holders[part]
+                if n >= least and n / len(toxic) > 10 * (k + 0.3) / max(len(ordinary), 1):
+                    evidence = n * math.log(n / (n + k) / share) + (k * math.log(k / (n + k) / (1 - share)) if k else 0)
+                    if evidence > chance:
+                        telling[part] = max(telling.get(part, 0), evidence)
+        length += 1
+    return telling
+
+
+def _passages(texts: list[str], telling: dict[bytes, float]) -> Iterator[tuple[bytes, bytes]]:
+    """Each word of each text, and its most telling part with the two bytes after it; an empty part where none tells."""
+    lengths = sorted(set(map(len, telling)))
+
+    @lru_cache(maxsize=CACHED_WORDS)
+    def passage(word: bytes) -> bytes:
+        spans = ((i, i + n) for n in lengths for i in range(len(word) - n + 1) if word[i : i + n] in telling)
+        start, end = max(spans, key=lambda span: (telling[word[slice(*span)]], span[1] - span[0]), default=(0, -2))
+        return word[start : end + 2]
+
+    return ((word, passage(word)) for text in texts for word in dict.fromkeys(b" " + w for w in _words(text)))
 
 
 def _dictionary(passages: list[bytes], size: int) -> bytes:
@@ -172,8 +210,10 @@ def fit_toxicity(
     """
     sample = labelled_sample(docs, labels, label, usable, negatives, positives, max_chars)
     toxic, ordinary = (sample.text[sample.label == k].tolist() for k in (1, 0))
-    passages = _telling_passages(toxic[::2], ordinary[::2])
-    usual = [b" " + w for text in ordinary[::2] for w in set(_words(text))][:150_000]
+    telling = _telling_parts(toxic[::2], ordinary[::2])
+    passages = [passage for _, passage in _passages(toxic[::2], telling) if passage]
+    # what tells must not be in both dictionaries, even if ordinary texts hold it now and then
+    usual = list(islice((word for word, passage in _passages(ordinary[::2], telling) if not passage), 150_000))
     model_dictionaries = (_dictionary(usual, 4096), _dictionary(passages, 2048))
     calibration = toxic[1::2] + ordinary[1::2]
     y = np.r_[np.ones(len(toxic[1::2])), np.zeros(len(ordinary[1::2]))]

@@ -123,3 +123,17 @@ def test_classifiers_hold_on_unseen_documents(labelled, odd_documents, no_docume
         assert len(odd) == odd_documents.count() and all(0 <= r.score <= 1 for r in odd)
         assert score(no_documents, model).collect() == []
         assert all(0 <= r.score <= 1 for r in score(odd_documents, fit(no_documents, labels)).collect())
+
+
+def test_toxic_stems_that_ordinary_texts_hold_too(spark):
+    own, rows = random.Random(11), []
+    for i in range(900):  # made-up wording: toxic texts repeat a stem with changing endings, the others hold it once
+        words = prose(i, own.randrange(50, 110)).split()
+        for _ in range(own.randrange(4, 8) if i % 6 == 0 else 1):
+            words.insert(own.randrange(len(words)), "grumblo" + own.choice(["ta", "rin", "s", "keld", "mo", "vash"]))
+        rows.append((i, " ".join(words), int(i % 6 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    seen = F.col("doc_id") % 5 > 0
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, docs.drop("text"), usable=seen)).join(docs, "doc_id").where(~seen)
+    found = {r.toxic: r.share for r in scored.groupBy("toxic").agg(F.avg("predicted").alias("share")).collect()}
+    assert found[1] > 0.9 and found[0] < 0.05
