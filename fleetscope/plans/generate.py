@@ -22,7 +22,8 @@ from fleetscope.schemas import CUSTOMERS, EQUIPMENT_INVENTORY, LOCATIONS, MAINTE
 
 HISTORY_DAYS = 730
 AHEAD_DAYS = 45
-TRIPS = 110  # enough for the busiest timeline over history and reservations
+TIMELINE_HOURS = 24 * (HISTORY_DAYS + AHEAD_DAYS)
+SHORTEST_REST, SHORTEST_TRIP = 6, 4  # hours
 SERVICE_MILES = 4_000
 CUSTOMERS_PER_VEHICLE = 3
 GIVEN_NAMES = ["Ada", "Bruno", "Chidi", "Dalia", "Emre", "Freya", "Goran", "Hana", "Imani", "Jonas", "Keiko", "Luz"]
@@ -127,18 +128,44 @@ def synthetic_equipment(sites: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     ), EQUIPMENT_INVENTORY, as_of)
 
 
+def _rest(*of) -> Column:
+    """Hours that a vehicle stands before a trip: mostly short rests, a few long ones."""
+    return F.floor(SHORTEST_REST + 220 * F.pow(share("rest", *of), 2))
+
+
+def _hours(*of) -> Column:
+    """Planned hours of a trip."""
+    return F.floor(SHORTEST_TRIP + 92 * F.pow(share("hours", *of), 3))
+
+
+def _late(*of) -> Column:
+    """Hours by which a trip ends after its plan."""
+    return F.when(share("late", *of) < 0.12, 1 + F.floor(share("delay", *of) * 20)).otherwise(0)
+
+
+def _trips_made() -> Column:
+    """How many trips a vehicle makes until its timeline is full."""
+    most = TIMELINE_HOURS // (SHORTEST_REST + SHORTEST_TRIP) + 1
+    so_far = lambda hours, trips: F.struct(hours.cast("long").alias("hours"), trips.cast("int").alias("trips"))
+
+    def travel(done: Column, trip: Column) -> Column:
+        of = ("vehicle_id", trip)
+        return F.when(done["hours"] < TIMELINE_HOURS, so_far(done["hours"] + _rest(*of) + _hours(*of) + _late(*of), trip)).otherwise(done)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(most)), so_far(F.lit(0), F.lit(0)), travel, lambda done: done["trips"])
+
+
 def timelines(vehicles: DataFrame, sites: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Trips of every vehicle in order, with hours since the start of the history, odometer and site at both ends."""
     ring = Window.partitionBy("state").orderBy(F.xxhash64("location_id"))
     partners = sites.select(
         F.col("location_id").alias("current_location_id"), F.coalesce(F.lead("location_id").over(ring), "location_id").alias("partner")
     )
-    trips = vehicles.join(partners, "current_location_id").withColumn("trip", F.explode(F.sequence(F.lit(1), F.lit(TRIPS))))
+    trips = vehicles.join(partners, "current_location_id").withColumn("trip", F.explode(F.sequence(F.lit(1), _trips_made())))
     of = ("vehicle_id", "trip")
-    rest = 6 + 220 * F.pow(share("rest", *of), 2)  # mostly short rests, a few long ones
-    hours = F.floor(4 + 92 * F.pow(share("hours", *of), 3))
+    hours = _hours(*of)
     trips = trips.withColumns({
-        "rest": F.floor(rest), "hours": hours, "late": F.when(share("late", *of) < 0.12, 1 + F.floor(share("delay", *of) * 20)).otherwise(0),
+        "rest": _rest(*of), "hours": hours, "late": _late(*of),
         "miles": F.floor(8 + hours * (2 + 9 * share("pace", *of))), "one_way": (share("way", *of) < 0.3).cast("int"),
     })
     so_far = Window.partitionBy("vehicle_id").orderBy("trip").rowsBetween(Window.unboundedPreceding, 0)
@@ -146,7 +173,7 @@ def timelines(vehicles: DataFrame, sites: DataFrame, as_of=DEFAULT_AS_OF) -> Dat
     place = lambda moves: F.when(moves % 2 == 0, F.col("current_location_id")).otherwise(F.col("partner"))
     return trips.withColumns({"end": ended, "odometer": F.col("mileage") + driven, "moves": moved}).withColumns({
         "start": F.col("end") - F.col("hours") - F.col("late"), "from": place(F.col("moves") - F.col("one_way")), "to": place(F.col("moves")),
-    }).where(F.col("start") < 24 * (HISTORY_DAYS + AHEAD_DAYS))
+    }).where(F.col("start") < TIMELINE_HOURS)
 
 
 def synthetic_rentals(trips: DataFrame, customers: int, as_of=DEFAULT_AS_OF) -> DataFrame:

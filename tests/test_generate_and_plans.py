@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fleetscope import entrypoints as E
+from fleetscope.functions.expressions import DEFAULT_AS_OF, ts_lit
 from fleetscope.plans import checks as K
 from fleetscope.plans import generate as G
 from fleetscope.plans.publish import LoadedTables
@@ -27,6 +28,11 @@ def test_generated_tables_pass_checks_and_repeat(spark, tiny, tmp_path):
     t = LoadedTables(spark, out)
     assert t.rentals.where("(rental_status = 'Completed') <> (actual_return_date is not null)").count() == 0
     assert t.rentals.where("(late_fees > 0) <> coalesce(actual_return_date > planned_return_date, false)").count() == 0
+    # timelines reach the snapshot and run on into the reservations
+    status = {r.rental_status: r["count"] for r in t.rentals.groupBy("rental_status").count().collect()}
+    vehicles = t.vehicles.count()
+    assert 0 < status.get("Active", 0) <= vehicles and status.get("Reserved", 0) > vehicles
+    assert t.maintenance_events.where(F.col("service_date") > F.date_sub(ts_lit(DEFAULT_AS_OF).cast("date"), 30)).count() > 0
     # the odometer and the site run on from trip to trip
     order = Window.partitionBy("vehicle_id").orderBy("rental_start_date")
     trips = t.rentals.withColumn("left_at", F.lag("end_mileage").over(order)).withColumn("left", F.lag("dropoff_location_id").over(order))
