@@ -51,8 +51,7 @@ def line_features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
             line.count(b"!") * per, 1.0 - len(set(words)) / max(k, 1), sum(map(operator.eq, words, words[1:])) / max(k, 1),
             np.log1p(n) / 8.0, n * per / max(k, 1), float(line in before),
         )
-        if n <= 1000:
-            before.add(line)
+        before.add(line)
     return rows, np.array([len(line) + 1.0 for line in lines])
 
 

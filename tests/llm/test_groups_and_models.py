@@ -137,3 +137,10 @@ def test_toxic_stems_that_ordinary_texts_hold_too(spark):
     scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, docs.drop("text"), usable=seen)).join(docs, "doc_id").where(~seen)
     found = {r.toxic: r.share for r in scored.groupBy("toxic").agg(F.avg("predicted").alias("share")).collect()}
     assert found[1] > 0.9 and found[0] < 0.05
+
+
+def test_long_lines_count_as_repeated():
+    paragraph = prose(3, 400)
+    assert len(paragraph) > 1000
+    features, _ = quality.line_features("\n".join([paragraph, "between", paragraph]))
+    assert features[:, -1].tolist() == [0, 0, 1]
