@@ -38,8 +38,9 @@ def pack(lengths: list[int], capacity: int, linear: float = 1.0, quadratic: floa
     Returns the pieces (document, start, length, sequence, offset) and the cost
     of each sequence.  A document longer than ``capacity`` fills whole
     sequences first.  The rest of each, in descending length, goes to the
-    cheapest sequence with enough room; where none has it, the document is
-    cut and fills the roomiest ones.  Ties go to the earlier document and
+    cheapest sequence with enough room; where none of the 64 cheapest has it,
+    the document is cut and fills the roomiest of these, even if a costlier
+    sequence had room for all of it: taking that room cuts more documents later.  Ties go to the earlier document and
     sequence.  All sequences end exactly full.
     """
     rooms = capacities(sum(lengths), capacity)
