@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.llm import fingerprints, lattice, near_duplicates, nearest, packing, pieces, quality, token_files, toxicity, warc
+from fleetscope.llm import fingerprints, lattice, near_duplicates, nearest, packing, pieces, quality, token_files, toxicity, warc, whitening
 from fleetscope.llm.common import fold, scratch_path, table
 from fleetscope.llm.tokens import tokenizer_path
 
@@ -78,3 +78,10 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_path(spark, "token-files")
     token_files.write_token_files(table(spark, folder, "documents"), path, tokenizer_path("word_bpe_49k.json"), end_id=2)
     return token_files.token_index(token_files.read_token_files(spark, path))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings on their eight largest principal components, scaled to unit variance; null and non-finite ones are left out."""
+    vectors = table(spark, folder, "embeddings").where(whitening.usable("embedding"))
+    vectors = vectors.select("vec_id", whitening.whole_numbers("embedding", scale=1024, offset=100_000).alias("x"))
+    return whitening.whiten(vectors, components=8).withColumn("deviation", F.col("deviation").try_cast("long"))
