@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.llm import fingerprints, lattice, near_duplicates, nearest, packing, pieces, quality, token_files, toxicity, warc, whitening
+from fleetscope.llm import fingerprints, lattice, near_duplicates, nearest, packing, personal_data, pieces, quality
+from fleetscope.llm import token_files, toxicity, warc, whitening
 from fleetscope.llm.common import fold, scratch_path, table
 from fleetscope.llm.tokens import tokenizer_path
 
@@ -85,3 +86,17 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     vectors = table(spark, folder, "embeddings").where(whitening.usable("embedding"))
     vectors = vectors.select("vec_id", whitening.whole_numbers("embedding", scale=1024, offset=100_000).alias("x"))
     return whitening.whiten(vectors, components=8).withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: how much the fixed patterns find, a digest of it, and all spans with those the model adds."""
+    docs = table(spark, folder, "documents")
+    found = personal_data.personal_data(docs, personal_data.fit_tagger(docs))
+    kinds = F.array(*[F.lit(kind) for kind in personal_data.KINDS])
+    ordered = lambda spans: F.array_sort(F.transform(spans, lambda s: F.struct(F.array_position(kinds, s["kind"]).alias("place"), s["start"], s["end"], s["kind"])))
+    written = lambda spans: F.array_join(F.transform(ordered(spans), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("plain", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *[count(kind) for kind in personal_data.KINDS], F.sha2(written(F.col("plain")), 256).alias("base_sha256"),
+        written(F.concat("plain", "added")).alias("spans"), F.size("added").cast("long").alias("n_added"),
+    )
