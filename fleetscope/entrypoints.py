@@ -28,6 +28,7 @@ from fleetscope.plans import vehicles as V
 from fleetscope.session import work_dir
 from fleetscope.sources.tables import read_delivered
 from fleetscope.sources import loads as LD
+from fleetscope.sources.store import replace_table, stored_table
 from fleetscope.sources.tables import FleetTables
 from fleetscope.streaming import telemetry as ST
 
@@ -329,13 +330,13 @@ def telemetry_hourly_driving_stream(spark: SparkSession, root: str) -> DataFrame
 
 # Loads: each writes its table and its validation report under the session's work folder, and returns the table.
 def _reported(spark: SparkSession, root: str, name: str, result: LD.LoadResult) -> DataFrame:
-    LD.write_table(result.report, _job_dir(spark, root, f"reports/{name}"))
+    replace_table(result.report, _job_dir(spark, root, f"reports/{name}"))
     return result.table
 
 
 def load_report(spark: SparkSession, root: str, name: str) -> DataFrame:
     """What the latest load of a table found: check, column, violations."""
-    return spark.read.parquet(_job_dir(spark, root, f"reports/{name}"))
+    return stored_table(spark, _job_dir(spark, root, f"reports/{name}"), "check string, column string, violations long")
 
 
 def _load_reference(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -376,8 +377,10 @@ def load_rental_equipment(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_maintenance_events(spark: SparkSession, root: str) -> DataFrame:
-    return LD.load_maintenance_events(spark, _t(spark, root).maintenance_events, _job_dir(spark, root, "loaded/maintenance_events"),
-                                      _job_dir(spark, root, "quarantine/maintenance_events")).table
+    return _reported(spark, root, "maintenance_events", LD.load_maintenance_events(
+        spark, _t(spark, root).maintenance_events, _job_dir(spark, root, "loaded/maintenance_events"),
+        _job_dir(spark, root, "quarantine/maintenance_events"),
+    ))
 
 
 def publish_semantic_layer(spark: SparkSession, root: str) -> DataFrame:

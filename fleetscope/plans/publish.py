@@ -22,7 +22,8 @@ from fleetscope.plans import semantic as S
 from fleetscope.plans import vehicles as V
 from fleetscope.schemas import TABLES
 from fleetscope.sources import loads
-from fleetscope.sources.tables import FleetTables
+from fleetscope.sources.store import stored_table
+from fleetscope.sources.tables import FleetTables, read_delivered
 from fleetscope.streaming import telemetry as ST
 
 LAYERS = ("raw", "analytics", "semantics")
@@ -33,7 +34,7 @@ def load_all(spark: SparkSession, raw_root: str, out: str, as_of=DEFAULT_AS_OF)
     src = FleetTables(spark, raw_root)
     parents = {}
     for name in ("locations", "vehicles", "customers", "equipment_inventory"):
-        res = loads.load_reference_table(spark, src.table(name), name, f"{out}/{name}", as_of, parents)
+        res = loads.load_reference_table(spark, read_delivered(spark, raw_root, name), name, f"{out}/{name}", as_of, parents)
         parents[name] = res.table
     loads.load_rentals(spark, src.rentals, f"{out}/rentals", f"{out}/_quarantine/rentals", as_of)
     loads.load_rental_equipment(spark, src.rental_equipment, f"{out}/rental_equipment", as_of)
@@ -44,10 +45,12 @@ def load_all(spark: SparkSession, raw_root: str, out: str, as_of=DEFAULT_AS_OF)
 
 
 class LoadedTables(FleetTables):
-    """Loaded tables stored as Parquet folders under one root."""
+    """Loaded tables, each stored under its name in one root."""
 
     def _read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLES[name].schema).parquet(f"{self.root}/{name}")
+        if name == "vehicle_telemetry":  # fed by a stream
+            return ST.stored_readings(self.spark, f"{self.root}/{name}")
+        return stored_table(self.spark, f"{self.root}/{name}", TABLES[name].schema)
 
 
 def publish_semantic_layer(spark: SparkSession, raw_root: str, warehouse: str, as_of=DEFAULT_AS_OF) -> DataFrame:
