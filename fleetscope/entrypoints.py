@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetscope.functions.expressions import DEFAULT_AS_OF
 
+from fleetscope.plans import bookings as BK
 from fleetscope.plans import checks as K
 from fleetscope.plans import customers as C
 from fleetscope.plans import generate as GN
@@ -24,11 +25,15 @@ from fleetscope.plans import questions as Q
 from fleetscope.plans import rentals as R
 from fleetscope.plans import semantic as S
 from fleetscope.plans import telemetry as TM
+from fleetscope.plans import transfers as TR
 from fleetscope.plans import vehicles as V
+from fleetscope.schemas import TABLES
 from fleetscope.session import work_dir
 from fleetscope.sources.tables import read_delivered
+from fleetscope.sources import batches as BA
+from fleetscope.sources import history as HI
 from fleetscope.sources import loads as LD
-from fleetscope.sources.store import replace_table, stored_table
+from fleetscope.sources.store import Store, replace_table, stored_table
 from fleetscope.sources.tables import FleetTables
 from fleetscope.streaming import telemetry as ST
 
@@ -448,3 +453,32 @@ def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
 
 def site_equipment_reorder(spark: SparkSession, root: str) -> DataFrame:
     return Q.site_equipment_reorder(_t(spark, root))
+
+
+def append_daily_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Append all delivered services, equipment lines and readings to their stored tables; one report per table and day."""
+    t = _t(spark, root)
+    names = ("maintenance_events", "rental_equipment", "vehicle_telemetry")
+    stores = {name: Store(spark, _job_dir(spark, root, f"appended/{name}")) for name in names}
+    parents = {name: t.table(name) for name in ("vehicles", "rentals", "equipment_inventory")}
+    return BA.append_daily_batches(stores, TABLES, {name: t.table(name) for name in names}, parents)
+
+
+def rental_version_history(spark: SparkSession, root: str) -> DataFrame:
+    return HI.add_versions(Store(spark, _job_dir(spark, root, "history/rentals")), _t(spark, root).rentals)
+
+
+def double_booked_rentals(spark: SparkSession, root: str) -> DataFrame:
+    return BK.double_booked_rentals(_t(spark, root))
+
+
+def site_availability_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return BK.site_availability_forecast(_t(spark, root))
+
+
+def fleet_transfer_plan(spark: SparkSession, root: str) -> DataFrame:
+    return TR.fleet_transfer_plan(_t(spark, root))
+
+
+def telemetry_rental_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    return TM.telemetry_rental_mismatch(_t(spark, root))

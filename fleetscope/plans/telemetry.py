@@ -131,3 +131,28 @@ def generate_trip_telemetry(t: FleetTables, as_of=DEFAULT_AS_OF) -> DataFrame:
         "idle_time_minutes": F.when(driving, 0).otherwise(F.floor(30 * chance("idle"))), "fuel_consumption_rate": 9 + F.col("speed") / 8,
     }
     return rows.select(*[values.get(c.name, F.col(c.name)).cast(c.dtype).alias(c.name) for c in VEHICLE_TELEMETRY.columns])
+
+
+def telemetry_rental_mismatch(t: FleetTables) -> DataFrame:
+    """Readings that speak against their rental, over both feeds of devices.
+
+    ``wrong_vehicle``: a reading from another vehicle than the rented one.
+    ``before_pickup``: a rental whose earliest reading comes before its start;
+    the row shows that reading.  Both feeds are first reduced to one row per
+    rental and vehicle, which tells which rentals are affected; only readings
+    of those are then looked up.
+    """
+    feed = lambda rows, key, source: rows.where("rental_id is not null").select(
+        F.lit(source).alias("source"), F.col(key).alias("reading_id"), "rental_id", F.col("vehicle_id").alias("reading_vehicle_id"), F.col("timestamp").alias("reading_time")
+    )
+    readings = feed(t.vehicle_telemetry, "telemetry_id", "vehicle_telemetry").unionByName(feed(t.tracker_readings, "reading_id", "tracker_readings"))
+    rentals = current_rentals(t.rentals.select("rental_id", "vehicle_id", "rental_start_date", "updated_date")).select(
+        "rental_id", F.col("vehicle_id").alias("rental_vehicle_id"), F.col("rental_start_date").alias("pickup_time")
+    )
+    seen = readings.groupBy("rental_id", "reading_vehicle_id").agg(F.min(F.struct("reading_time", "source", "reading_id")).alias("first")).join(rentals, "rental_id")
+    columns = ["source", "reading_id", "rental_id", "reading_vehicle_id", "rental_vehicle_id", "reading_time", "pickup_time"]
+    others = seen.where("reading_vehicle_id <> rental_vehicle_id").drop("first")
+    wrong = readings.join(others, ["rental_id", "reading_vehicle_id"]).select(F.lit("wrong_vehicle").alias("problem"), *columns).distinct()
+    earliest = seen.groupBy("rental_id", "rental_vehicle_id", "pickup_time").agg(F.min(F.struct("first", "reading_vehicle_id")).alias("e"))
+    early = earliest.select("rental_id", "rental_vehicle_id", "pickup_time", "e.first.*", "e.reading_vehicle_id").where("reading_time < pickup_time")
+    return wrong.unionByName(early.select(F.lit("before_pickup").alias("problem"), *columns))

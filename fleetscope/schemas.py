@@ -292,6 +292,22 @@ RENTAL_EQUIPMENT = Table(
     key=("rental_id", "equipment_id"),
 )
 
+# Readings of the add-on trackers, a feed beside the tables that are loaded.
+TRACKER_READINGS = Table(
+    "tracker_readings",
+    (
+        col("reading_id", S),
+        col("vehicle_id", S, 20),
+        col("rental_id", S, 20),
+        col("timestamp", TS),
+        col("latitude", dec(10, 8)),
+        col("longitude", dec(11, 8)),
+        col("battery_percent", I),
+        col("created_date", TS),
+    ),
+    key=("reading_id",),
+)
+
 # Tables in load order: parents before children.
 TABLES: dict[str, Table] = {
     t.name: t

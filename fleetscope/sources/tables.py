@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetscope.schemas import TABLES
+from fleetscope.schemas import TABLES, TRACKER_READINGS
 
 
 def table_path(root: str, name: str) -> str:
@@ -72,5 +72,9 @@ class FleetTables:
     def vehicle_telemetry(self) -> DataFrame:
         return self._read("vehicle_telemetry")
 
+    @cached_property
+    def tracker_readings(self) -> DataFrame:
+        return self.spark.read.schema(TRACKER_READINGS.schema).parquet(table_path(self.root, "tracker_readings"))
+
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)

@@ -10,7 +10,7 @@ import duckdb
 
 TABLE_NAMES = (
     "locations", "vehicles", "customers", "equipment_inventory", "rentals",
-    "rental_equipment", "maintenance_events", "vehicle_telemetry",
+    "rental_equipment", "maintenance_events", "vehicle_telemetry", "tracker_readings",
 )
 
 
