@@ -33,9 +33,11 @@ from fleetscope.sources.tables import read_delivered
 from fleetscope.sources import batches as BA
 from fleetscope.sources import history as HI
 from fleetscope.sources import loads as LD
+from fleetscope.sources import revenue as RV
 from fleetscope.sources.store import Store, replace_table, stored_table
 from fleetscope.sources.tables import FleetTables
 from fleetscope.streaming import telemetry as ST
+from fleetscope.streaming import trips as TP
 
 
 def _t(spark: SparkSession, root: str) -> FleetTables:
@@ -309,6 +311,12 @@ def generate_trip_telemetry(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Telemetry (streaming): each runs until the available input is consumed.
+def vehicle_trips_stream(spark: SparkSession, root: str) -> DataFrame:
+    target, progress = _job_dir(spark, root, "streams/trips"), _job_dir(spark, root, "progress/trips")
+    TP.stream_trips(spark, ST.source_glob(root), target, progress)
+    return TP.trips_table(spark, target)
+
+
 def load_vehicle_telemetry(spark: SparkSession, root: str) -> DataFrame:
     target, progress = _job_dir(spark, root, "loaded/vehicle_telemetry"), _job_dir(spark, root, "progress/vehicle_telemetry")
     ST.ingest_readings(spark, ST.source_glob(root), target, progress)
@@ -393,9 +401,8 @@ def publish_semantic_layer(spark: SparkSession, root: str) -> DataFrame:
 
 
 def vehicle_status_snapshot_history(spark: SparkSession, root: str) -> DataFrame:
-    """Snapshots at the snapshot time and the starts of the three months before it."""
-    return PB.vehicle_status_snapshot_history(_t(spark, root), _job_dir(spark, root, "snapshots/vehicle_status"),
-                                              PB.month_ends(DEFAULT_AS_OF, 3))
+    """Take a snapshot of all vehicles at the snapshot time; return it with those of earlier runs."""
+    return PB.take_vehicle_snapshot(_t(spark, root), Store(spark, _job_dir(spark, root, "snapshots/vehicle_status")), DEFAULT_AS_OF)
 
 
 # Flow, approximations, forecasts, models, generators
@@ -482,3 +489,8 @@ def fleet_transfer_plan(spark: SparkSession, root: str) -> DataFrame:
 
 def telemetry_rental_mismatch(spark: SparkSession, root: str) -> DataFrame:
     return TM.telemetry_rental_mismatch(_t(spark, root))
+
+
+def revenue_daily_refresh(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return RV.refresh_revenue(Store(spark, _job_dir(spark, root, "refreshed/revenue")), t.rentals, t.vehicles)

@@ -9,20 +9,19 @@ views keep their history for trend questions.
 
 from __future__ import annotations
 
-import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.functions.expressions import DEFAULT_AS_OF, as_datetime, date_lit
+from fleetscope.functions.expressions import DEFAULT_AS_OF, date_lit
 from fleetscope.plans import customers as C
 from fleetscope.plans import rentals as R
 from fleetscope.plans import semantic as S
 from fleetscope.plans import vehicles as V
 from fleetscope.schemas import TABLES
 from fleetscope.sources import loads
-from fleetscope.sources.store import stored_table
+from fleetscope.sources.store import Store, Write, stored_table
 from fleetscope.sources.tables import FleetTables, read_delivered
 from fleetscope.streaming import telemetry as ST
 
@@ -90,38 +89,30 @@ def publish_semantic_layer(spark: SparkSession, raw_root: str, warehouse: str, a
     return reduce(lambda a, b: a.unionByName(b), counts)
 
 
-def month_ends(as_of, months: int) -> list[dt.datetime]:
-    """``as_of`` and the first instants of the ``months`` previous months."""
-    as_of = as_datetime(as_of)
-    first = dt.datetime(as_of.year, as_of.month, 1)
-    out = [as_of]
-    for i in range(months):
-        year, month = divmod(first.year * 12 + first.month - 1 - i, 12)
-        out.append(dt.datetime(year, month + 1, 1))
-    return out
+SNAPSHOT = (
+    "vehicle_id string, vehicle_status string, current_location_id string, mileage int, utilization_rate_percent decimal(5,1), activity_level string, "
+    "total_rentals_12mo long, total_revenue_12mo decimal(20,2), maintenance_status string, miles_to_next_maintenance int, maintenance_events_12mo long, "
+    "maintenance_cost_12mo decimal(20,2), reliability_rating string, maintenance_cost_category string, snapshot_date date"
+)
 
 
-def vehicle_status_snapshot_history(t: FleetTables, target: str, snapshots: list) -> DataFrame:
-    """Write dated snapshots of vehicle performance and fleet health; return the whole history.
+def take_vehicle_snapshot(t: FleetTables, store: Store, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Add the vehicles' present state to the stored snapshots and return all of them.
 
-    Each snapshot date is its own partition, written with dynamic partition
-    overwrite, so re-taking a snapshot replaces only that date.
+    A snapshot records what the vehicle and fleet-health views show at
+    ``as_of``, the time up to which the tables are loaded.  Earlier ones are
+    kept as they were taken, so that site, status and mileage have a history
+    that the tables themselves do not hold.  Taking a snapshot again replaces
+    only that date.
     """
-    spark = t.spark
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        for when in snapshots:
-            perf = V.vehicle_performance(t, when).select(
-                "vehicle_id", "vehicle_status", "current_location_id", "utilization_rate_percent", "activity_level",
-                "total_rentals_12mo", "total_revenue_12mo",
-            )
-            health = V.fleet_health(t, when).select(
-                "vehicle_id", "maintenance_status", "miles_to_next_maintenance", "maintenance_events_12mo",
-                "maintenance_cost_12mo", "reliability_rating", "maintenance_cost_category",
-            )
-            snap = perf.join(health, "vehicle_id", "left").withColumn("snapshot_date", date_lit(when))
-            snap.write.mode("overwrite").partitionBy("snapshot_date").parquet(target)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    return spark.read.parquet(target)
+    performance = V.vehicle_performance(t, as_of).select(
+        "vehicle_id", "vehicle_status", "current_location_id", "utilization_rate_percent", "activity_level", "total_rentals_12mo", "total_revenue_12mo"
+    )
+    health = V.fleet_health(t, as_of).select(
+        "vehicle_id", "maintenance_status", "miles_to_next_maintenance", "maintenance_events_12mo", "maintenance_cost_12mo", "reliability_rating",
+        "maintenance_cost_category",
+    )
+    present = performance.join(health, "vehicle_id", "left").join(t.vehicles.select("vehicle_id", "mileage"), "vehicle_id").withColumn("snapshot_date", date_lit(as_of))
+    present = present.to(t.spark.createDataFrame([], SNAPSHOT).schema)
+    store.commit([Write("snapshots", present.withColumn("day", F.col("snapshot_date")), "day", "parts")])
+    return store.read("snapshots", SNAPSHOT)
