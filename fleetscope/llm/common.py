@@ -5,12 +5,13 @@ from __future__ import annotations
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,12 +53,51 @@ def _ship_package(application: str) -> None:
     SparkSession.getActiveSession().sparkContext.addPyFile(archive)
 
 
-def map_batches(df: DataFrame, function: Callable, schema: str) -> DataFrame:
+def map_batches(df: DataFrame, function: Callable, schema) -> DataFrame:
     """``df.mapInArrow`` for functions of this package: they take and return Arrow batches, partition by partition."""
     _ship_package(df.sparkSession.sparkContext.applicationId)
     return df.mapInArrow(function, schema)
 
 
+def keep_rows(docs: DataFrame, wanted: Callable[[list[str]], np.ndarray]) -> DataFrame:
+    """Rows of ``docs``, with all their columns, for whose texts ``wanted`` is true; a null text counts as empty.
+
+    Each row is decided by its own text alone, so that missing and repeated
+    ids do no harm and nothing is shuffled.
+    """
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(np.asarray(wanted([t or "" for t in batch.column("text").to_pylist()]), bool)))
+
+    return map_batches(docs, kept, docs.schema)
+
+
+FILTER_BITS = 2**27  # 16 MB
+
+
+def filter_places(column: str) -> Column:
+    """The three bits that stand for a value in a filter."""
+    return F.array(*[F.pmod(F.xxhash64(column, F.lit(seed)), F.lit(FILTER_BITS)) for seed in range(3)])
+
+
+def bloom_filter(ids: DataFrame, column: str) -> np.ndarray:
+    """A filter of fixed size, as 64-bit words, that knows all ids and takes few others for them.
+
+    It is right for up to some 10 million ids; with more it lets more others pass.
+    """
+    bits = ids.select(F.explode(filter_places(column)).alias("bit"))
+    words = bits.groupBy(F.shiftright("bit", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits")).toPandas()
+    out = np.zeros(FILTER_BITS // 64, np.int64)
+    out[words["word"]] = words["bits"]
+    return out
+
+
+def passes(words: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether all bits of each row of ``places`` are set."""
+    return ((words[places >> 6] >> (places & 63)) & 1).all(1)
+
+
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, label: str, usable: Column | None, negatives: int, positives: int, max_chars: int
 ) -> pd.DataFrame:

@@ -24,11 +24,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetscope.llm.common import map_batches, stored, whole_texts
+from fleetscope.llm.common import bloom_filter, filter_places, map_batches, passes, stored, whole_texts
 from fleetscope.llm.components import connected_components
 from fleetscope.llm.shingles import mixed, shingle_set
 
@@ -86,10 +85,12 @@ def likeliest_resemblance(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size
 
 
 def sketch_documents(docs: DataFrame, words: int, bands: int) -> DataFrame:
-    """Per text: row, doc_id, n_shingles, set_key (equal for equal sets), registers (packed) and the hashes of its bands."""
+    """Per text: row, doc_id, n_shingles, set_key (equal for equal sets), registers (packed) and the hashes of its bands.
+
+    ``docs`` has row (a number of its own for each text), doc_id and text.
+    """
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = TaskContext.get().partitionId() << 40
         numbers = np.arange(bands, dtype=np.uint64) << np.uint64(48)
         for batch in batches:
             for i in range(0, batch.num_rows, 200):
@@ -112,12 +113,11 @@ def sketch_documents(docs: DataFrame, words: int, bands: int) -> DataFrame:
                 sizes, set_keys, packs, lists = map(list, zip(*rows))
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(np.arange(row, row + len(rows))), part.column("doc_id"), pa.array(sizes, pa.int64()),
+                        part.column("row"), part.column("doc_id"), pa.array(sizes, pa.int64()),
                         pa.array(set_keys, pa.string()), pa.array(packs, pa.binary()), pa.array(lists, pa.list_(pa.int64())),
                     ],
                     ["row", "doc_id", "n_shingles", "set_key", "registers", "bands"],
                 )
-                row += len(rows)
 
     schema = "row long, doc_id long, n_shingles long, set_key string, registers binary, bands array<long>"
     return map_batches(docs, sketched, schema)
@@ -151,14 +151,14 @@ def _compared(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: i
             columns = [batch.column("a"), batch.column("b"), pa.array(commons, pa.int64()), pa.array(keep, pa.bool_())]
             yield pa.RecordBatch.from_arrays(columns, ["a", "b", "common", "linked"])
 
-    side = lambda s: sketches.select(F.col("doc_id").alias(s), F.col("registers").alias(f"r{s}"), F.col("n_shingles").alias(f"n{s}"))
+    side = lambda s: sketches.select(F.col("row").alias(s), F.col("registers").alias(f"r{s}"), F.col("n_shingles").alias(f"n{s}"))
     in_reach = F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent
     probable = map_batches(pairs.join(side("a"), "a").join(side("b"), "b").where(in_reach).select("a", "b", "ra", "rb", "na", "nb"), likely, "a long, b long")
-    full = lambda s: sets.select(F.col("doc_id").alias(s), F.col("shingles").alias(f"s{s}"))
+    full = lambda s: sets.select(F.col("row").alias(s), F.col("shingles").alias(f"s{s}"))
     return map_batches(probable.join(full("a"), "a").join(full("b"), "b").select("a", "b", "sa", "sb"), linked, "a long, b long, common long, linked boolean")
 
 
-def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, small_group: int = 64) -> DataFrame:
+def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group texts that are linked by near-duplicates.
 
     A text's set holds its distinct shingles of ``words`` words (ASCII blanks
@@ -168,61 +168,63 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, small_gr
 
     Per document: doc_id, n_shingles, component_id (the smallest doc_id
     reachable over links, itself included) and kept (whether that is its own).
-    Null texts are empty; rows with the same doc_id are taken for one document
-    when groups are formed; other columns are ignored.
+    Null texts are empty.  Rows that repeat an id are compared each with its
+    own text; rows without id count as documents, but lend a group no id, and
+    are kept where it has none.  Other columns are ignored.  ``docs`` must be
+    read from storage, since it is read twice.
     """
     bands = bands_for(percent / 100)
-    texts = whole_texts(docs)
+    texts = whole_texts(docs).withColumn("row", F.monotonically_increasing_id())  # the same whenever the stored rows are read
     sketches = stored(sketch_documents(texts, words, bands), "sketches")
     equal = sketches.where("set_key is not null").groupBy("set_key").agg(
-        F.min("doc_id").alias("first"), F.count("*").alias("copies")
+        F.min("row").alias("first"), F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
     )
-    firsts = sketches.join(equal.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").where("set_key is not null")
-    firsts = firsts.dropDuplicates(["doc_id"])
+    firsts = sketches.join(equal.select(F.col("first").alias("row")), "row", "left_semi").where("set_key is not null")
 
-    placed = firsts.select("doc_id", F.explode("bands").alias("band"))
+    placed = firsts.select("row", F.explode("bands").alias("band"))
     shared = placed.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     members = stored(placed.join(shared, "band"), "buckets")
     # a text in the middle of a group shares buckets with the most others
-    central = members.groupBy("doc_id").agg(F.sum("size").alias("company"))
-    ranked = members.join(central, "doc_id").groupBy("band").agg(
-        F.max(F.struct("company", (-F.col("doc_id")).alias("id"))).alias("top")
+    central = members.groupBy("row").agg(F.sum("size").alias("company"))
+    ranked = members.join(central, "row").groupBy("band").agg(
+        F.max(F.struct("company", (-F.col("row")).alias("id"))).alias("top")
     )
-    stars = members.join(ranked, "band").select(F.col("doc_id").alias("a"), (-F.col("top.id")).alias("b")).distinct().checkpoint()
+    stars = members.join(ranked, "band").select(F.col("row").alias("a"), (-F.col("top.id")).alias("b")).distinct().checkpoint()
+
+    # a small filter of the candidates goes to the texts, so that no text has to travel to meet them
+    candidates = bloom_filter(central, "row")
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(0, batch.num_rows, 500):
-                part = batch.slice(i, 500)
+            places = batch.column("places").flatten().to_numpy().reshape(-1, 3)
+            found = batch.select(["row", "text"]).filter(pa.array(passes(candidates, places)))
+            for i in range(0, found.num_rows, 500):
+                part = found.slice(i, 500)
                 sets = [shingle_set(t.as_py(), words).tobytes() for t in part.column("text")]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
+                yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(sets, pa.binary())], ["row", "shingles"])
 
-    candidates = texts.join(central.select("doc_id"), "doc_id", "left_semi")
-    sets = stored(map_batches(candidates, packed, "doc_id long, shingles binary"), "shingle-sets")
+    sets = stored(map_batches(texts.select("row", "text", filter_places("row").alias("places")), packed, "row long, shingles binary"), "shingle-sets")
     compared = _compared(stars.where("a <> b"), sketches, sets, percent, bands * ROWS).checkpoint()
     first_groups = connected_components(compared.where("linked"))
 
     # Texts compared with the same one, where they are not yet in one component. Two texts of a bucket always meet here.
     together = (
-        stars.select(F.col("a").alias("doc_id"), F.col("b").alias("centre"))
-        .join(first_groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-        .withColumn("component", F.coalesce("component", "doc_id"))
+        stars.select(F.col("a").alias("row"), F.col("b").alias("centre"))
+        .join(first_groups.withColumnRenamed("id", "row"), "row", "left")
+        .withColumn("component", F.coalesce("component", "row"))
     )
     divided = lambda rows: rows.groupBy("centre").agg(
         F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high")
     ).where("low <> high").select("centre", "size")
     unsettled = together.join(divided(together), "centre").checkpoint()
-    # In large groups, shingles that no other of these texts has bound what a text can share with any other.
-    large = unsettled.where(F.col("size") > small_group).select("doc_id").distinct()
-    hashes = sets.join(large, "doc_id", "left_semi").select("doc_id", F.explode(_words_of_eight("shingles")).alias("shingle"))
-    single = hashes.groupBy("shingle").agg(F.count("*").alias("texts"), F.min("doc_id").alias("doc_id")).where("texts = 1")
-    alone = single.groupBy("doc_id").agg(F.count("*").alias("alone"))
-    with_centre = compared.select(F.col("a").alias("doc_id"), F.col("b").alias("centre"), "common")
+    # shingles that no other of these texts has bound what a text can share with any other
+    alone = _unshared(sets.join(unsettled.select("row").distinct(), "row", "left_semi"))
+    with_centre = compared.select(F.col("a").alias("row"), F.col("b").alias("centre"), "common")
     bounded = (
-        unsettled.join(firsts.select("doc_id", "n_shingles"), "doc_id").join(alone, "doc_id", "left")
-        .join(with_centre, ["doc_id", "centre"], "left")
-        .withColumn("sharable", F.col("n_shingles") - F.when(F.col("size") > small_group, F.coalesce("alone", F.lit(0))).otherwise(0))
-        .withColumn("common", F.when(F.col("doc_id") == F.col("centre"), F.col("n_shingles")).otherwise(F.col("common")))
+        unsettled.join(firsts.select("row", "n_shingles"), "row").join(alone, "row", "left")
+        .join(with_centre, ["row", "centre"], "left")
+        .withColumn("sharable", F.col("n_shingles") - F.coalesce("alone", F.lit(0)))
+        .withColumn("common", F.when(F.col("row") == F.col("centre"), F.col("n_shingles")).otherwise(F.col("common")))
         .where(F.col("sharable") * 100 >= F.col("n_shingles") * percent)
     )
     bounded = bounded.drop("size").join(divided(bounded).select("centre"), "centre").checkpoint()
@@ -234,23 +236,50 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, small_gr
     known = F.col("x.common").isNotNull() & F.col("y.common").isNotNull()
     most = F.least("x.sharable", "y.sharable", F.when(known, inside))
     possible = most * 100 >= (F.col("x.n_shingles") + F.col("y.n_shingles") - most) * percent
-    apart = (F.col("x.centre") == F.col("y.centre")) & (F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.component") != F.col("y.component"))
-    rest = x.join(y, apart & possible).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
+    apart = (F.col("x.centre") == F.col("y.centre")) & (F.col("x.row") < F.col("y.row")) & (F.col("x.component") != F.col("y.component"))
+    rest = x.join(y, apart & possible).select(F.col("x.row").alias("a"), F.col("y.row").alias("b")).distinct()
     more = _compared(rest, sketches, sets, percent, bands * ROWS).where("linked").select("a", "b").checkpoint()
     groups = first_groups if more.isEmpty() else connected_components(
         more.unionByName(first_groups.select(F.col("id").alias("a"), F.col("component").alias("b")))
     )
 
-    # copies take the component of the first text with their set
-    classes = equal.select("set_key", "first", "copies").join(groups.withColumnRenamed("id", "first"), "first", "left").where(
-        "copies > 1 or component is not null"
-    ).select("set_key", F.coalesce("component", "first").alias("component"))
-    result = sketches.select("doc_id", "n_shingles", "set_key").join(classes, "set_key", "left")
-    component = F.coalesce("component", "doc_id")
-    return result.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
+    # copies take the component of the first text with their set, and components the smallest id of a document in them
+    classes = equal.join(groups.withColumnRenamed("id", "first"), "first", "left").where("copies > 1 or component is not null").select(
+        "set_key", "doc_id", F.coalesce("component", "first").alias("component")
+    )
+    smallest = classes.groupBy("component").agg(F.min("doc_id").alias("smallest"))
+    named = classes.join(smallest, "component").select("set_key", "smallest")
+    component = F.coalesce("smallest", "doc_id")
+    return sketches.select("doc_id", "n_shingles", "set_key").join(named, "set_key", "left").select(
+        "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
+    )
 
 
-def _words_of_eight(column: str):
-    """Packed 64-bit hashes as an array of 8-byte pieces."""
-    n = (F.length(column) / 8).cast("int")
-    return F.when(n > 0, F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.substring(F.col(column), i * 8 + 1, F.lit(8)))).otherwise(F.array())
+def _unshared(sets: DataFrame, at_once: int = 2**22) -> DataFrame:
+    """How many shingles of each text no other of these texts has: row and alone, for texts with any.
+
+    The sets are cut by ranges of hash values, so that equal shingles meet and
+    a task holds about ``at_once`` of them.
+    """
+    total = sets.agg(F.coalesce(F.sum(F.length("shingles")), F.lit(0))).first()[0] // 8
+    cuts = (np.arange(1, total // at_once + 1) * (2.0**64 / (total // at_once + 1))).astype(np.uint64)
+
+    def ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for row, packed in zip(batch.column("row").to_pylist(), batch.column("shingles")):
+                hashes = np.frombuffer(packed.as_buffer(), np.uint64)  # in ascending order
+                ends = np.r_[0, np.searchsorted(hashes, cuts), len(hashes)]
+                rows += [(row, part, hashes[a:b].tobytes()) for part, (a, b) in enumerate(zip(ends, ends[1:])) if b > a]
+            columns = list(zip(*rows)) if rows else [[], [], []]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.binary()))], ["row", "part", "shingles"])
+
+    def counted(part: pa.Table) -> pa.Table:
+        packed = part.column("shingles").to_pylist()
+        owner = np.repeat(np.arange(len(packed)), [len(p) // 8 for p in packed])
+        _, first, copies = np.unique(np.frombuffer(b"".join(packed), np.uint64), return_index=True, return_counts=True)
+        own = np.bincount(owner[first[copies == 1]], minlength=len(packed))
+        return pa.table({"row": part.column("row"), "alone": pa.array(own.astype(np.int64))})
+
+    parts = map_batches(sets.select("row", "shingles"), ranges, "row long, part int, shingles binary")
+    return parts.groupBy("part").applyInArrow(counted, "row long, alone long").groupBy("row").agg(F.sum("alone").alias("alone"))

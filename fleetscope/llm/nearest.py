@@ -92,7 +92,8 @@ def nearest_by_product(vectors: DataFrame, is_query: Column, k: int = 5, scale:
 
     Rows whose vector is null or holds a null or non-finite component, and
     rows without id, take no part.  Vectors of unequal length are compared
-    over the components that both have.  Up to ``pivots`` vectors, chosen by a
+    over the components that both have.  A query id that is repeated is asked
+    once; repeated rows of other ids are found as often as they occur.  Up to ``pivots`` vectors, chosen by a
     hash of their id, become pivots; they decide only how the work is dealt.
     """
     x = F.col("embedding")
@@ -148,7 +149,9 @@ def nearest_by_product(vectors: DataFrame, is_query: Column, k: int = 5, scale:
     own = lambda count: F.pmod(F.xxhash64("vec_id"), F.col(count)).cast("int")
     every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
     key = ["query_cell", "query_block", "cell", "block"]
-    left = cells.where("is_query").drop("cell").join(plan, "query_cell").withColumn("query_block", own("query_blocks"))
+    # a repeated query id is asked once, with the smallest of its vectors
+    asked = cells.where("is_query").groupBy("vec_id").agg(F.min(F.struct("vector", "query_cell")).alias("q")).select("vec_id", "q.*")
+    left = asked.join(plan, "query_cell").withColumn("query_block", own("query_blocks"))
     right = cells.drop("query_cell").join(plan, "cell").withColumn("block", own("blocks"))
     named = [F.col(c).alias(c) for c in (*key, "vec_id", "vector")]  # columns of its own for each side of the join
     left = left.withColumn("block", every("blocks")).select(*named)

@@ -30,13 +30,17 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 class TextEncoder:
-    """Encodes whole texts with a ``tokenizers`` file; strings of special tokens count as ordinary text."""
+    """Encodes whole texts with a ``tokenizers`` file, to the ids that the library gives as it comes.
+
+    So the string of a special token, such as ``<|endoftext|>``, becomes that
+    token; the few texts that hold one are encoded without being cut.
+    """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
+        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._ids: dict[str, bytes] = {}
         self._divider, self._divider_id = None, None
         for divider in DIVIDERS:
@@ -69,6 +73,9 @@ class TextEncoder:
         """Ids of each text, 4 bytes each; none for a null or empty text."""
         known, out = self._ids, []
         for text in texts:
+            if text and any(token in text for token in self._special):
+                out += self._plain([text])
+                continue
             pieces = PIECE.findall(text or "")
             new = [p for p in dict.fromkeys(pieces) if p not in known]
             if new:

@@ -74,8 +74,8 @@ def write_archives(pages: DataFrame, path: str, smallest: int = 0) -> None:
     payload is the html in UTF-8, empty where it is null.  Of pages with equal
     payloads of at least ``smallest`` bytes the one with the smallest page_id
     is the response, and the others revisit it.  A null url is written as
-    about:blank.  Page ids are taken to be unique; rows that repeat one give
-    records of the same name.
+    about:blank.  Page ids are taken to be unique; rows that repeat one, or have
+    none, give captures of the same name.
     """
     digests = pages.select(
         F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
@@ -183,15 +183,17 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 def assemble_transactions(records: DataFrame) -> DataFrame:
     """One nested row per capture: the response or revisit, with its request and metadata where they exist.
 
-    Requests and metadata are found by their WARC-Concurrent-To.  Returns
+    Requests and metadata are found by their WARC-Concurrent-To; a capture
+    takes one of each.  Where several captures have the same name, each is a
+    row, and they share their request and metadata.  Returns
     capture (the record id), target_uri, response (the answering record),
     request and metadata (records, null where none is concurrent).
     """
     answers = records.where(F.col("record_type").isin("response", "revisit"))
     beside = {
-        kind: records.where((F.col("record_type") == kind) & F.col("concurrent_to").isNotNull()).select(
-            F.col("concurrent_to").alias("record_id"), F.struct("record_id", "http_head", "payload").alias(kind)
-        )
+        kind: records.where((F.col("record_type") == kind) & F.col("concurrent_to").isNotNull()).groupBy(
+            F.col("concurrent_to").alias("record_id")
+        ).agg(F.first(F.struct("record_id", "http_head", "payload")).alias(kind))
         for kind in ("request", "metadata")
     }
     nested = answers.select(

@@ -37,13 +37,20 @@ def test_near_duplicates_equal_all_pairs(spark, odd_documents, no_documents):
             words[own.randrange(len(words))] = prose(own.randrange(10**6), 1)
         texts[1000 + i] = " ".join(words)
     docs = spark.createDataFrame([(i, t, "x") for i, t in texts.items()], "doc_id long, text string, component string")
-    for words, percent, small in ((3, 85, 64), (5, 80, 2)):
-        rows = nd.near_duplicates(docs, words, percent, small_group=small).collect()
+    for words, percent in ((3, 85), (5, 80)):
+        rows = nd.near_duplicates(docs, words, percent).collect()
         assert {r.doc_id: r.component_id for r in rows} == grouped(texts, words, percent)
         assert all(r.kept == (r.doc_id == r.component_id) and r.n_shingles == len(shingle_set(texts[r.doc_id], words)) for r in rows)
     assert nd.near_duplicates(no_documents).collect() == []
 
 
+def test_near_duplicates_of_repeated_and_missing_ids(spark):
+    a, b, c = (prose(i, 200) for i in (1, 2, 3))
+    docs = spark.createDataFrame([(5, a), (5, b), (8, b + " end"), (None, a), (None, c), (9, c + " end"), (3, None)], "doc_id long, text string")
+    rows = sorted((r.doc_id or -1, r.component_id, r.kept) for r in nd.near_duplicates(docs).collect())
+    assert rows == [(-1, 5, False), (-1, 9, False), (3, 3, True), (5, 5, True), (5, 5, True), (8, 5, False), (9, 9, True)]
+
+
 def test_registers_merge_and_estimate_resemblance():
     h = np.random.default_rng(1).integers(0, 2**63, 3000).astype(np.uint64)
     a, b = nd.registers([h[:2000], h[500:]], 1024)
@@ -75,6 +82,12 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert nearest.nearest_by_product(table.where("false"), F.lit(True)).collect() == []
 
 
+def test_repeated_query_ids_are_asked_once(spark):
+    rows = [(0, [1.0, 1.0])] * 3 + [(i, [float(i), 0.0]) for i in range(1, 5)] + [(4, [4.0, 0.0])]
+    found = nearest.nearest_by_product(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") == 0, k=5)
+    assert sorted((r.query_id, r.rank, r.vec_id) for r in found.collect()) == [(0, 1, 4), (0, 2, 4), (0, 3, 3), (0, 4, 2), (0, 5, 1)]
+
+
 def test_archives_give_back_every_page(spark):
     # made up for the test: pages that quote records, hold line ends, or repeat each other
     html = ["x\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\nabc", None, "", "\r\n\r\n\r\n", "\r\n", "é\x00z" * 9, "é\x00z" * 9, "a" * 200_000]
@@ -91,6 +104,10 @@ def test_archives_give_back_every_page(spark):
         assert (row.response.payload_bytes, row.response.payload_digest) == (len(payload), warc.payload_digest(payload))
         assert original != i or bytes(row.response.payload) == payload
         assert row.request.http_head.startswith("GET ") and row.metadata.payload == f"capture: {i}\r\n".encode()
+    repeated, same = scratch_path(spark, "pages"), [(7, "u", "x"), (7, "u", "y"), (7, "u", "y"), (None, "u", "z"), (None, "u", "w")]
+    warc.write_archives(spark.createDataFrame(same, "page_id long, url string, html string"), repeated)
+    captures = warc.assemble_transactions(warc.read_archives(spark, repeated)).collect()
+    assert len(captures) == len(same) and all(r.request and r.metadata for r in captures)
     empty = scratch_path(spark, "pages")
     warc.write_archives(pages.where("false"), empty)
     assert warc.assemble_transactions(warc.read_archives(spark, empty)).collect() == []

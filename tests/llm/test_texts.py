@@ -30,7 +30,6 @@ def test_encoding_by_pieces_equals_encoding_the_whole_text(name, odd_documents):
 
     texts = ODD + list(texts_of(odd_documents).values())
     whole = Tokenizer.from_file(tokenizer_path(name))
-    whole.encode_special_tokens = True
     expected = [np.array(e.ids, "<u4").tobytes() for e in whole.encode_batch(texts, add_special_tokens=False)]
     assert TextEncoder(read_definition(tokenizer_path(name))).encode(texts) == expected
 
