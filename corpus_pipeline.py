@@ -3,7 +3,9 @@
 Four stages, each on all that the one before it kept: documents of low
 quality go, toxic documents go, one document of each group of near-duplicates
 stays, and the rest is packed.  Every stage is a function of (session, docs,
-data folder); its result is stored as Parquet and read by the next one.
+data folder); its result is stored as Parquet and read by the next one.  Rows
+are decided one by one, by their texts: rows without an id and rows that share
+one are treated like any others.
 """
 
 from __future__ import annotations
@@ -13,34 +15,32 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.llm.common import fold, stored, table
+from fleetscope.llm.common import fold, keep_rows, stored, table
 from fleetscope.llm.near_duplicates import near_duplicates
 from fleetscope.llm.packing import pack_documents, piece_digests
-from fleetscope.llm.quality import fit_quality, score_quality
+from fleetscope.llm.quality import fit_quality
 from fleetscope.llm.tokens import tokenizer_path
-from fleetscope.llm.toxicity import fit_toxicity, score_toxicity
-
-
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Documents whose id is not among the rejected ones, with all their columns."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+from fleetscope.llm.toxicity import fit_toxicity
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier takes for good."""
     model = fit_quality(docs, table(spark, sf_dir, "labels"), usable=fold(3) != 1)
-    return _without(docs, score_quality(docs, model).where("predicted = 0"))
+    return keep_rows(docs, lambda texts: model.scores(texts) >= 0.5)
 
 
 def keep_harmless(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity classifier does not take for toxic."""
     model = fit_toxicity(docs, table(spark, sf_dir, "labels"), usable=fold(4) != 2)
-    return _without(docs, score_toxicity(docs, model).where("predicted = 1"))
+    return keep_rows(docs, lambda texts: model.scores(texts) < 0.3)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group linked by five-word shingle sets that are 80 % alike."""
-    return _without(docs, near_duplicates(docs, words=5, percent=80).where(~F.col("kept")))
+    row = F.monotonically_increasing_id()  # rows are told apart by their place in the stored table, whatever their ids
+    groups = near_duplicates(docs.select(row.alias("doc_id"), "text"), words=5, percent=80)
+    others = groups.where(~F.col("kept")).select(F.col("doc_id").alias("row"))
+    return docs.withColumn("row", row).join(others, "row", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
