@@ -31,13 +31,13 @@ from fleetscope.llm.common import map_batches, stored, whole_texts
 from fleetscope.llm.pieces import SPACE, Vocabulary
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
-LOWER = {k: k + 32 for k in range(65, 91)}
+LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))  # these bytes stand for letters only, in UTF-8 too
 SENT_WORDS = 100_000  # the most frequent words are sent to every worker, all others meet their figures in a join
 
 
 def words_of(text: str | None) -> list[str]:
     """Words between ASCII blanks, A-Z in lower case."""
-    return WORD.findall((text or "").translate(LOWER))
+    return WORD.findall((text or "").encode("utf-8", "surrogatepass").translate(LOWER).decode("utf-8", "surrogatepass"))
 
 
 class Lattice:
