@@ -39,7 +39,8 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """One document of each group linked by five-word shingle sets that are 80 % alike."""
     row = F.monotonically_increasing_id()  # rows are told apart by their place in the stored table, whatever their ids
     groups = near_duplicates(docs.select(row.alias("doc_id"), "text"), words=5, percent=80)
-    others = groups.where(~F.col("kept")).select(F.col("doc_id").alias("row"))
+    # stored, their size is known to the planner, which sends them to the documents while they are few
+    others = stored(groups.where(~F.col("kept")).select(F.col("doc_id").alias("row")), "repeats")
     return docs.withColumn("row", row).join(others, "row", "left_anti").select(docs.columns)
 
 
