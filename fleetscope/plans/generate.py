@@ -5,8 +5,9 @@ for ``scale`` synthetic ones, so that types, models, rates and places keep
 their frequencies.  Every vehicle then lives through its own timeline.  It
 rests and travels in turn, its odometer runs on from trip to trip, one-way
 trips leave it at the partner site where the next one starts, and a service
-follows whenever it has driven another service interval.  Rentals and services
-are read off that timeline.
+follows whenever it has driven another service interval, if it is not put off.
+Rentals and services are read off that timeline, and so is how each vehicle
+and customer stands at the snapshot time.
 
 All chance comes from hashes of ids, so the same input gives the same tables,
 however the work is divided.
@@ -19,13 +20,15 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions.expressions import DEFAULT_AS_OF, ts_lit
 from fleetscope.schemas import CUSTOMERS, EQUIPMENT_INVENTORY, LOCATIONS, MAINTENANCE_EVENTS, RENTALS, VEHICLES, Table
+from fleetscope.sources.tables import table_path
 
 HISTORY_DAYS = 730
 AHEAD_DAYS = 45
 TIMELINE_HOURS = 24 * (HISTORY_DAYS + AHEAD_DAYS)
 SHORTEST_REST, SHORTEST_TRIP = 6, 4  # hours
 SERVICE_MILES = 4_000
-CUSTOMERS_PER_VEHICLE = 3
+SERVICES_PUT_OFF = 0.1  # share of due services that are left out until the next one is due
+CUSTOMERS_PER_VEHICLE = 30  # few of them rent often, most now and then
 GIVEN_NAMES = ["Ada", "Bruno", "Chidi", "Dalia", "Emre", "Freya", "Goran", "Hana", "Imani", "Jonas", "Keiko", "Luz"]
 FAMILY_NAMES = ["Abara", "Brandt", "Castro", "Demir", "Eriksen", "Fontaine", "Greco", "Horvat", "Ibarra", "Jansen", "Kovac", "Lind"]
 # What a site stocks: type, item, price to replace it. A day's hire costs a twelfth of that.
@@ -76,7 +79,7 @@ def synthetic_sites(sites: DataFrame, scale: float, as_of=DEFAULT_AS_OF) -> Data
 
 
 def synthetic_vehicles(vehicles: DataFrame, sites: DataFrame, scale: float, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """On average ``scale`` vehicles for each stored one of a known type, based at a synthetic site of its place."""
+    """On average ``scale`` vehicles for each stored one of a known type, as they enter the fleet at a synthetic site of its place."""
     kept = vehicles.where(F.col("vehicle_type").isin(*VEHICLES.domains["vehicle_type"]))
     places = sites.select(F.regexp_extract("location_id", "^(.*)-", 1).alias("current_location_id")).groupBy("current_location_id").agg(
         F.count("*").alias("places")
@@ -92,21 +95,25 @@ def synthetic_vehicles(vehicles: DataFrame, sites: DataFrame, scale: float, as_o
         "model", "year", F.concat_ws("-", "current_location_id", yard).alias("current_location_id"), miles.alias("mileage"), "fuel_type",
         "cargo_capacity_cubic_feet", "max_load_weight_lbs", "daily_rate", "mileage_rate",
         F.date_sub(ts_lit(as_of).cast("date"), HISTORY_DAYS).alias("acquisition_date"),
-        (miles + SERVICE_MILES).alias("next_maintenance_due_mileage"),
+        ((F.floor(miles / SERVICE_MILES) + 1) * SERVICE_MILES).alias("next_maintenance_due_mileage"),
     ), VEHICLES, as_of)
 
 
-def synthetic_customers(spark: SparkSession, count: int, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """So many customers, numbered from 0."""
-    rows = spark.range(count)
+def synthetic_customers(count: int, rentals: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """So many customers, numbered from 0, with what they rented and paid so far."""
+    begun = rentals.where(F.col("rental_status") != "Reserved").groupBy("customer_id").agg(
+        F.count("*").alias("total_rentals"), F.sum(F.when(F.col("rental_status") == "Completed", F.col("total_amount"))).alias("total_spent")
+    )
+    rows = rentals.sparkSession.range(count).withColumn("customer_id", customer_id(F.col("id"))).join(begun, "customer_id", "left")
     given, family = one_of("given", GIVEN_NAMES, "id"), one_of("family", FAMILY_NAMES, "id")
     return _filled(rows.select(
-        customer_id(F.col("id")).alias("customer_id"), given.alias("first_name"), family.alias("last_name"),
+        "customer_id", given.alias("first_name"), family.alias("last_name"),
         F.concat(F.lower(given), F.lit("."), F.col("id"), F.lit("@example.org")).alias("email"),
         F.date_sub(ts_lit(as_of).cast("date"), (7_000 + share("age", "id") * 18_000).cast("int")).alias("date_of_birth"),
         F.date_sub(ts_lit(as_of).cast("date"), (HISTORY_DAYS + share("since", "id") * 1_500).cast("int")).alias("customer_since"),
         one_of("tier", [*CUSTOMERS.domains["customer_tier"], "Standard", "Standard"], "id").alias("customer_tier"),
         one_of("credit", list(CUSTOMERS.domains["credit_score_range"]), "id").alias("credit_score_range"),
+        F.coalesce("total_rentals", F.lit(0)).alias("total_rentals"), F.coalesce("total_spent", F.lit(0)).alias("total_spent"),
     ), CUSTOMERS, as_of)
 
 
@@ -173,7 +180,32 @@ def timelines(vehicles: DataFrame, sites: DataFrame, as_of=DEFAULT_AS_OF) -> Dat
     place = lambda moves: F.when(moves % 2 == 0, F.col("current_location_id")).otherwise(F.col("partner"))
     return trips.withColumns({"end": ended, "odometer": F.col("mileage") + driven, "moves": moved}).withColumns({
         "start": F.col("end") - F.col("hours") - F.col("late"), "from": place(F.col("moves") - F.col("one_way")), "to": place(F.col("moves")),
-    }).where(F.col("start") < TIMELINE_HOURS)
+    }).where(F.col("start") < TIMELINE_HOURS).select(
+        "vehicle_id", "trip", "start", "hours", "late", "end", "miles", "odometer", "from", "to", "daily_rate", "mileage_rate"
+    )
+
+
+def vehicles_at_snapshot(vehicles: DataFrame, trips: DataFrame, services: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The vehicles as their trips and services left them: odometer, site, status, last and next service.
+
+    A vehicle is rented while a trip lasts, and in the workshop on the day of a service and the next.
+    """
+    now = 24 * HISTORY_DAYS
+    over = F.col("end") <= now
+    travelled = trips.where(F.col("start") <= now).groupBy("vehicle_id").agg(
+        F.max(F.when(over, F.struct("trip", "odometer", "to"))).alias("last"), F.bool_or(~over).alias("away")
+    )
+    serviced = services.groupBy("vehicle_id").agg(
+        F.max("service_date").alias("serviced"), F.max("next_service_due_mileage").alias("due")
+    )
+    in_workshop = F.col("serviced") >= F.date_sub(ts_lit(as_of).cast("date"), 1)
+    return vehicles.join(travelled, "vehicle_id", "left").join(serviced, "vehicle_id", "left").withColumns({
+        "mileage": F.coalesce("last.odometer", "mileage").cast("int"),
+        "current_location_id": F.coalesce("last.to", "current_location_id"),
+        "vehicle_status": F.when(F.col("away"), "Rented").when(in_workshop, "Maintenance").otherwise("Available"),
+        "last_maintenance_date": F.col("serviced"),
+        "next_maintenance_due_mileage": F.coalesce("due", "next_maintenance_due_mileage").cast("int"),
+    }).select(*VEHICLES.names)
 
 
 def synthetic_rentals(trips: DataFrame, customers: int, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -192,7 +224,7 @@ def synthetic_rentals(trips: DataFrame, customers: int, as_of=DEFAULT_AS_OF) ->
     })
     return _filled(rows.select(
         F.concat_ws("/", F.regexp_replace("vehicle_id", "^VEH", "R"), "trip").alias("rental_id"),
-        customer_id(F.floor(F.pow(share("customer", *of), 1.5) * customers)).alias("customer_id"), "vehicle_id",
+        customer_id(F.floor(F.pow(share("customer", *of), 3) * customers)).alias("customer_id"), "vehicle_id",
         F.col("from").alias("pickup_location_id"), F.col("to").alias("dropoff_location_id"), "rental_start_date",
         F.col("planned_return_date").alias("rental_end_date"), "planned_return_date", closed(F.col("back")).alias("actual_return_date"),
         (F.col("odometer") - F.col("miles")).alias("start_mileage"), closed(F.col("odometer")).alias("end_mileage"),
@@ -206,12 +238,13 @@ def synthetic_rentals(trips: DataFrame, customers: int, as_of=DEFAULT_AS_OF) ->
 
 
 def synthetic_services(trips: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """A service after each trip on which a vehicle completed another SERVICE_MILES; every third one is a repair."""
+    """A service after a trip on which a vehicle completed another SERVICE_MILES, unless put off; every third one is a repair."""
     number = F.floor(F.col("odometer") / SERVICE_MILES)
     due = trips.withColumn("number", number).where(
         (F.col("number") > F.floor((F.col("odometer") - F.col("miles")) / SERVICE_MILES)) & (F.col("end") <= 24 * HISTORY_DAYS)
     )
     of = ("vehicle_id", "number")
+    due = due.where(share("put off", *of) >= SERVICES_PUT_OFF)
     repair = F.col("number") % 3 == 0
     due = due.withColumn("labor_hours", F.round(F.when(repair, 2.0).otherwise(0.75) * (1 + share("effort", *of)), 2))
     due = due.withColumns({"labor_cost": F.round(F.col("labor_hours") * 95, 2), "parts_cost": F.round(F.when(repair, 260).otherwise(30) * share("parts", *of), 2)})
@@ -228,18 +261,23 @@ def synthetic_services(trips: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 
 def generate_fleet_tables(spark: SparkSession, sites: DataFrame, vehicles: DataFrame, scale: float, out: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Write six synthetic tables under ``out``, ``scale`` times as large as the given fleet; returns table_name, row_count."""
+    """Write six synthetic tables, ``scale`` times as large as the given fleet; returns table_name, row_count.
+
+    ``out`` becomes a data folder like any other, so every job can run on it.
+    The timelines that the tables are read off are stored there too.
+    """
 
     def write(name: str, df: DataFrame) -> DataFrame:
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
-        return spark.read.parquet(f"{out}/{name}")
+        df.write.mode("overwrite").parquet(table_path(out, name))
+        return spark.read.parquet(table_path(out, name))
 
     tables = {"locations": write("locations", synthetic_sites(sites, scale, as_of))}
-    tables["vehicles"] = write("vehicles", synthetic_vehicles(vehicles, tables["locations"], scale, as_of))
-    customers = max(1, CUSTOMERS_PER_VEHICLE * tables["vehicles"].count())
-    trips = timelines(tables["vehicles"], tables["locations"], as_of)
-    tables["customers"] = write("customers", synthetic_customers(spark, customers, as_of))
-    tables["equipment_inventory"] = write("equipment_inventory", synthetic_equipment(tables["locations"], as_of))
+    entering = synthetic_vehicles(vehicles, tables["locations"], scale, as_of)
+    customers = max(1, CUSTOMERS_PER_VEHICLE * entering.count())
+    trips = write("timelines", timelines(entering, tables["locations"], as_of))
     tables["rentals"] = write("rentals", synthetic_rentals(trips, customers, as_of))
     tables["maintenance_events"] = write("maintenance_events", synthetic_services(trips, as_of))
+    tables["vehicles"] = write("vehicles", vehicles_at_snapshot(entering, trips, tables["maintenance_events"], as_of))
+    tables["customers"] = write("customers", synthetic_customers(customers, tables["rentals"], as_of))
+    tables["equipment_inventory"] = write("equipment_inventory", synthetic_equipment(tables["locations"], as_of))
     return spark.createDataFrame([(n, t.count()) for n, t in tables.items()], "table_name string, row_count long")

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from fleetscope import entrypoints as E
 from fleetscope.functions.expressions import DEFAULT_AS_OF, ts_lit
 from fleetscope.plans import checks as K
+from fleetscope.plans import customers as C
 from fleetscope.plans import generate as G
-from fleetscope.plans.publish import LoadedTables
-from fleetscope.sources.tables import FleetTables
+from fleetscope.plans import vehicles as V
+from fleetscope.sources.tables import FleetTables, table_path
 
 
 def test_generated_tables_pass_checks_and_repeat(spark, tiny, tmp_path):
@@ -25,7 +26,7 @@ def test_generated_tables_pass_checks_and_repeat(spark, tiny, tmp_path):
         assert all(r.orphan_rows == 0 for r in _run_check(spark, out, K.check_foreign_keys))
         assert all(r.violations == 0 for r in _run_check(spark, out, K.check_required_columns))
     assert sizes[2.5]["vehicles"] > 2 * sizes[1.0]["vehicles"] and sizes[2.5]["rentals"] > 2 * sizes[1.0]["rentals"]
-    t = LoadedTables(spark, out)
+    t = FleetTables(spark, out)
     assert t.rentals.where("(rental_status = 'Completed') <> (actual_return_date is not null)").count() == 0
     assert t.rentals.where("(late_fees > 0) <> coalesce(actual_return_date > planned_return_date, false)").count() == 0
     # timelines reach the snapshot and run on into the reservations
@@ -37,10 +38,25 @@ def test_generated_tables_pass_checks_and_repeat(spark, tiny, tmp_path):
     order = Window.partitionBy("vehicle_id").orderBy("rental_start_date")
     trips = t.rentals.withColumn("left_at", F.lag("end_mileage").over(order)).withColumn("left", F.lag("dropoff_location_id").over(order))
     assert trips.where("left_at <> start_mileage or left <> pickup_location_id").count() == 0
+    # vehicles and customers stand where their trips and services left them
+    done = t.rentals.where("rental_status = 'Completed'")
+    last = done.groupBy("vehicle_id").agg(F.max("end_mileage").alias("miles"), F.max_by("dropoff_location_id", "rental_start_date").alias("site"))
+    assert t.vehicles.join(last, "vehicle_id").where("mileage <> miles or current_location_id <> site").count() == 0
+    away = t.rentals.where("rental_status = 'Active'").select("vehicle_id").distinct().withColumn("away", F.lit(True))
+    assert t.vehicles.join(away, "vehicle_id", "left").where("(vehicle_status = 'Rented') <> (away is not null)").count() == 0
+    serviced = t.maintenance_events.groupBy("vehicle_id").agg(F.max("service_date").alias("day"))
+    assert t.vehicles.join(serviced, "vehicle_id", "left").where("not last_maintenance_date <=> day").count() == 0
+    rented = t.rentals.where("rental_status <> 'Reserved'").groupBy("customer_id").agg(F.count("*").alias("rented"))
+    paid = done.groupBy("customer_id").agg(F.sum("total_amount").alias("paid"))
+    people = t.customers.join(rented, "customer_id", "left").join(paid, "customer_id", "left")
+    assert people.where("total_rentals <> coalesce(rented, 0) or total_spent <> coalesce(paid, 0)").count() == 0
+    assert len({r.maintenance_status for r in V.fleet_health(t).collect()}) >= 3
+    assert len({r.rental_frequency_segment for r in C.customer_insights(t).collect()}) >= 3
     # the same rows under a different partition count
     spark.conf.set("spark.sql.shuffle.partitions", "3")
     try:
-        again = G.synthetic_rentals(G.timelines(t.vehicles, t.locations), sizes[2.5]["customers"]).select("rental_id", "total_amount")
+        entering = G.synthetic_vehicles(given.vehicles, t.locations, 2.5)
+        again = G.synthetic_rentals(G.timelines(entering, t.locations), sizes[2.5]["customers"]).select("rental_id", "total_amount")
         assert again.exceptAll(t.rentals.select("rental_id", "total_amount")).count() == 0
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
@@ -51,10 +67,10 @@ def _run_check(spark, out, check):
     from fleetscope.schemas import TABLES
 
     for name in ("rental_equipment", "vehicle_telemetry"):
-        path = f"{out}/{name}"
+        path = table_path(out, name)
         if not os.path.exists(path):
             spark.createDataFrame([], TABLES[name].schema).write.parquet(path)
-    return check(LoadedTables(spark, out)).collect()
+    return check(FleetTables(spark, out)).collect()
 
 
 def _plan(df) -> str:
@@ -69,15 +85,13 @@ def test_no_python_in_query_plans(spark, tiny):
 
 
 def test_trailing_year_service_filter_reaches_the_scan(spark, tiny):
-    from fleetscope.plans import vehicles as V
-
     plan = V.vehicle_maintenance_stats_12mo(FleetTables(spark, tiny))._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(service_date), GreaterThanOrEqual(service_date," in plan
 
 
 def test_numbering_has_no_single_partition_window_over_rentals(spark, tiny):
     plan = _plan(E.sequential_rental_numbers(spark, tiny))
-    # The only unpartitioned window runs over the per-hour bucket counts.
+    # The only unpartitioned window runs over the row counts of the partitions.
     assert plan.count("SinglePartition") <= 1
 
 
