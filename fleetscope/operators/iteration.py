@@ -36,8 +36,8 @@ def stationary_distribution(
     fewer steps than power iteration when the flow has a second eigenvalue
     close to 1.
 
-    In each step the newest basis vector (one row per node of a fixed-size
-    node set) is broadcast to the edges, and node rows and edge
+    In each step the newest basis vector (one row per node) is joined to the
+    edges, by broadcast if Spark finds it small enough, and node rows and edge
     contributions are summed by node in one aggregation; the product is
     written with the basis (columns of one frame keyed by node) under
     ``work``, a folder the cluster shares, which also cuts the lineage; the
@@ -45,7 +45,8 @@ def stationary_distribution(
     the stored rows.  Only the small Hessenberg matrix of inner products
     lives on the driver.  A cycle ends when the residual estimate meets the
     target or stops falling; the residual is then computed from scratch and
-    a new cycle starts from the current solution if needed.
+    a new cycle starts from the current solution if needed.  If the target is
+    still not met after ``max_cycles``, a RuntimeError says so.
     """
     spark = nodes.sparkSession
     n = nodes.count()
@@ -56,12 +57,12 @@ def stationary_distribution(
         """Add ``_w = frame[column] - d * P0^T frame[column]``.
 
         The node rows and the edge contributions ``-d * x[src] * p`` are
-        unioned and summed by node in a single aggregation, so a step costs
-        one broadcast of the vector and one shuffle.
+        unioned and summed by node in a single aggregation, so a step with a
+        small vector costs one broadcast and one shuffle.
         """
         keep = [c for c in frame.columns if c != "node"]
         x = frame.select(F.col("node").alias("src"), F.col(column).alias("_x"))
-        flow = probs.join(F.broadcast(x), "src").select(
+        flow = probs.join(x, "src").select(
             F.col("dst").alias("node"),
             *[F.lit(None).cast("double").alias(c) for c in keep],
             (F.lit(-damping) * F.col("_x") * F.col("p")).alias("_part"),
@@ -120,5 +121,7 @@ def stationary_distribution(
         residual = apply(solution, "y").select("node", "y", (F.lit(1.0) - F.col("_w")).alias("r"))
         state, seen = write(residual, f"state{cycle_no + 1}", {"rr": squares("r")})
     probs.unpersist()
+    if math.sqrt(float(seen["rr"])) > target:
+        raise RuntimeError(f"no stationary distribution within {tol} after {max_cycles} cycles")
     total = state.agg(F.sum("y")).scalar()
     return state.select("node", (F.col("y") / total).alias("score"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetscope.functions.expressions import hour_index
+from fleetscope.session import work_dir
 
 
 def top_k(df: DataFrame, k: int, order: list[Column], rank_name: str = "rank") -> DataFrame:
@@ -22,28 +22,22 @@ def top_k(df: DataFrame, k: int, order: list[Column], rank_name: str = "rank") -
 def dense_numbering(df: DataFrame, order_col: str, tie_col: str, number_name: str) -> DataFrame:
     """Number rows 1..n by (``order_col``, ``tie_col``) ascending, without a single-partition sort.
 
-    Rows are grouped into hour buckets of ``order_col``.  The bucket sizes
-    form a small table (one row per hour that occurs) whose running total
-    gives each bucket's offset; rows are then numbered inside their bucket
-    by a window partitioned by the bucket, so the work spreads over all
-    tasks.  The offsets table is bounded by the number of distinct hours,
-    not by the number of rows, and is broadcast.
+    Rows are dealt to partitions by ranges of both columns, so that even very
+    many rows with one value of ``order_col`` spread over all tasks, and sorted
+    there.  A row's number is its place in its partition plus the rows of the
+    partitions before.  Ranges are found by sampling and may differ when a plan
+    runs again, so the sorted rows are checkpointed before they are counted.
     """
-    keyed = df.withColumn("_bucket", F.coalesce(hour_index(order_col), F.lit(-(2**62))))
-    sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_bucket",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
-    )
-    inner = Window.partitionBy("_bucket").orderBy(F.col(order_col).asc_nulls_first(), F.col(tie_col).asc())
-    return (
-        keyed.join(F.broadcast(offsets), "_bucket")
-        .withColumn(number_name, (F.col("_offset") + F.row_number().over(inner)).cast(T.LongType()))
-        .drop("_bucket", "_offset")
-    )
+    work_dir(df.sparkSession)  # checkpoints need a folder
+    order = [F.col(order_col).asc_nulls_first(), F.col(tie_col).asc()]
+    # the id that Spark gives holds the partition above bit 33 and the place in it below
+    rows = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_id", F.monotonically_increasing_id()).checkpoint()
+    rows = rows.withColumn("_part", F.shiftright("_id", 33))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy("_part").agg(F.count("*").alias("_n")).select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    place = F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)) + 1
+    # one row per partition
+    return rows.join(F.broadcast(offsets), "_part").withColumn(number_name, F.col("_offset") + place).drop("_id", "_part", "_offset")
 
 
 def page(df: DataFrame, order_col: str, n: int, offset: int, position_name: str = "position") -> DataFrame:

@@ -27,8 +27,14 @@ def sequential_rental_numbers(t: FleetTables) -> DataFrame:
 
 
 def rental_page(t: FleetTables, n: int = 100, offset: int = 0) -> DataFrame:
-    """Positions offset+1..offset+n of current rentals in rental_id order, with all their columns."""
-    return page(current_rentals(t.rentals), "rental_id", n, offset).select("position", *RENTALS.names)
+    """Positions offset+1..offset+n of current rentals in rental_id order, with all their columns.
+
+    The page is found on the ids alone; only its rentals are then looked up, by
+    its ``n`` ids.
+    """
+    ids = page(t.rentals.select(F.col("rental_id").alias("_id")).distinct(), "_id", n, offset)
+    shown = t.rentals.join(F.broadcast(ids), F.col("rental_id").eqNullSafe(F.col("_id")))
+    return current_rentals(shown).select("position", *RENTALS.names)
 
 
 def rental_status_as_of(t: FleetTables, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -271,17 +271,20 @@ def seasonal_patterns(t: FleetTables, as_of=DEFAULT_AS_OF) -> DataFrame:
 def summer_vs_winter(t: FleetTables, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Summer Peak against Winter Holiday by vehicle type, as totals and per observed month."""
     month = F.month("rental_start_date")
-    r = completed_rentals(t).withColumn("_summer", month.isin(6, 7, 8)).withColumn("_winter", month.isin(12, 1))
-    r = r.where(F.col("_summer") | F.col("_winter"))
-    summer_months = r.agg(F.count_distinct(F.when(F.col("_summer"), month_start("rental_start_date")))).scalar()
-    winter_months = r.agg(F.count_distinct(F.when(F.col("_winter"), month_start("rental_start_date")))).scalar()
-    g = _with_type(r, t).groupBy("vehicle_type").agg(
-        F.count_if("_summer").alias("summer_rentals"),
-        F.count_if("_winter").alias("winter_rentals"),
-        F.sum(F.when(F.col("_summer"), F.col("total"))).cast(SUM_TYPE).alias("summer_revenue"),
-        F.sum(F.when(F.col("_winter"), F.col("total"))).cast(SUM_TYPE).alias("winter_revenue"),
-    )
-    out = g.withColumn("summer_months", summer_months).withColumn("winter_months", winter_months)
+    r = completed_rentals(t).where(month.isin(6, 7, 8, 12, 1)).withColumn("_month", month_start("rental_start_date"))
+    monthly = _with_type(r, t).groupBy("vehicle_type", "_month").agg(_count().alias("_n"), F.sum("total").alias("_revenue"))
+    summer = F.month("_month").isin(6, 7, 8)
+    g = monthly.groupBy("vehicle_type").agg(
+        F.coalesce(F.sum(F.when(summer, F.col("_n"))), F.lit(0)).alias("summer_rentals"),
+        F.coalesce(F.sum(F.when(~summer, F.col("_n"))), F.lit(0)).alias("winter_rentals"),
+        F.sum(F.when(summer, F.col("_revenue"))).cast(SUM_TYPE).alias("summer_revenue"),
+        F.sum(F.when(~summer, F.col("_revenue"))).cast(SUM_TYPE).alias("winter_revenue"),
+        F.collect_set(F.when(summer, F.col("_month"))).alias("_summer"),
+        F.collect_set(F.when(~summer, F.col("_month"))).alias("_winter"),
+    )
+    # months that any type was rented in; one row per type is left here
+    months = lambda c: F.size(F.array_distinct(F.flatten(F.collect_list(c).over(Window.partitionBy())))).cast(T.LongType())
+    out = g.withColumns({"summer_months": months("_summer"), "winter_months": months("_winter")})
     return out.select(
         "vehicle_type", "summer_rentals", "winter_rentals", "summer_revenue", "winter_revenue",
         "summer_months", "winter_months",

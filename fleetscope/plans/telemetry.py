@@ -69,7 +69,9 @@ def telemetry_fault_readings(t: FleetTables) -> DataFrame:
     """Suspect readings, one row per (reading, fault): impossible speed, odometer going back, after return, late."""
     r = readings(t, ["vehicle_id", "rental_id", "timestamp", "speed_mph", "odometer_reading", "created_date"])
     r = previous_max(r, "vehicle_id", "odometer_reading", ["timestamp", "telemetry_id"])
-    r = lookup(r, _returns(t), "rental_id")
+    # readings outside a rental match nothing; a key of their own keeps them from meeting in one task
+    r = r.withColumn("_key", F.coalesce("rental_id", F.concat(F.lit("no rental "), "telemetry_id")))
+    r = lookup(r, _returns(t).withColumnRenamed("rental_id", "_key"), "_key")
     faults = {
         "speed_fault": F.col("speed_mph") >= 200,
         "odometer_backwards": F.col("odometer_reading") < F.col("_prev_max"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from builders import rental, site, vehicle, write_tables
 from fleetscope import entrypoints as E
 from fleetscope.operators.iteration import stationary_distribution
+from fleetscope.operators.ranking import dense_numbering
 from fleetscope.plans import models as MD
 from fleetscope.plans import questions as Q
 
@@ -33,6 +34,22 @@ def test_stationary_distribution_matches_dense_solve(spark, tmp_path):
         assert abs(got[f"n{i}"] - want[i]) / want[i] < 1e-6
 
 
+def test_stationary_distribution_says_when_it_does_not_converge(spark, tmp_path):
+    nodes = spark.createDataFrame([("a",), ("b",), ("c",)], "node string")
+    edges = spark.createDataFrame([("a", "b", 1.0), ("b", "c", 2.0), ("c", "a", 1.0), ("a", "c", 3.0)], "src string, dst string, w double")
+    with pytest.raises(RuntimeError):
+        stationary_distribution(nodes, edges, str(tmp_path), cycle=1, max_cycles=1)
+
+
+def test_numbering_spreads_rows_that_share_a_start(spark):
+    # a third of the rows has one start, some have none
+    rows = [(f"R{i:05d}", None if i % 50 == 0 else 7 if i % 3 == 0 else i * 7919 % 1000) for i in range(6000)]
+    df = spark.createDataFrame(rows, "id string, start int").repartition(5)
+    got = {r.id: r.number for r in dense_numbering(df, "start", "id", "number").collect()}
+    ordered = sorted(rows, key=lambda r: (r[1] is not None, r[1] or 0, r[0]))
+    assert got == {r[0]: n for n, r in enumerate(ordered, 1)}
+
+
 def test_location_flow_on_real_folder_sums_to_one(spark, tiny):
     rows = E.location_flow_steady_state(spark, tiny).collect()
     assert abs(sum(r.score for r in rows) - 1.0) < 1e-9
