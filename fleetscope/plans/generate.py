@@ -263,7 +263,7 @@ def synthetic_services(trips: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
 def generate_fleet_tables(spark: SparkSession, sites: DataFrame, vehicles: DataFrame, scale: float, out: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Write six synthetic tables, ``scale`` times as large as the given fleet; returns table_name, row_count.
 
-    ``out`` becomes a data folder like any other, so every job can run on it.
+    ``out`` becomes a data folder like any other, for every job that needs only these tables.
     The timelines that the tables are read off are stored there too.
     """
 
