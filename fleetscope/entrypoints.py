@@ -24,6 +24,7 @@ from fleetscope.plans import publish as PB
 from fleetscope.plans import questions as Q
 from fleetscope.plans import rentals as R
 from fleetscope.plans import semantic as S
+from fleetscope.plans import service_history as SH
 from fleetscope.plans import telemetry as TM
 from fleetscope.plans import transfers as TR
 from fleetscope.plans import vehicles as V
@@ -494,3 +495,15 @@ def telemetry_rental_mismatch(spark: SparkSession, root: str) -> DataFrame:
 def revenue_daily_refresh(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return RV.refresh_revenue(Store(spark, _job_dir(spark, root, "refreshed/revenue")), t.rentals, t.vehicles)
+
+
+def booking_pace(spark: SparkSession, root: str) -> DataFrame:
+    return BK.booking_pace(_t(spark, root))
+
+
+def repair_cost_recovery(spark: SparkSession, root: str) -> DataFrame:
+    return SH.repair_cost_recovery(_t(spark, root))
+
+
+def vehicle_history_month_ends(spark: SparkSession, root: str) -> DataFrame:
+    return SH.vehicle_history_month_ends(_t(spark, root))

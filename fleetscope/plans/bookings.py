@@ -1,4 +1,4 @@
-"""Bookings against vehicles: rentals that claim a vehicle at the same time, and vehicles to expect at each site."""
+"""Bookings against vehicles: rentals that claim a vehicle at the same time, vehicles to expect at each site, and the pace of bookings."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetscope.functions.expressions import DEFAULT_AS_OF, as_datetime, date_lit
+from fleetscope.functions.expressions import DEFAULT_AS_OF, as_datetime, count_ratio, date_lit, ts_lit
 from fleetscope.operators.versions import current_rentals
 from fleetscope.sources.tables import FleetTables
 
@@ -94,3 +94,43 @@ def site_availability_forecast(t: FleetTables, as_of=DEFAULT_AS_OF, days: int =
         "location_id", "vehicle_type", "date", number("departures").alias("departures"), number("arrivals").alias("arrivals"),
         (F.col("on_hand") + F.sum(number("arrivals") - number("departures")).over(so_far)).alias("expected_vehicles"),
     )
+
+
+def booking_pace(t: FleetTables, as_of=DEFAULT_AS_OF, weeks: int = 4) -> DataFrame:
+    """Rentals booked for each coming week and vehicle type, beside those booked at the same point last year.
+
+    Last year's weeks lie 364 days earlier, on the same weekdays.  The share
+    of them that was completed in the end scales this year's bookings to the
+    rentals to expect.  A rental counts as booked at a time if it existed and
+    the newest version known then was not cancelled.
+    """
+    now = as_datetime(as_of)
+    year_ago = now - dt.timedelta(days=364)
+    version = F.struct("updated_date", _status("Cancelled").alias("cancelled"))
+    known_at = lambda time: F.max(F.when(F.col("updated_date") <= ts_lit(time), version))
+    rentals = t.rentals.groupBy("rental_id").agg(
+        F.max(F.struct("updated_date", "vehicle_id", "rental_start_date", "created_date", _status("Completed").alias("completed"))).alias("current"),
+        known_at(now).alias("now"), known_at(year_ago).alias("year_ago"),
+    )
+    booked = lambda time, known: (F.col("current.created_date") <= ts_lit(time)) & ~F.coalesce(F.col(known).cancelled, F.lit(False))
+    # weeks begin at the time of day of the snapshot
+    time_of_day = F.expr(f"make_dt_interval(0, {now.hour}, {now.minute}, {now.second + now.microsecond / 1e6:.6f})")
+    day = F.date_diff(F.to_date(F.col("current.rental_start_date") - time_of_day), date_lit(now))
+    no = F.lit(False)
+    this_year = F.struct(day.alias("day"), booked(now, "now").alias("booked_now"), no.alias("booked_last_year"), no.alias("completed_last_year"))
+    last_year = F.struct((day + 364).alias("day"), no.alias("booked_now"), booked(year_ago, "year_ago").alias("booked_last_year"),
+                         F.col("current.completed").alias("completed_last_year"))
+    types = t.vehicles.select("vehicle_id", "vehicle_type").where("vehicle_type is not null")
+    counts = ["booked_now", "booked_last_year", "completed_last_year"]
+    week_start = lambda days: F.date_add(date_lit(now), days).alias("week_start")
+    held = (
+        rentals.select("current.vehicle_id", F.inline(F.array(this_year, last_year)))
+        .where(F.col("day").between(0, 7 * weeks - 1)).join(types, "vehicle_id")
+        .groupBy(week_start((F.floor(F.col("day") / 7) * 7).cast("int")), "vehicle_type").agg(*[F.count_if(c).alias(c) for c in counts])
+    )
+    calendar = types.select("vehicle_type").distinct().select(
+        F.explode(F.sequence(F.lit(0), F.lit(7 * (weeks - 1)), F.lit(7))).alias("days"), "vehicle_type"
+    ).select(week_start(F.col("days")), "vehicle_type")
+    return calendar.join(held, ["week_start", "vehicle_type"], "left").na.fill(0, counts).withColumn(
+        "expected_rentals", count_ratio(F.col("booked_now") * F.col("completed_last_year"), "booked_last_year", 1)
+    )
