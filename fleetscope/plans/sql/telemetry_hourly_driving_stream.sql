@@ -9,6 +9,6 @@ SELECT vehicle_id, date_trunc('hour', timestamp) AS window_start,
        count(*) FILTER (WHERE NOT late AND speeding_event) AS speeding,
        avg(speed_mph) FILTER (WHERE NOT late AND speed_mph < 200) AS avg_speed,
        max(speed_mph) FILTER (WHERE NOT late AND speed_mph < 200) AS max_speed,
-       sum(idle_time_minutes) FILTER (WHERE NOT late) AS idle_minutes,
+       coalesce(sum(idle_time_minutes) FILTER (WHERE NOT late), 0) AS idle_minutes,
        count(*) FILTER (WHERE late) AS late_readings
 FROM t GROUP BY 1, 2

@@ -120,3 +120,36 @@ def test_readings_weeks_out_of_order_are_kept(spark, tmp_path):
     _write_batch(spark, src, late, "part2.parquet")
     ST.ingest_readings(spark, src + "/*", target, progress)
     assert sorted(r.telemetry_id for r in ST.stored_readings(spark, target).collect()) == ["T1", "T2"]
+
+
+def test_hours_become_final_once_and_late_counts_grow(spark, tmp_path):
+    src, target, progress = str(tmp_path / "incoming"), str(tmp_path / "table"), str(tmp_path / "progress")
+    os.makedirs(src)
+    at = lambda hour, minute=0: dt.datetime(2024, 1, 1, hour, minute)
+    batches = [
+        [reading("T1", "V1", "2024-01-01 10:05", idle_time_minutes=3), reading("T2", "V1", "2024-01-01 12:10")],
+        [reading("T3", "V1", "2024-01-01 10:50", created_date=at(12, 50)), reading("T4", "V1", "2024-01-01 13:00")],  # exactly two hours past the end
+        [reading("T5", "V1", "2024-01-01 13:01")],  # closes the hour of ten
+        [reading("T6", "V1", "2024-01-01 10:20", created_date=at(20)), reading("T1", "V1", "2024-01-01 10:05", idle_time_minutes=3)],
+        [reading("T7", "V1", "2024-01-01 10:40", created_date=at(21))],
+    ]
+    final = []
+    for i, rows in enumerate(batches):
+        _write_batch(spark, src, rows, f"part{i}.parquet")
+        ST.stream_hourly_driving(spark, src + "/*", target, progress)
+        final.append({(r.window_start.hour, r.readings, r.idle_minutes) for r in ST.final_hours(spark, target).collect()})
+    assert final == [set(), set(), {(10, 2, 3)}, {(10, 2, 3), (12, 1, 0), (13, 2, 0)}, {(10, 2, 3), (12, 1, 0), (13, 2, 0)}]
+    assert ST.Store(spark, target).read("final", ST.HOURLY_PARTIAL_SCHEMA).count() == 3
+    table = {r.window_start.hour: (r.readings, r.late_readings) for r in ST.hourly_driving_table(spark, target).collect()}
+    assert table == {10: (2, 2), 12: (1, 0), 13: (2, 0)}
+
+
+def test_positions_are_merged_now_and_then(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ST, "MERGE_EVERY", 2)
+    src, target, progress = str(tmp_path / "incoming"), str(tmp_path / "table"), str(tmp_path / "progress")
+    os.makedirs(src)
+    for i, minute in enumerate((30, 10, 40)):  # the second is older than the first
+        _write_batch(spark, src, [reading(f"T{i}", "V1", f"2024-01-01 10:{minute}"), reading(f"U{i}", f"W{i}", "2024-01-01 10:00")], f"part{i}.parquet")
+        ST.stream_positions(spark, src + "/*", target, progress)
+    assert ST.Store(spark, target).read("positions", ST.POSITION_SCHEMA).count() == 3 + 2
+    assert {r.vehicle_id: r.telemetry_id for r in ST.positions_table(spark, target).collect()} == {"V1": "T2", "W0": "U0", "W1": "U1", "W2": "U2"}
