@@ -1,10 +1,12 @@
 """Exact top-k search by inner product, as a Voronoi join.
 
-Queries and data are grouped by their nearest pivots.  From a summary of each
-group, its size and the largest distance to its pivot, follow bounds on the
-inner products between any query of one group and any vector of another.  A
-group of queries is joined only with those groups of data that can hold one
-of its best k; every such pair is solved locally, in blocks of bounded size.
+Queries and data are grouped by their nearest pivots.  Every query is first
+solved within its own group; its k-th best score there is a bound that any
+better vector has to beat.  A summary of each other group, the largest distance
+to its pivot, tells the highest score that a query can find in it.  Queries are
+copied only to the groups that can beat their bound, while the data, which are
+many more, stay in theirs; every group is solved locally, in blocks of bounded
+size.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetscope.llm.common import map_batches
+from fleetscope.llm.common import map_batches, stored
 
 QUERIES_PER_BLOCK = 4_096
 VECTORS_PER_BLOCK = 20_000
@@ -66,20 +68,11 @@ def best(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, data: np.n
     return table.groupby("query_id").head(k)
 
 
-def _needed(centres: np.ndarray, queries: pd.DataFrame, data: pd.DataFrame, k: int) -> dict[int, list[int]]:
-    """For each query cell the data cells that may hold one of its k best, from sizes and radii alone."""
-    norms, needed = np.linalg.norm(centres, axis=1), {}
-    cells, sizes, radii = (data[c].to_numpy() for c in ("cell", "size", "radius"))
-    for cell, radius in zip(queries["cell"], queries["radius"]):
-        middle = centres[cells] @ centres[cell]
-        spread = radius * norms[cells] + norms[cell] * radii + radius * radii
-        spread = spread * (1 + 1e-9) + 1e-6
-        order = np.argsort(-(middle - spread))
-        # one vector more than k, since a query does not count itself
-        enough = np.searchsorted(np.cumsum(sizes[order]), k + 1)
-        bound = (middle - spread)[order[enough]] if enough < len(order) else -np.inf
-        needed[int(cell)] = [int(c) for c in cells[middle + spread >= bound]]
-    return needed
+def promising(queries: np.ndarray, bounds: np.ndarray, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """Whether each group (column) can hold a vector whose product with a query (row) reaches the query's bound."""
+    lengths = np.linalg.norm(queries, axis=1)[:, None]
+    rounding = lengths * (np.linalg.norm(centres, axis=1) + radii) * 1e-9 + 1e-6
+    return ~(queries @ centres.T + lengths * radii + rounding < bounds[:, None])
 
 
 def nearest_by_product(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256, pivots: int = 64) -> DataFrame:
@@ -93,8 +86,9 @@ def nearest_by_product(vectors: DataFrame, is_query: Column, k: int = 5, scale:
     Rows whose vector is null or holds a null or non-finite component, and
     rows without id, take no part.  Vectors of unequal length are compared
     over the components that both have.  A query id that is repeated is asked
-    once; repeated rows of other ids are found as often as they occur.  Up to ``pivots`` vectors, chosen by a
-    hash of their id, become pivots; they decide only how the work is dealt.
+    once; repeated rows of other ids are found as often as they occur.  Up to
+    ``pivots`` vectors, chosen by a hash of their id, become pivots; they decide
+    only how the work is dealt.
     """
     x = F.col("embedding")
     sound = F.col("vec_id").isNotNull() & x.isNotNull() & F.forall(
@@ -107,9 +101,6 @@ def nearest_by_product(vectors: DataFrame, is_query: Column, k: int = 5, scale:
     width = usable.agg(F.max(F.size("embedding"))).first()[0] or 1
     scaled = lambda rows: [np.floor(np.asarray(v, np.float64) * scale).astype("<f4").tobytes() for v in rows]
     centres = np.unique(matrix(scaled([r[0] for r in chosen]), width), axis=0) if chosen else np.zeros((1, width))
-    # queries are dealt to fewer cells, so that few copies of the data are made
-    total = usable.where("is_query").count()
-    query_centres = min(len(centres), max(1, total // QUERIES_PER_BLOCK))
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,45 +108,18 @@ def nearest_by_product(vectors: DataFrame, is_query: Column, k: int = 5, scale:
             m = matrix(packed, width) if packed else np.zeros((0, width))
             squares = (m**2).sum(1)[:, None] + (centres**2).sum(1) - 2 * m @ centres.T
             cell = squares.argmin(1)
-            query_cell = squares[:, :query_centres].argmin(1)
-            distance = lambda c: np.linalg.norm(m - centres[c], axis=1)
+            distance = np.linalg.norm(m - centres[cell], axis=1)
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("vec_id"), batch.column("is_query"), pa.array(packed, pa.binary()), pa.array(cell.astype(np.int32)),
-                    pa.array(distance(cell)), pa.array(query_cell.astype(np.int32)), pa.array(distance(query_cell)),
-                ],
-                ["vec_id", "is_query", "vector", "cell", "distance", "query_cell", "query_distance"],
+                [batch.column("vec_id"), batch.column("is_query"), pa.array(packed, pa.binary()), pa.array(cell.astype(np.int32)), pa.array(distance)],
+                ["vec_id", "is_query", "vector", "cell", "distance"],
             )
 
-    cells = map_batches(
-        usable, placed,
-        "vec_id long, is_query boolean, vector binary, cell int, distance double, query_cell int, query_distance double",
-    )
-    summary = lambda rows, cell, distance: rows.groupBy(F.col(cell).alias("cell")).agg(
-        F.count("*").alias("size"), F.max(distance).alias("radius")
-    ).toPandas()  # one row per pivot
-    data, queries = summary(cells, "cell", "distance"), summary(cells.where("is_query"), "query_cell", "query_distance")
-    needed = _needed(centres, queries, data, k)
-
-    # cells are cut into blocks by a hash of the id, so that neither a hot vector nor a large cell fills one task
+    cells = stored(map_batches(usable, placed, "vec_id long, is_query boolean, vector binary, cell int, distance double"), "vector-cells")
+    summary = cells.groupBy("cell").agg(F.count("*").alias("size"), F.max("distance").alias("radius")).toPandas()  # one row per pivot
+    # cells are cut into blocks by a hash of the id, so that a large cell does not fill one task
     partitions = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    per_block = int(min(VECTORS_PER_BLOCK, max(500, data["size"].sum() // (2 * partitions)))) if len(data) else 1
-    data_blocks = {int(c): -(-int(n) // per_block) for c, n in zip(data["cell"], data["size"])}
-    query_blocks = {int(c): -(-int(n) // QUERIES_PER_BLOCK) for c, n in zip(queries["cell"], queries["size"])}
-    plan = F.broadcast(vectors.sparkSession.createDataFrame(  # at most one row per pair of pivots
-        [(q, query_blocks[q], d, data_blocks[d]) for q, ds in needed.items() for d in ds],
-        "query_cell int, query_blocks int, cell int, blocks int",
-    ))
-    own = lambda count: F.pmod(F.xxhash64("vec_id"), F.col(count)).cast("int")
-    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-    key = ["query_cell", "query_block", "cell", "block"]
-    # a repeated query id is asked once, with the smallest of its vectors
-    asked = cells.where("is_query").groupBy("vec_id").agg(F.min(F.struct("vector", "query_cell")).alias("q")).select("vec_id", "q.*")
-    left = asked.join(plan, "query_cell").withColumn("query_block", own("query_blocks"))
-    right = cells.drop("query_cell").join(plan, "cell").withColumn("block", own("blocks"))
-    named = [F.col(c).alias(c) for c in (*key, "vec_id", "vector")]  # columns of its own for each side of the join
-    left = left.withColumn("block", every("blocks")).select(*named)
-    right = right.withColumn("query_block", every("query_blocks")).select(*named)
+    per_block = int(min(VECTORS_PER_BLOCK, max(500, summary["size"].sum() // (2 * partitions))))
+    blocks = {int(c): -(-int(n) // per_block) for c, n in zip(summary["cell"], summary["size"])}
 
     def solve(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         return best(
@@ -163,8 +127,38 @@ def nearest_by_product(vectors: DataFrame, is_query: Column, k: int = 5, scale:
             matrix(held["vector"].tolist(), width), k,
         )
 
-    local = left.groupBy(*key).cogroup(right.groupBy(*key)).applyInPandas(solve, "query_id long, vec_id long, score long")
-    ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return local.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k).select(
-        "query_id", "rank", "vec_id", "score"
-    )
+    def searched(asked: DataFrame) -> DataFrame:
+        """The best k of every block for the queries sent to its cell."""
+        sizes = asked.groupBy("cell").count().collect()  # at most one row per pivot
+        plan = F.broadcast(vectors.sparkSession.createDataFrame(
+            [(r["cell"], -(-r["count"] // QUERIES_PER_BLOCK), blocks[r["cell"]]) for r in sizes], "cell int, query_blocks int, blocks int"
+        ))
+        own = lambda count: F.pmod(F.xxhash64("vec_id"), F.col(count)).cast("int")
+        every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+        key = ["cell", "query_block", "block"]
+        named = [F.col(c).alias(c) for c in (*key, "vec_id", "vector")]  # columns of its own for each side of the join
+        left = asked.join(plan, "cell").withColumn("query_block", own("query_blocks")).withColumn("block", every("blocks")).select(*named)
+        right = cells.join(plan, "cell").withColumn("block", own("blocks")).withColumn("query_block", every("query_blocks")).select(*named)
+        return left.groupBy(*key).cogroup(right.groupBy(*key)).applyInPandas(solve, "query_id long, vec_id long, score long")
+
+    def top(found: DataFrame) -> DataFrame:
+        ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        return found.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    # a repeated query id is asked once, with the smallest of its vectors
+    asked = cells.where("is_query").groupBy("vec_id").agg(F.min(F.struct("vector", "cell")).alias("q")).select("vec_id", "q.*")
+    first = stored(top(searched(asked)), "first-neighbours")
+    bounds = first.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").cast("double").alias("bound"))
+    numbers, radii = summary["cell"].to_numpy(), summary["radius"].to_numpy()
+
+    def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                limits = np.array([-np.inf if b is None else b for b in batch.column("bound").to_pylist()])
+                open_cells = promising(matrix(batch.column("vector").to_pylist(), width), limits, centres[numbers], radii)
+                others = [numbers[row & (numbers != c)].tolist() for row, c in zip(open_cells, batch.column("cell").to_pylist())]
+                yield pa.RecordBatch.from_arrays([batch.column("vec_id"), batch.column("vector"), pa.array(others, pa.list_(pa.int32()))], ["vec_id", "vector", "cells"])
+
+    others = stored(map_batches(asked.join(bounds, "vec_id", "left"), sent, "vec_id long, vector binary, cells array<int>"), "query-cells")
+    rest = searched(others.select("vec_id", "vector", F.explode("cells").alias("cell")))
+    return top(first.drop("rank").unionByName(rest))

@@ -82,6 +82,19 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert nearest.nearest_by_product(table.where("false"), F.lit(True)).collect() == []
 
 
+def test_bounds_skip_far_groups_and_no_other(spark):
+    own = np.random.default_rng(4)
+    centres = own.normal(size=(20, 16)) * 100
+    data = [c + own.normal(size=(50, 16)) for c in centres]
+    radii = np.array([np.linalg.norm(d - c, axis=1).max() for c, d in zip(centres, data)])
+    queries = np.concatenate([d[:5] for d in data])
+    products = np.stack([queries @ d.T for d in data], axis=1)  # query, group, vector
+    bounds = np.sort(products.reshape(len(queries), -1), axis=1)[:, -5]
+    searched = nearest.promising(queries, bounds, centres, radii)
+    assert searched[(products >= bounds[:, None, None]).any(2)].all() and searched.mean() < 0.1
+    assert nearest.promising(queries, np.full(len(queries), -np.inf), centres, radii).all()
+
+
 def test_repeated_query_ids_are_asked_once(spark):
     rows = [(0, [1.0, 1.0])] * 3 + [(i, [float(i), 0.0]) for i in range(1, 5)] + [(4, [4.0, 0.0])]
     found = nearest.nearest_by_product(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") == 0, k=5)
