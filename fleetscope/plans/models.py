@@ -133,13 +133,18 @@ def _classifier_pipeline(numeric: list[str], categories: list[str]) -> Pipeline:
 
 
 def train_and_score(features: DataFrame, numeric: list[str], categories: list[str], key: str) -> DataFrame:
-    """Fit on the ``train`` split, score every row: key, split, label, probability, prediction."""
-    model = _classifier_pipeline(numeric, categories).fit(features.where(F.col("split") == "train"))
-    scored = model.transform(features)
+    """Fit on the ``train`` split, score every row: key, split, label, probability, prediction.
+
+    The prediction is 1 for rows that are likelier to be positive than a
+    training row is on average, so that a rare class is found as well.
+    """
+    features = features.checkpoint()  # each step of the fit reads them again
+    training = features.where(F.col("split") == "train")
+    share = training.agg(F.avg("label")).first()[0]
+    scored = _classifier_pipeline(numeric, categories).fit(training).transform(features)
+    probability = vector_to_array("probability")[1]
     return scored.select(
-        key, "split", "label",
-        vector_to_array("probability")[1].alias("probability"),
-        F.col("prediction").cast("double").alias("prediction"),
+        key, "split", "label", probability.alias("probability"), (probability > F.lit(share)).cast("double").alias("prediction")
     )
 
 
@@ -247,7 +252,7 @@ def repair_risk_features(t: FleetTables, as_of=DEFAULT_AS_OF, horizon_days: int
 
 def maintenance_risk_model(t: FleetTables, as_of=DEFAULT_AS_OF, horizon_days: int = 90) -> DataFrame:
     """Probability of a repair within ``horizon_days`` for every vehicle at ``as_of``, ranked."""
-    features = repair_risk_features(t, as_of, horizon_days)
+    features = repair_risk_features(t, as_of, horizon_days).checkpoint()  # each step of the fit reads them again
     pipeline = _classifier_pipeline(RISK_NUMERIC, RISK_CATEGORIES)
     model = pipeline.fit(features.where(F.col("split") == "train"))
     scored = model.transform(features.where(F.col("split") == "score"))

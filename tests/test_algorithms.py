@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from builders import rental, site, vehicle, write_tables
+from builders import rental, service, site, vehicle, write_tables
 from fleetscope import entrypoints as E
 from fleetscope.operators.iteration import stationary_distribution
 from fleetscope.operators.ranking import dense_numbering
@@ -112,6 +112,26 @@ def test_low_rating_model_learns_a_planted_signal(spark, tmp_path):
     assert MD.area_under_roc(scored, "test") > 0.95
 
 
+def test_rare_low_ratings_are_predicted(spark):
+    # Made-up features: one row in 25 is positive, and half of the rows of its kind are not.
+    rows = [(f"R{i:04d}", float(i % 50 == 0), float(i % 25 == 0), "a", "train" if i % 3 else "test") for i in range(3000)]
+    features = spark.createDataFrame(rows, "rental_id string, label double, x double, kind string, split string")
+    scored = MD.train_and_score(features, ["x"], ["kind"], "rental_id").where("split = 'test'")
+    assert scored.where("label = 1 and prediction = 0").count() == 0
+    assert scored.where("prediction = 1").count() == 40
+
+
+def test_risk_model_learns_which_vehicles_break_down(spark, scratch):
+    # Made-up services: vehicles with an even number need a repair every month, the others a check.
+    services = [
+        service(f"M{v:02d}-{m:02d}", f"V{v:02d}", f"{2023 + m // 12}-{m % 12 + 1:02d}-10", maintenance_type="Preventive" if v % 2 else "Repair")
+        for v in range(40) for m in range(29)
+    ]
+    t = write_tables(spark, scratch, {"vehicles": [vehicle(f"V{v:02d}") for v in range(40)], "maintenance_events": services})
+    risk = {int(r.vehicle_id[1:]): r.repair_probability for r in MD.maintenance_risk_model(t).collect()}
+    assert min(p for v, p in risk.items() if v % 2 == 0) > 0.8 and max(p for v, p in risk.items() if v % 2) < 0.2
+
+
 def test_risk_model_scores_every_vehicle(spark, tiny):
     out = E.maintenance_risk_model(spark, tiny)
     vehicles = spark.read.parquet(f"{tiny}/vehicles.parquet").count()
