@@ -39,8 +39,10 @@ def largest_eigenpairs(matrix: np.ndarray, k: int, nodes: int = 8, tolerance: fl
     Inertia counts first enclose them in an interval.  Solves with the matrix
     shifted to quadrature points on a circle around it then project a random
     subspace onto the interval's eigenvectors, and a Rayleigh-Ritz step
-    extracts them; both repeat until the residuals no longer fall.  Raises
-    ArithmeticError if the number found differs from the inertia count.
+    extracts them; both repeat until the residuals no longer fall.  Where
+    eigenvalues just outside of the interval slow this down, the subspace
+    grows, up to the whole space.  Raises ArithmeticError if the number found
+    differs from the inertia count.
     """
     matrix = (matrix + matrix.T) / 2
     scale = np.abs(matrix).sum(1).max()
@@ -68,7 +70,8 @@ def largest_eigenpairs(matrix: np.ndarray, k: int, nodes: int = 8, tolerance: fl
     centre, radius = (start + end) / 2, (end - start) / 2
     points, weights = np.polynomial.legendre.leggauss(nodes)
     angles = np.pi * (points + 1) / 2  # the lower half circle adds the conjugate values
-    space = np.random.default_rng(7).standard_normal((len(matrix), columns))
+    random = np.random.default_rng(7)
+    space = random.standard_normal((len(matrix), columns))
     before = np.inf
     for _ in range(60):
         projected = np.zeros_like(space)
@@ -81,9 +84,12 @@ def largest_eigenpairs(matrix: np.ndarray, k: int, nodes: int = 8, tolerance: fl
         space = basis @ turned
         held = values > start
         residual = np.linalg.norm(matrix @ space[:, held] - space[:, held] * values[held], axis=0).max(initial=0)
-        if held.sum() == inside and (residual <= tolerance or residual >= before):
+        if held.sum() == inside and (residual <= tolerance or before <= residual <= 1000 * tolerance):
             order = np.argsort(-values[held], kind="stable")[:k]
             vectors = space[:, held][:, order]
             return values[held][order] * scale, vectors / np.linalg.norm(vectors, axis=0)
+        if held.sum() != inside or residual > before / 10:
+            more = min(space.shape[1], len(matrix) - space.shape[1])
+            space = np.hstack([space, random.standard_normal((len(matrix), more))])
         before = residual if held.sum() == inside else np.inf
     raise ArithmeticError(f"{inside} eigenvalues lie in the interval, {int(held.sum())} were found")

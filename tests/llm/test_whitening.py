@@ -23,6 +23,16 @@ def test_eigenpairs_equal_a_full_decomposition():
     assert np.allclose(largest_eigenpairs(np.diag([5.0, 5, 5, 1, 0]), 2)[0], [5, 5])  # equal values on both sides of the cut
 
 
+def test_eigenvalues_close_to_the_last_wanted_one():
+    turn = np.linalg.qr(np.random.default_rng(5).standard_normal((64, 64)))[0]
+    for gap in (1e-2, 1e-4, 1e-6):
+        full = np.r_[1000, 300, 10 - gap * np.arange(62)]  # two directions hold most of the variance, the others are nearly alike
+        a = (turn * full) @ turn.T
+        values, vectors = largest_eigenpairs(a, 8)
+        assert np.allclose(values, full[:8], rtol=1e-12, atol=1e-10)
+        assert np.allclose(a @ vectors, vectors * values, atol=1e-10)
+
+
 @pytest.mark.parametrize("rows", [3, 700])
 def test_whitening_equals_numpy(spark, rows):
     data = np.random.default_rng(rows).standard_normal((rows, 12)) * np.arange(1, 13) / 20
