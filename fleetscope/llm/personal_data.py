@@ -2,10 +2,10 @@
 
 Fixed patterns find the plain forms.  A tagger trained on labelled spans adds
 those written in other ways ("name at host dot com", "555-0134-77", numbers
-with a wrong check digit).  Each of these holds a digit, an @ or the word
-"dot", so the tagger reads the surroundings of every such place in a text, in
-windows that overlap by half.  Its finds in all windows of a text are settled
-together: the set of spans without overlaps that the windows support most.
+with a wrong check digit).  It reads every character of a text, in windows
+that overlap.  Its finds in all windows of a text are settled together: the
+set of spans without overlaps that the windows support most.  Finds without a
+digit, an @ or the word "dot" are dropped, as no written form lacks them all.
 """
 
 from __future__ import annotations
@@ -25,9 +25,10 @@ from fleetscope.llm.tagger import Tagger, character_ids, train
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[int, int, int]  # kind, start, end
 
-WINDOW = 96
-AROUND = 24  # characters read on both sides of a place that may belong to personal data
-AT_ONCE = 256  # windows decoded together
+WINDOW = 768  # most characters in a window
+OVERLAP = 48  # characters that neighbouring windows share, at least
+MARGIN = " " * 8  # stands before and after each text, whose ends would look like those of a cut window otherwise
+AT_ONCE = 512  # windows decoded together
 
 _LOCAL = "[A-Za-z0-9._%+-]"
 _ADDRESS = rf"{_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
@@ -35,7 +36,7 @@ EMAIL_NEXT, EMAIL = re.compile(_ADDRESS), re.compile(rf"(?<!{_LOCAL}){_ADDRESS}"
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-PLACES = re.compile(r"[0-9@]+|\b[Dd][Oo][Tt]\b")
+MARKS = re.compile(r"[0-9@]+|\b[Dd][Oo][Tt]\b")
 
 
 def passes_luhn(digits: str) -> bool:
@@ -74,7 +75,7 @@ def labelled_examples(prose: list[str], count: int, length: int = 64, seed: int
     are not (versions, dates, prices, keys), stand between words of ``prose``.
     """
     random = np.random.default_rng(seed)
-    words = [w for text in prose for w in text.split() if len(w) < 15 and not PLACES.search(w)] or ["a", "word"]
+    words = [w for text in prose for w in text.split() if len(w) < 15 and not MARKS.search(w)] or ["a", "word"]
     pick = lambda options: options[random.integers(len(options))]
     digits = lambda n: "".join(map(str, random.integers(0, 10, n)))
     name = lambda: re.sub("[^a-z]", "", pick(words).lower()) or "name"
@@ -129,38 +130,36 @@ def fit_tagger(docs: DataFrame, texts: int = 200, max_chars: int = 20_000, examp
     return train(labelled_examples(sorted(r.text for r in sample), examples), len(KINDS))
 
 
-def windows(text: str) -> list[int]:
-    """Starts of the windows that cover the surroundings of all places where personal data may stand."""
-    starts, end = [], 0
-    for m in PLACES.finditer(text):
-        low, high = max(m.start() - AROUND, 0), m.end() + AROUND
-        if low >= end:  # a new stretch
-            starts.append(low)
-            end = low + WINDOW
-        while end < high:
-            starts.append(end - WINDOW // 2)
-            end += WINDOW // 2
-    return starts
+def windows(size: int) -> tuple[list[int], int]:
+    """Starts and length of the windows that cover ``size`` characters; all are equally long and share OVERLAP or more."""
+    count = max(-(-(size - OVERLAP) // (WINDOW - OVERLAP)), 1)
+    length = min(-(-(size - OVERLAP) // count) + OVERLAP, size)
+    return [i * (size - length) // max(count - 1, 1) for i in range(count if size else 0)], length
 
 
 def found_in_windows(tagger: Tagger, texts: list[str]) -> list[dict[Span, float]]:
     """For each text the spans found in its windows, and how strongly all windows together support them."""
-    places = [(i, at) for i, text in enumerate(texts) for at in windows(text)]
     found: list[dict[Span, float]] = [{} for _ in texts]
+    ids = [character_ids(f"{MARGIN}{text}{MARGIN}") if text else np.zeros(0, np.uint8) for text in texts]
+    places = sorted((length, i, at) for i, own in enumerate(ids) for starts, length in [windows(len(own))] for at in starts)
     for first in range(0, len(places), AT_ONCE):
         part = places[first : first + AT_ONCE]
-        ids = np.zeros((len(part), WINDOW), np.uint8)
-        for row, (i, at) in zip(ids, part):
-            piece = texts[i][at : at + WINDOW]
-            row[: len(piece)] = character_ids(piece)
-        tags, chance = tagger.decode(ids)
+        width = part[-1][0]
+        # windows decoded together become equally long: they begin earlier near the end of their text, only short texts are filled up
+        part = [(i, max(min(at, len(ids[i]) - width), 0)) for _, i, at in part]
+        read = np.full((len(part), width), ord(" "), np.uint8)
+        for row, (i, at) in zip(read, part):
+            own = ids[i][at : at + width]
+            row[: len(own)] = own
+        tags, chance = tagger.decode(read)
         for w, t in zip(*np.nonzero(tags % 2)):
             end, (i, at) = t + 1, part[w]
-            while end < WINDOW and tags[w, end] == tags[w, t] + 1:
+            while end < width and tags[w, end] == tags[w, t] + 1:
                 end += 1
+            start, stop = (min(max(int(at + x) - len(MARGIN), 0), len(texts[i])) for x in (t, end))
             # a span cut by the window's edge is whole in a neighbour
-            if (t > 0 or at == 0) and (end < WINDOW or at + end >= len(texts[i])):
-                span = (int(tags[w, t]) // 2, int(at + t), int(min(at + end, len(texts[i]))))
+            if t > 0 and end < width and MARKS.search(texts[i], start, stop):
+                span = (int(tags[w, t]) // 2, start, stop)
                 found[i][span] = found[i].get(span, 0.0) + float((chance[w, t:end] - 0.5).sum())
     return found
 

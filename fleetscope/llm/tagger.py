@@ -117,21 +117,47 @@ class Tagger:
         grads["inputs"] = is_character.astype(np.float32) @ changes.transpose(1, 0, 2, 3).reshape(2, length * count, -1)
         return float((total - own).mean()), grads
 
+    def scores(self, ids: np.ndarray) -> np.ndarray:
+        """The scores of ``_emissions`` (place, tag, window), with nothing kept for training and each gate in an array of its own."""
+        w, (count, length) = self.weights, ids.shape
+        size = w["recurrent"].shape[1]
+        # sigmoid(z) is half of 1 + tanh(z / 2), so one tanh serves all gates; the state's half goes into the weights after it
+        halves = np.repeat(np.float32([0.5, 0.5, 0.5, 1]), size)
+        apart = lambda x: np.ascontiguousarray((x * halves).reshape(2, -1, 4, size).transpose(0, 2, 1, 3))
+        inputs, recurrent, outputs = apart(w["inputs"]), apart(w["recurrent"] / 2), w["outputs"].reshape(2, size, -1).transpose(0, 2, 1) / 2
+        scores, places = np.empty((length, len(w["bias"]), count), np.float32), np.ascontiguousarray(ids.T, np.intp)
+        scores[:] = w["bias"][:, None]
+        z, read = np.empty((2, 4, count, size), np.float32)
+        for d, order in enumerate((range(length), range(length - 1, -1, -1))):
+            hidden, cell, squashed = np.zeros((3, count, size), np.float32)
+            for t in order:
+                np.matmul(hidden, recurrent[d], out=z)
+                z += np.take(inputs[d], places[t], axis=1, out=read, mode="clip")
+                np.tanh(z, out=z)
+                z[:3] += 1
+                cell *= z[1]
+                z[0] *= z[3]
+                cell += z[0]
+                cell *= 0.5
+                np.tanh(cell, out=squashed)
+                np.multiply(squashed, z[2], out=hidden)
+                scores[t] += outputs[d] @ hidden.T
+        return scores
+
     def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The likeliest tags of windows (window, place), and each one's own probability."""
-        scores, moves = self._emissions(ids)[0], self.weights["moves"]
-        forward, backward, _, _ = self._passes(scores)
-        best, came = scores[0] + self.weights["start"], np.zeros(scores.shape, int)
+        """The likeliest tags of windows (window, place), and each one's own probability; 1 throughout windows without spans."""
+        scores, moves = self.scores(ids), self.weights["moves"]
+        best, tags, chance = np.empty_like(scores), np.empty(ids.shape[::-1], int), np.ones(ids.shape, np.float32)
+        best[0] = scores[0] + self.weights["start"][:, None]
         for t in range(1, len(scores)):
-            ways = best[:, :, None] + moves
-            came[t] = ways.argmax(1)
-            best = ways.max(1) + scores[t]
-        tags = np.empty(scores.shape[:2], int)
-        tags[-1] = best.argmax(1)
-        windows = np.arange(scores.shape[1])
+            np.add((best[t - 1][:, None] + moves[:, :, None]).max(0), scores[t], out=best[t])
+        tags[-1] = best[-1].argmax(0)
         for t in range(len(scores) - 1, 0, -1):
-            tags[t - 1] = came[t][windows, tags[t]]
-        return tags.T, np.take_along_axis(forward * backward, tags[..., None], 2)[..., 0].T
+            tags[t - 1] = (best[t - 1] + moves[:, tags[t]]).argmax(0)
+        spans = np.flatnonzero(tags.any(0))
+        forward, backward, _, _ = self._passes(np.ascontiguousarray(scores[:, :, spans].transpose(0, 2, 1)))
+        chance[spans] = np.take_along_axis(forward * backward, tags[:, spans, None], 2)[..., 0].T
+        return tags.T, chance
 
 
 def untrained(kinds: int, size: int, random: np.random.Generator) -> Tagger:

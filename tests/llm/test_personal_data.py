@@ -10,7 +10,7 @@ import pytest
 
 from llm_rows import prose
 from fleetscope.llm import personal_data as pd
-from fleetscope.llm.tagger import span_tags, untrained
+from fleetscope.llm.tagger import character_ids, span_tags, untrained
 
 
 def by_the_rules(text: str) -> list[pd.Span]:
@@ -39,12 +39,29 @@ def test_patterns_equal_the_plain_rules():
 
 def test_windows_cover_every_place():
     text = prose(1, 300) + "1" * 500 + prose(2, 300) + " dot " + prose(3, 50) + "@"
-    inside = np.zeros(len(text) + pd.WINDOW, bool)
-    for start in pd.windows(text):
-        inside[start : start + pd.WINDOW] = True
-    for m in pd.PLACES.finditer(text):
-        assert inside[max(m.start() - pd.AROUND, 0) : m.end() + pd.AROUND].all()
-    assert pd.windows("") == pd.windows(prose(1, 99)) == []
+    for size in (1, 47, 48, 49, 99, pd.WINDOW, pd.WINDOW + 1, len(text), 10**5):
+        starts, length = pd.windows(size)
+        inside = np.zeros(size, bool)
+        for start in starts:
+            inside[start : start + length] = True
+        assert inside.all() and length <= pd.WINDOW and starts[0] == 0 and starts[-1] + length == size
+        assert all(0 < b - a <= length - pd.OVERLAP for a, b in zip(starts, starts[1:]))
+    assert pd.windows(0) == ([], 0)
+
+
+def test_tagger_reads_every_character():
+    texts, read = ["", "x", prose(1, 99), prose(2, 5000), prose(3, 700) + "@" + prose(4, 700)], []
+
+    class Recorder:
+        def decode(self, ids):
+            read.extend(bytes(row) for row in ids)
+            return np.zeros(ids.shape, int), np.ones(ids.shape)
+
+    assert pd.found_in_windows(Recorder(), texts) == [{}] * len(texts)
+    for text in texts:
+        ids = bytes(character_ids(text))
+        for at in range(0, len(ids), 20):  # every stretch of up to 40 characters is whole in some window
+            assert any(ids[at : at + 40] in row for row in read)
 
 
 def test_spans_of_all_windows_are_settled_together():
