@@ -53,10 +53,36 @@ def _ship_package(application: str) -> None:
     SparkSession.getActiveSession().sparkContext.addPyFile(archive)
 
 
+_learned: list[Callable] = []
+_step = [""]
+
+
+def kept_for_step(make: Callable) -> Callable:
+    """A function whose last results a worker process keeps, so that the tasks of a step share what these have learned."""
+    cached = lru_cache(maxsize=2)(make)
+    _learned.append(cached)
+    return cached
+
+
+def begin_step(step: str) -> None:
+    """Forget what this process learned for another step: workers live on, and their memory adds up over the steps of a session."""
+    if _step[0] != step:
+        _step[0] = step
+        for cached in _learned:
+            cached.cache_clear()
+        pa.default_memory_pool().release_unused()
+
+
 def map_batches(df: DataFrame, function: Callable, schema) -> DataFrame:
     """``df.mapInArrow`` for functions of this package: they take and return Arrow batches, partition by partition."""
     _ship_package(df.sparkSession.sparkContext.applicationId)
-    return df.mapInArrow(function, schema)
+    step = uuid.uuid4().hex
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begin_step(step)
+        return function(batches)
+
+    return df.mapInArrow(run, schema)
 
 
 def keep_rows(docs: DataFrame, wanted: Callable[[list[str]], np.ndarray]) -> DataFrame:
@@ -68,7 +94,9 @@ def keep_rows(docs: DataFrame, wanted: Callable[[list[str]], np.ndarray]) -> Dat
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(np.asarray(wanted([t or "" for t in batch.column("text").to_pylist()]), bool)))
+            for i in range(0, batch.num_rows, 500):  # few texts at a time are held twice
+                part = batch.slice(i, 500)
+                yield part.filter(pa.array(np.asarray(wanted([t or "" for t in part.column("text").to_pylist()]), bool)))
 
     return map_batches(docs, kept, docs.schema)
 

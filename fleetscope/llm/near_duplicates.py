@@ -275,11 +275,14 @@ def _unshared(sets: DataFrame, at_once: int = 2**22) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.binary()))], ["row", "part", "shingles"])
 
     def counted(part: pa.Table) -> pa.Table:
-        packed = part.column("shingles").to_pylist()
-        owner = np.repeat(np.arange(len(packed)), [len(p) // 8 for p in packed])
-        _, first, copies = np.unique(np.frombuffer(b"".join(packed), np.uint64), return_index=True, return_counts=True)
-        own = np.bincount(owner[first[copies == 1]], minlength=len(packed))
-        return pa.table({"row": part.column("row"), "alone": pa.array(own.astype(np.int64))})
+        packed = [np.frombuffer(p.as_buffer(), np.uint64) for p in part.column("shingles")]
+        hashes = np.concatenate(packed)
+        hashes.sort()
+        other = hashes[1:] != hashes[:-1]
+        single = hashes[np.r_[True, other] & np.r_[other, True]]
+        # a text's hashes are in ascending order, so those that stand alone lie close together here
+        own = [int((single[np.minimum(np.searchsorted(single, p), len(single) - 1)] == p).sum()) if len(single) else 0 for p in packed]
+        return pa.table({"row": part.column("row"), "alone": pa.array(own, pa.int64())})
 
     parts = map_batches(sets.select("row", "shingles"), ranges, "row long, part int, shingles binary")
     return parts.groupBy("part").applyInArrow(counted, "row long, alone long").groupBy("row").agg(F.sum("alone").alias("alone"))

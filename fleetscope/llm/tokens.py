@@ -10,10 +10,11 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from functools import lru_cache
 
 import numpy as np
 
+from fleetscope.llm.common import kept_for_step
+
 # Blanks as Unicode's White_Space property has them; Python's \s also counts the separators 1C to 1F.
 _BLANK, _OTHER = "[^\\S\x1c-\x1f]", "[\\S\x1c-\x1f]"
 # A run of Latin letters before a blank or a plain sign, else all up to the next blank, each with the blanks before it.
@@ -90,9 +91,9 @@ class TextEncoder:
         return out
 
 
-@lru_cache(maxsize=2)
+@kept_for_step
 def encoder(definition: str) -> TextEncoder:
-    """One encoder per worker process and tokenizer, so that tasks share what it has learned."""
+    """One encoder per worker process, step and tokenizer, so that tasks share what it has learned."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return TextEncoder(definition)
 

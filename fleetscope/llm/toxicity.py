@@ -26,7 +26,7 @@ import zstandard as zstd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetscope.llm.common import fit_logistic, labelled_sample, map_batches, sigmoid, whole_texts
+from fleetscope.llm.common import fit_logistic, kept_for_step, labelled_sample, map_batches, sigmoid, whole_texts
 
 # A word: letters only, where every byte outside ASCII counts as part of a letter.
 WORD = re.compile(rb"[a-z\x80-\xff]+")
@@ -88,7 +88,7 @@ class _Gains(dict):
         return gain
 
 
-@lru_cache(maxsize=2)
+@kept_for_step
 def _gains(ordinary: bytes, toxic: bytes) -> _Gains:
     return _Gains(ordinary, toxic)
 

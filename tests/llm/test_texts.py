@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from llm_rows import prose
-from fleetscope.llm import fingerprints, lattice, packing, pieces, token_files
+from fleetscope.llm import common, fingerprints, lattice, packing, pieces, token_files
 from fleetscope.llm.common import fold, scratch_path
 from fleetscope.llm.tokens import TextEncoder, read_definition, tokenizer_path
 
@@ -34,6 +34,15 @@ def test_encoding_by_pieces_equals_encoding_the_whole_text(name, odd_documents):
     assert TextEncoder(read_definition(tokenizer_path(name))).encode(texts) == expected
 
 
+def test_workers_forget_what_earlier_steps_learned():
+    made = []
+    make = common.kept_for_step(lambda x: made.append(x) or x)
+    for step in ("a", "a", "b", "b"):
+        common.begin_step(step)
+        make(1)
+    assert made == [1, 1]
+
+
 def test_sentencepiece_ids_equal_the_librarys_and_are_given_out_early(odd_documents):
     import sentencepiece
 
