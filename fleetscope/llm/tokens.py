@@ -2,7 +2,7 @@
 
 Texts are cut between a non-blank and a blank character, where no token of a
 word-splitting tokenizer can reach across, and each distinct piece is encoded
-once.  The ids are those of encoding the whole text.
+once, plain words by the tokenizer's model alone.  The ids are those of encoding the whole text.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from itertools import product
 
 import numpy as np
 
@@ -21,8 +22,13 @@ _BLANK, _OTHER = "[^\\S\x1c-\x1f]", "[\\S\x1c-\x1f]"
 PIECE = re.compile(f"{_BLANK}*[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[.,;:!?|$%&#*]|{_BLANK}|$)|{_BLANK}*{_OTHER}+|{_BLANK}+")
 # New pieces are encoded together, divided by a sign that becomes one id of its own.
 DIVIDERS = ("\n", " \x01")
+# Words of Latin letters only can go straight to the tokenizer's model, in the letters that stand for their bytes there.
+LATIN_WORD = re.compile("([ \n]?)([A-Za-zÀ-ÖØ-öø-ÿ]+)")
+AS_BYTES = {c: "Ã" + chr(0x143 if c == 0xED else c + 0x62 if c <= 0xE0 else c - 0x40) for c in range(0xC0, 0x100)}
+TRIED_WORDS = ("a", "Ab", "aB", "HELLO", "helloWorld", "ABCdefGHi", "été", "Übergrößen", "ÀÈÍñÿ", "don", "xq" * 40)
 CACHED_PIECES = 800_000
 LONGEST_CACHED = 64
+TEXTS_AT_ONCE = 50
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -49,12 +55,37 @@ class TextEncoder:
             if len(ids) == 2 * len(one) + 4 and ids.startswith(one) and ids.endswith(one):
                 self._divider, self._divider_id = divider, int.from_bytes(ids[len(one) : len(one) + 4], "little")
                 break
+        self._model = self._tokenizer.model
+        self._openings = {before: self._opening(before) for before in ("", " ", "\n")}
+
+    def _word(self, word: str, sign: str, lower: bool) -> bytes:
+        """Ids that the tokenizer's model gives a word of Latin letters."""
+        word = word.lower() if lower else word
+        return array("I", [t.id for t in self._model.tokenize(sign + (word if word.isascii() else word.translate(AS_BYTES)))]).tobytes()
+
+    def _opening(self, before: str) -> tuple[bytes, str, bool] | None:
+        """How a word after this blank reaches the model: ids of the blank, a sign in the word for it, and whether letters become small."""
+        expected = self._plain([before + word for word in TRIED_WORDS])
+        for ids, sign, lower in product(dict.fromkeys([b"", *self._plain([before])]), ("", "Ġ"), (False, True)):
+            if [ids + self._word(word, sign, lower) for word in TRIED_WORDS] == expected:
+                return ids, sign, lower
+        return None
 
     def _plain(self, pieces: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
     def _encode(self, pieces: list[str]) -> dict[str, bytes]:
-        """Ids of distinct pieces, many at once where their blanks allow it."""
+        """Ids of distinct pieces; those that are not plain words many at once, where their blanks allow it."""
+        found, others = {}, []
+        for piece in pieces:
+            word = LATIN_WORD.fullmatch(piece)
+            if word and (opening := self._openings[word[1]]):
+                found[piece] = opening[0] + self._word(word[2], *opening[1:])
+            else:
+                others.append(piece)
+        return found | self._encode_others(others)
+
+    def _encode_others(self, pieces: list[str]) -> dict[str, bytes]:
         sign = (self._divider or "").strip(" ")
         joint = [p for p in pieces if self._divider and p[0] == " " and sign not in p and p.count(" ") == 1 and p != " "]
         alone = pieces if len(joint) < 2 else [p for p in pieces if p[0] != " " or sign in p or p.count(" ") > 1 or p == " "]
@@ -72,22 +103,24 @@ class TextEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text, 4 bytes each; none for a null or empty text."""
-        known, out = self._ids, []
-        for text in texts:
-            if text and any(token in text for token in self._special):
-                out += self._plain([text])
-                continue
-            pieces = PIECE.findall(text or "")
-            new = [p for p in dict.fromkeys(pieces) if p not in known]
-            if new:
-                if len(known) > CACHED_PIECES:
-                    known.clear()
-                    new = list(dict.fromkeys(pieces))
-                known.update(self._encode(new))
-            out.append(b"".join(map(known.__getitem__, pieces)))
-            for p in new:
-                if len(p) > LONGEST_CACHED:
-                    del known[p]
+        out = []
+        for i in range(0, len(texts), TEXTS_AT_ONCE):
+            out += self._encode_together(texts[i : i + TEXTS_AT_ONCE])
+        return out
+
+    def _encode_together(self, texts: list[str | None]) -> list[bytes]:
+        known = self._ids
+        whole = {i: self._plain([t])[0] for i, t in enumerate(texts) if t and any(token in t for token in self._special)}
+        pieces = [[] if i in whole else PIECE.findall(t or "") for i, t in enumerate(texts)]
+        distinct = set().union(*pieces)
+        if len(known) > CACHED_PIECES:
+            known.clear()
+        new = distinct.difference(known)
+        known.update(self._encode(list(new)))
+        out = [whole[i] if i in whole else b"".join(map(known.__getitem__, own)) for i, own in enumerate(pieces)]
+        for piece in new:
+            if len(piece) > LONGEST_CACHED:
+                del known[piece]
         return out
 
 

@@ -34,6 +34,14 @@ def test_encoding_by_pieces_equals_encoding_the_whole_text(name, odd_documents):
     assert TextEncoder(read_definition(tokenizer_path(name))).encode(texts) == expected
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_plain_words_are_encoded_by_the_model_alone(name, monkeypatch):
+    own, slow = TextEncoder(read_definition(tokenizer_path(name))), []
+    plain, text = own._plain, f"Word {prose(1, 400)} Éclair\nñandú straße"
+    monkeypatch.setattr(own, "_plain", lambda pieces: slow.extend(pieces) or plain(pieces))
+    assert own.encode([text, None, text]) == [plain([text])[0], b"", plain([text])[0]] and not slow
+
+
 def test_workers_forget_what_earlier_steps_learned():
     made = []
     make = common.kept_for_step(lambda x: made.append(x) or x)
