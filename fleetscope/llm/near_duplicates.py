@@ -201,9 +201,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             for i in range(0, found.num_rows, 500):
                 part = found.slice(i, 500)
                 sets = [shingle_set(t.as_py(), words).tobytes() for t in part.column("text")]
-                yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(sets, pa.binary())], ["row", "shingles"])
+                sizes = pa.array([len(s) // 8 for s in sets], pa.int64())
+                yield pa.RecordBatch.from_arrays([part.column("row"), sizes, pa.array(sets, pa.binary())], ["row", "n_shingles", "shingles"])
 
-    sets = stored(map_batches(texts.select("row", "text", filter_places("row").alias("places")), packed, "row long, shingles binary"), "shingle-sets")
+    placed_texts = texts.select("row", "text", filter_places("row").alias("places"))
+    sets = stored(map_batches(placed_texts, packed, "row long, n_shingles long, shingles binary"), "shingle-sets")
     compared = _compared(stars.where("a <> b"), sketches, sets, percent, bands * ROWS).checkpoint()
     first_groups = connected_components(compared.where("linked"))
 
@@ -221,9 +223,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     alone = _unshared(sets.join(unsettled.select("row").distinct(), "row", "left_semi"))
     with_centre = compared.select(F.col("a").alias("row"), F.col("b").alias("centre"), "common")
     bounded = (
-        unsettled.join(firsts.select("row", "n_shingles"), "row").join(alone, "row", "left")
+        unsettled.join(alone, "row")
         .join(with_centre, ["row", "centre"], "left")
-        .withColumn("sharable", F.col("n_shingles") - F.coalesce("alone", F.lit(0)))
+        .withColumn("sharable", F.col("n_shingles") - F.col("alone"))
         .withColumn("common", F.when(F.col("row") == F.col("centre"), F.col("n_shingles")).otherwise(F.col("common")))
         .where(F.col("sharable") * 100 >= F.col("n_shingles") * percent)
     )
@@ -256,12 +258,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
 
 def _unshared(sets: DataFrame, at_once: int = 2**22) -> DataFrame:
-    """How many shingles of each text no other of these texts has: row and alone, for texts with any.
+    """How many shingles each text has, and how many of them no other of these texts has: row, n_shingles and alone.
 
     The sets are cut by ranges of hash values, so that equal shingles meet and
     a task holds about ``at_once`` of them.
     """
-    total = sets.agg(F.coalesce(F.sum(F.length("shingles")), F.lit(0))).first()[0] // 8
+    total = sets.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]  # the sets themselves are not read for this
     cuts = (np.arange(1, total // at_once + 1) * (2.0**64 / (total // at_once + 1))).astype(np.uint64)
 
     def ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -282,7 +284,8 @@ def _unshared(sets: DataFrame, at_once: int = 2**22) -> DataFrame:
         single = hashes[np.r_[True, other] & np.r_[other, True]]
         # a text's hashes are in ascending order, so those that stand alone lie close together here
         own = [int((single[np.minimum(np.searchsorted(single, p), len(single) - 1)] == p).sum()) if len(single) else 0 for p in packed]
-        return pa.table({"row": part.column("row"), "alone": pa.array(own, pa.int64())})
+        return pa.table({"row": part.column("row"), "n_shingles": pa.array(map(len, packed), pa.int64()), "alone": pa.array(own, pa.int64())})
 
     parts = map_batches(sets.select("row", "shingles"), ranges, "row long, part int, shingles binary")
-    return parts.groupBy("part").applyInArrow(counted, "row long, alone long").groupBy("row").agg(F.sum("alone").alias("alone"))
+    counts = parts.groupBy("part").applyInArrow(counted, "row long, n_shingles long, alone long")
+    return counts.groupBy("row").agg(F.sum("n_shingles").alias("n_shingles"), F.sum("alone").alias("alone"))

@@ -65,6 +65,15 @@ def test_components_of_a_chain_and_a_ring(spark):
     assert {r.id: r.component for r in rows} == {i: 0 for i in range(41)} | {100: 100, 101: 100, 102: 100}
 
 
+def test_stars_take_one_round(spark, monkeypatch):
+    links = spark.createDataFrame([(0, i) for i in range(1, 30)] + [(i, 50) for i in range(51, 60)], "a long, b long")
+    rounds, checkpoint = [], type(links).checkpoint
+    monkeypatch.setattr(type(links), "checkpoint", lambda self: rounds.append(1) or checkpoint(self))
+    rows = connected_components(links).collect()
+    assert sorted((r.id, r.component) for r in rows) == [(i, 0) for i in range(30)] + [(i, 50) for i in range(50, 60)]
+    assert len(rounds) == 1
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     own = np.random.default_rng(3)
     vectors = {i: own.normal(size=8).tolist() for i in range(300)} | {i: [0.5] * 8 for i in range(300, 420)}
