@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetscope.llm.common import map_batches, whole_texts
+from fleetscope.llm.common import map_batches, stored, whole_texts
 from fleetscope.llm.tokens import encoder, read_definition
 
 SCHEMA = "doc_id long, ids array<int>"
@@ -81,7 +81,8 @@ def token_index(files: DataFrame) -> DataFrame:
                 ["doc_id", "file", "n_tokens", "ids_crc32"],
             )
 
-    digests = map_batches(files, digest, "doc_id long, file string, n_tokens long, ids_crc32 long")
+    # stored, as they are read twice and are small beside the ids
+    digests = stored(map_batches(files, digest, "doc_id long, file string, n_tokens long, ids_crc32 long"), "token-digests")
     # one row per file: files cover ranges of ids that do not overlap
     sizes = digests.groupBy("file").agg(F.min("doc_id").alias("first"), F.sum("n_tokens").alias("tokens"))
     before = Window.orderBy("first", "file").rowsBetween(Window.unboundedPreceding, -1)

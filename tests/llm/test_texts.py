@@ -68,6 +68,13 @@ def test_sentencepiece_ids_equal_the_librarys_and_are_given_out_early(odd_docume
     assert longest < 8 * own.vocabulary.longest
 
 
+def test_index_reads_token_files_once(spark, odd_documents):
+    path = scratch_path(spark, "token-files")
+    token_files.write_token_files(odd_documents, path, tokenizer_path("word_bpe_49k.json"), end_id=2)
+    index = token_files.token_index(token_files.read_token_files(spark, path))
+    assert not [f for f in index.inputFiles() if f.endswith(".orc")]
+
+
 def test_unigram_search_finds_the_best_sum_of_scores():
     vocabulary = pieces.Vocabulary(open(tokenizer_path("piece_bpe_32k.model"), "rb").read())
     vocabulary.unigram = True
