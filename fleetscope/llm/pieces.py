@@ -135,6 +135,36 @@ class StreamingEncoder:
         stays = self._pairs[first, second] = apart or self._merge(first + second) == [first, second]
         return stays
 
+    def whole(self, text: str) -> list[int]:
+        """Ids of a short text that is the whole stream: the search of ``push`` and ``finish`` with nothing kept for later characters."""
+        v = self.vocabulary
+        if v.unigram:
+            return self.push(text) + self.finish()
+        pieces, lengths_of, known = v.pieces, v.endings.get, self._pairs.get
+        last: list[str | None] = [""]  # the piece that ends at each position on the best path
+        for end in range(1, len(text) + 1):
+            found = None
+            for length in lengths_of(text[end - ENDING : end] if end > ENDING else text[:end], (2, 1)):
+                if length > end:
+                    continue
+                piece = text[end - length : end]
+                if length > 1 and piece not in pieces or (before := last[end - length]) is None:
+                    continue
+                stays = not before or known((before, piece))
+                if self._stays(before, piece) if stays is None else stays:
+                    found = piece
+                    break
+            last.append(found)
+        path, at = [], len(text)
+        while at:
+            path.append(last[at] or text[at - 1])
+            at -= len(path[-1])
+        path.reverse()
+        try:
+            return [pieces[piece][0] for piece in path]
+        except KeyError:  # some character is no piece
+            return [i for piece in path for i in v.ids(piece)]
+
     def push(self, text: str) -> list[int]:
         """Take in more characters."""
         step, out = 4 * self.vocabulary.longest, []
@@ -227,6 +257,7 @@ class TextPieces:
         self._processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         self._parts = _Parts(self._part)
         self._pairs: dict[tuple[str, str], bool] = {}
+        self._short = StreamingEncoder(self.vocabulary, self._pairs)
 
     def _stream(self, parts: Iterator[str]) -> bytes:
         encoder = StreamingEncoder(self.vocabulary, self._pairs)
@@ -244,7 +275,7 @@ class TextPieces:
     def _part(self, part: str) -> bytes:
         """Ids of a part of a text that no piece reaches into or out of."""
         if len(part) <= LONGEST_CACHED:
-            return self._stream(iter((part,)))
+            return array("I", self._short.whole(part)).tobytes()
         return b"".join(
             self._parts[s] if len(s) <= LONGEST_CACHED else self._stream(iter((s,))) for s in self._stretches(part)
         )

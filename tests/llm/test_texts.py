@@ -68,6 +68,16 @@ def test_sentencepiece_ids_equal_the_librarys_and_are_given_out_early(odd_docume
     assert longest < 8 * own.vocabulary.longest
 
 
+@pytest.mark.parametrize("unigram", [False, True])
+def test_short_texts_get_the_ids_of_a_stream(unigram):
+    vocabulary = pieces.Vocabulary(open(tokenizer_path("piece_bpe_32k.model"), "rb").read())
+    vocabulary.unigram = unigram
+    short = pieces.StreamingEncoder(vocabulary)
+    for word in ["▁" + w for w in prose(4, 200).split()] + ["", "▁", "▁▁▁x", "ÉCLAIR", "梦\x00梦", "▁helloWorld99", "𝔘𝔫", "-" * 60]:
+        stream = pieces.StreamingEncoder(vocabulary)
+        assert short.whole(word) == stream.push(word) + stream.finish()
+
+
 def test_index_reads_token_files_once(spark, odd_documents):
     path = scratch_path(spark, "token-files")
     token_files.write_token_files(odd_documents, path, tokenizer_path("word_bpe_49k.json"), end_id=2)
