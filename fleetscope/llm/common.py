@@ -101,6 +101,31 @@ def keep_rows(docs: DataFrame, wanted: Callable[[list[str]], np.ndarray]) -> Dat
     return map_batches(docs, kept, docs.schema)
 
 
+class Remembered(dict):
+    """Values of short texts, computed when first met; of more than ``most``, those that were not met lately are forgotten."""
+
+    def __init__(self, compute: Callable[[str], bytes | None], most: int, longest: int = 64):
+        super().__init__()
+        self._compute, self._half, self._longest = compute, most // 2, longest
+        self._older: dict[str, bytes] = {}
+
+    def __missing__(self, text: str) -> bytes | None:
+        value = self._older.get(text)
+        if value is None:
+            value = self._compute(text)
+        if value is not None:
+            self.remember(text, value)
+        return value
+
+    def remember(self, text: str, value: bytes) -> None:
+        """Keep a value, unless its text is too long."""
+        if len(text) <= self._longest:
+            if len(self) >= self._half:
+                self._older = dict(self)
+                self.clear()
+            self[text] = value
+
+
 FILTER_BITS = 2**27  # 16 MB
 
 

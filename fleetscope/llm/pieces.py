@@ -19,19 +19,20 @@ import re
 import struct
 import zlib
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import islice
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetscope.llm.common import map_batches, whole_texts
+from fleetscope.llm.common import Remembered, map_batches, whole_texts
 
 SPACE = "▁"
-WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")  # blanks in a row open the next word together
+LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
 UNIGRAM = 1
 NORMAL, USER_DEFINED, BYTE = 1, 4, 6  # kinds of pieces in a model file
 CACHED_WORDS, CACHED_PAIRS = 400_000, 1_000_000
@@ -62,6 +63,27 @@ def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
             yield tag >> 3, message[at - size : at]
 
 
+class _Place(dict):
+    """A place in a text, known by the longest characters before it that open a piece; leads to the next place by the next character."""
+
+    def __init__(self, text: str, vocabulary: Vocabulary):
+        super().__init__()
+        self._text, self._vocabulary = text, vocabulary
+        # lengths and texts of the pieces that may end here, longest first; a single character always may
+        self.ending = [(len(t), t) for t in (text[i:] for i in range(len(text))) if len(t) == 1 or t in vocabulary.pieces]
+
+    def __missing__(self, char: str) -> _Place:
+        text, beginnings, places = self._text + char, self._vocabulary.beginnings, self._vocabulary.places
+        while text and text not in beginnings:
+            text = text[1:]
+        if not text:  # characters that open no piece are too many to keep
+            return _Place(char, self._vocabulary)
+        if text not in places:
+            places[text] = _Place(text, self._vocabulary)
+        self[char] = places[text]
+        return places[text]
+
+
 class Vocabulary:
     """Pieces of a SentencePiece model file: text to id and score, the ids of single bytes, and the kind of model."""
 
@@ -98,6 +120,15 @@ class Vocabulary:
         self.joined = {a + b for text in self.pieces for a, b in zip(text, text[1:])}  # neighbours within some piece
         # true if no piece reaches from a letter into the blank that opens the next word
         self.words_apart = not any(SPACE in p.lstrip(SPACE) for p in self.pieces)
+        # blanks in a row open the next word together; signs that no piece joins to a letter before them are apart from their word
+        joined_signs = {pair[1] for pair in self.joined if re.match(LETTER, pair)}
+        signs = re.escape("".join(c for c in punctuation if c not in joined_signs) + SPACE)
+        self.word = re.compile(f"{SPACE}*+{LETTER}++(?=[{signs}]|$)|{SPACE}*[^{SPACE}]+|{SPACE}+")
+        self.order = {text: -score for text, (_, score) in self.pieces.items() if len(text) > 1}  # smaller: merged earlier
+        self.halves: dict[str, tuple[str, str] | None] = {}
+        self.beginnings = {text[:i] for text in self.pieces for i in range(1, len(text) + 1)}
+        self.places: dict[str, _Place] = {}
+        self.opening = _Place("", self)
 
     def ids(self, piece: str) -> list[int]:
         """Id of a piece; of a character that is none, the ids of its bytes."""
@@ -117,10 +148,12 @@ class StreamingEncoder:
         self._score = [0.0]
         self._last = ""  # the piece before the window
 
-    def _merge(self, text: str) -> list[str]:
-        """Pieces of a short text by merging the neighbours with the highest score, the first of equals."""
+    def _merge(self, text: str, least: int = 1) -> list[str]:
+        """Pieces of a short text, ``least`` or more, by merging the neighbours with the highest score, the first of equals."""
         pieces, parts = self.vocabulary.pieces, list(text)
         while True:
+            if len(parts) <= least:
+                return parts
             merges = [(-pieces[a + b][1], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in pieces]
             if not merges:
                 return parts
@@ -132,23 +165,55 @@ class StreamingEncoder:
         if len(self._pairs) >= CACHED_PAIRS:
             self._pairs.clear()
         apart = first[-1] + second[0] not in self.vocabulary.joined
-        stays = self._pairs[first, second] = apart or self._merge(first + second) == [first, second]
+        stays = self._pairs[first, second] = apart or self._never_meet(first, second)
         return stays
 
+    def _halves(self, piece: str) -> tuple[str, str] | None:
+        """The two pieces whose merge makes a piece; none if it is not made by ever later merges."""
+        order, known = self.vocabulary.order, self.vocabulary.halves
+        if piece not in known:
+            parts = self._merge(piece, 2)
+            made = len(parts) == 2 and all(order.get(part, -np.inf) < order[piece] for part in parts)
+            known[piece] = tuple(parts) if made else None
+        return known[piece]
+
+    def _never_meet(self, first: str, second: str) -> bool:
+        """Whether no merge joins characters of both pieces.
+
+        Takes the merges that made them back, the latest first, and looks
+        whether the parts that then lie next to each other would have been
+        merged before; of equal merges the left one comes first.
+        """
+        order, left, right, limit, strictly = self.vocabulary.order, first, second, np.inf, True
+        while True:
+            joint = order.get(left + right)
+            if joint is not None and (joint < limit or joint == limit and not strictly):
+                return False
+            a, b = order.get(left, -np.inf), order.get(right, -np.inf)
+            if a == b == -np.inf:
+                return True
+            strictly, limit = a > b, max(a, b)
+            halves = self._halves(left if strictly else right)
+            if halves is None:
+                return self._merge(first + second) == [first, second]
+            if strictly:
+                left = halves[1]
+            else:
+                right = halves[0]
+
     def whole(self, text: str) -> list[int]:
         """Ids of a short text that is the whole stream: the search of ``push`` and ``finish`` with nothing kept for later characters."""
         v = self.vocabulary
         if v.unigram:
             return self.push(text) + self.finish()
-        pieces, lengths_of, known = v.pieces, v.endings.get, self._pairs.get
+        pieces, known = v.pieces, self._pairs.get
         last: list[str | None] = [""]  # the piece that ends at each position on the best path
-        for end in range(1, len(text) + 1):
-            found = None
-            for length in lengths_of(text[end - ENDING : end] if end > ENDING else text[:end], (2, 1)):
-                if length > end:
-                    continue
-                piece = text[end - length : end]
-                if length > 1 and piece not in pieces or (before := last[end - length]) is None:
+        place = v.opening
+        for char in text:
+            place, found = place[char], None
+            for length, piece in place.ending:
+                before = last[-length]
+                if before is None:
                     continue
                 stays = not before or known((before, piece))
                 if self._stays(before, piece) if stays is None else stays:
@@ -231,22 +296,6 @@ class StreamingEncoder:
         return self._emit(len(self._window))
 
 
-class _Parts(dict):
-    """Ids of parts of texts, computed when first met; short ones are kept, and all are forgotten when there are too many."""
-
-    def __init__(self, encode: Callable[[str], bytes]):
-        super().__init__()
-        self._encode = encode
-
-    def __missing__(self, part: str) -> bytes:
-        ids = self._encode(part)
-        if len(part) <= LONGEST_CACHED:
-            if len(self) >= CACHED_WORDS:
-                self.clear()
-            self[part] = ids
-        return ids
-
-
 class TextPieces:
     """Encodes and decodes whole texts with a model file; words met before are looked up where pieces never join words."""
 
@@ -255,7 +304,7 @@ class TextPieces:
 
         self.vocabulary = Vocabulary(model)
         self._processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self._parts = _Parts(self._part)
+        self._parts = Remembered(self._part, CACHED_WORDS, LONGEST_CACHED)
         self._pairs: dict[tuple[str, str], bool] = {}
         self._short = StreamingEncoder(self.vocabulary, self._pairs)
 
@@ -287,7 +336,7 @@ class TextPieces:
             return b""
         if not self.vocabulary.words_apart:
             return self._stream(normal[i : i + 65_536] for i in range(0, len(normal), 65_536))
-        return b"".join(map(self._parts.__getitem__, WORD.findall(normal)))
+        return b"".join(map(self._parts.__getitem__, self.vocabulary.word.findall(normal)))
 
     def decode(self, ids: bytes) -> str:
         """The text that packed ids stand for."""

@@ -68,6 +68,35 @@ def test_sentencepiece_ids_equal_the_librarys_and_are_given_out_early(odd_docume
     assert longest < 8 * own.vocabulary.longest
 
 
+def test_words_are_searched_without_the_signs_after_them(monkeypatch):
+    own, searched = pieces.TextPieces(open(tokenizer_path("piece_bpe_32k.model"), "rb").read()), []
+    whole = own._short.whole
+    monkeypatch.setattr(own._short, "whole", lambda text: searched.append(text) or whole(text))
+    own.encode("harbour harbour, harbour; harbour!! harbour,")
+    assert sorted(searched) == ["!!", ",", ";", "▁harbour"]
+
+
+def test_pieces_stay_apart_where_merging_keeps_them():
+    own = pieces.StreamingEncoder(pieces.Vocabulary(open(tokenizer_path("piece_bpe_32k.model"), "rb").read()))
+    random.seed(3)
+    known, apart = sorted(own.vocabulary.pieces), Counter()
+    for _ in range(20_000):
+        first, second = random.choice(known), random.choice(known)
+        stays = own._merge(first) == [first] and own._merge(second) == [second] and own._merge(first + second) == [first, second]
+        assert own._never_meet(first, second) == stays, (first, second)
+        apart[stays] += 1
+    assert min(apart.values()) > 500
+
+
+def test_values_met_lately_are_remembered():
+    made = []
+    values = common.Remembered(lambda text: made.append(text) or text.encode(), most=8, longest=5)
+    for i in range(40):
+        assert values["often"] == b"often" and values[str(i)] == str(i).encode() and values["too long"] == b"too long"
+        assert len(values) + len(values._older) <= 8
+    assert made.count("often") == 1 and made.count("too long") == 40 and made.count("7") == 1
+
+
 @pytest.mark.parametrize("unigram", [False, True])
 def test_short_texts_get_the_ids_of_a_stream(unigram):
     vocabulary = pieces.Vocabulary(open(tokenizer_path("piece_bpe_32k.model"), "rb").read())
