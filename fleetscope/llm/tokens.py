@@ -14,12 +14,12 @@ from itertools import product
 
 import numpy as np
 
-from fleetscope.llm.common import kept_for_step
+from fleetscope.llm.common import Remembered, kept_for_step
 
 # Blanks as Unicode's White_Space property has them; Python's \s also counts the separators 1C to 1F.
 _BLANK, _OTHER = "[^\\S\x1c-\x1f]", "[\\S\x1c-\x1f]"
 # A run of Latin letters before a blank or a plain sign, else all up to the next blank, each with the blanks before it.
-PIECE = re.compile(f"{_BLANK}*[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[.,;:!?|$%&#*]|{_BLANK}|$)|{_BLANK}*{_OTHER}+|{_BLANK}+")
+PIECE = re.compile(f"{_BLANK}*+[A-Za-zÀ-ÖØ-öø-ÿ]++(?=[.,;:!?|$%&#*]|{_BLANK}|$)|{_BLANK}*{_OTHER}+|{_BLANK}+")
 # New pieces are encoded together, divided by a sign that becomes one id of its own.
 DIVIDERS = ("\n", " \x01")
 # Words of Latin letters only can go straight to the tokenizer's model, in the letters that stand for their bytes there.
@@ -48,7 +48,7 @@ class TextEncoder:
 
         self._tokenizer = Tokenizer.from_str(definition)
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._ids: dict[str, bytes] = {}
+        self._ids = Remembered(self._latin_word, CACHED_PIECES, LONGEST_CACHED)
         self._divider, self._divider_id = None, None
         for divider in DIVIDERS:
             one, ids = self._plain([" a"])[0], self._plain([f" a{divider} a"])[0]
@@ -74,16 +74,13 @@ class TextEncoder:
     def _plain(self, pieces: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
-    def _encode(self, pieces: list[str]) -> dict[str, bytes]:
-        """Ids of distinct pieces; those that are not plain words many at once, where their blanks allow it."""
-        found, others = {}, []
-        for piece in pieces:
-            word = LATIN_WORD.fullmatch(piece)
-            if word and (opening := self._openings[word[1]]):
-                found[piece] = opening[0] + self._word(word[2], *opening[1:])
-            else:
-                others.append(piece)
-        return found | self._encode_others(others)
+    def _latin_word(self, piece: str) -> bytes | None:
+        """Ids of a piece that is a plain word; none for others, which are encoded many at once."""
+        if (match := LATIN_WORD.fullmatch(piece)) is None:
+            return None
+        before, word = match.groups()
+        opening = self._openings[before]
+        return opening[0] + self._word(word, opening[1], opening[2]) if opening else None
 
     def _encode_others(self, pieces: list[str]) -> dict[str, bytes]:
         sign = (self._divider or "").strip(" ")
@@ -109,19 +106,16 @@ class TextEncoder:
         return out
 
     def _encode_together(self, texts: list[str | None]) -> list[bytes]:
-        known = self._ids
         whole = {i: self._plain([t])[0] for i, t in enumerate(texts) if t and any(token in t for token in self._special)}
         pieces = [[] if i in whole else PIECE.findall(t or "") for i, t in enumerate(texts)]
-        distinct = set().union(*pieces)
-        if len(known) > CACHED_PIECES:
-            known.clear()
-        new = distinct.difference(known)
-        known.update(self._encode(list(new)))
-        out = [whole[i] if i in whole else b"".join(map(known.__getitem__, own)) for i, own in enumerate(pieces)]
-        for piece in new:
-            if len(piece) > LONGEST_CACHED:
-                del known[piece]
-        return out
+        ids = [list(map(self._ids.__getitem__, own)) for own in pieces]
+        gaps = [i for i, own in enumerate(ids) if None in own]
+        others = self._encode_others(list({p for i in gaps for p, x in zip(pieces[i], ids[i]) if x is None}))
+        for i in gaps:
+            ids[i] = [others[p] if x is None else x for p, x in zip(pieces[i], ids[i])]
+        for piece, own in others.items():
+            self._ids.remember(piece, own)
+        return [whole[i] if i in whole else b"".join(own) for i, own in enumerate(ids)]
 
 
 @kept_for_step
